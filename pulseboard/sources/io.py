@@ -64,6 +64,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     fs, hpath, _ = _fs(spark, path)
     if not fs.exists(hpath):
@@ -83,18 +88,22 @@ def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     return None
 
 
-def publish_table(df: DataFrame, root: str, name: str, *, partition_by: list[str] | None = None
-                  ) -> str:
+def publish_table(df: DataFrame, root: str, name: str, *, partition_by: list[str] | None = None,
+                  fmt: str = "parquet") -> str:
     """Write `df` as a new committed version of table `name`; return its path.
 
     The previous version stays readable until the new one has committed, so a refresh
-    that fails part-way leaves readers on the old contents.
+    that fails part-way leaves readers on the old contents. JSON output keeps null
+    fields, so every column appears in every object.
     """
     path = f"{root.rstrip('/')}/{name}/{new_version()}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if fmt == "json":
+        writer.option("ignoreNullFields", "false").json(path)
+    else:
+        writer.format(fmt).save(path)
     return path
 
 
