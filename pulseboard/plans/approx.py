@@ -1,9 +1,10 @@
 """Approximate distinct counts for dashboards at large scale.
 
-HyperLogLog++ (`approx_count_distinct`) keeps a fixed-size sketch per group, so the
-shuffle carries sketches instead of every distinct key. With a relative standard
-deviation of 1% the estimates stay well within a 5% error band; repeated rows do not
-change a sketch.
+Counts use HyperLogLog sketches (Apache DataSketches through `hll_sketch_agg`): each
+group keeps one fixed-size binary sketch, so the shuffle carries sketches rather than
+every distinct key, and sketches merge (`hll_union_agg`) so daily sketches can be rolled
+up into any window. With lg_config_k = 14 the relative standard error is about 0.8%,
+well inside a 5% error band. Repeated rows do not change a sketch; nulls are skipped.
 """
 
 from __future__ import annotations
@@ -16,40 +17,57 @@ from pyspark.sql import functions as F
 from pulseboard.functions.core import DEFAULT_AS_OF, day_of, since, to_date_value
 from pulseboard.plans.platform import FUNNEL_STEPS
 
-RSD = 0.01
+LG_CONFIG_K = 14
 
 
-def approx_daily_active_users(visits: DataFrame, rsd: float = RSD) -> DataFrame:
-    """Estimated distinct visiting members per date, over all history."""
+def daily_member_sketches(visits: DataFrame, lg_k: int = LG_CONFIG_K) -> DataFrame:
+    """One HLL sketch of visiting members per date (a reusable, mergeable rollup)."""
     return (visits.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
                   .groupBy(day_of("created_at").alias("day"))
-                  .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("dau_estimate")))
+                  .agg(F.hll_sketch_agg("user_id", lg_k).alias("sketch")))
+
+
+def approx_daily_active_users(visits: DataFrame, lg_k: int = LG_CONFIG_K) -> DataFrame:
+    """Estimated distinct visiting members per date, over all history."""
+    return daily_member_sketches(visits, lg_k).select(
+        "day", F.hll_sketch_estimate("sketch").cast("double").alias("dau_estimate"))
 
 
-def approx_active_users(visits: DataFrame, as_of: dt.date = DEFAULT_AS_OF, rsd: float = RSD
-                        ) -> DataFrame:
-    """Estimated distinct visiting members over the last 1, 7 and 30 days."""
+def approx_active_users(visits: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+                        lg_k: int = LG_CONFIG_K) -> DataFrame:
+    """Estimated distinct visiting members over the last 1, 7 and 30 days.
+
+    Daily sketches of the 30-day window are merged for each window; windows start at a
+    midnight, so whole days are exactly the window's rows.
+    """
     as_of = to_date_value(as_of)
-    v = visits.where(since("created_at", as_of, 30) & F.col("user_id").isNotNull())
-    return v.agg(
-        F.approx_count_distinct(F.when(since("created_at", as_of, 1), F.col("user_id")), rsd)
-         .cast("double").alias("dau"),
-        F.approx_count_distinct(F.when(since("created_at", as_of, 7), F.col("user_id")), rsd)
-         .cast("double").alias("wau"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("mau"))
+    daily = daily_member_sketches(visits.where(since("created_at", as_of, 30)), lg_k)
+
+    def window(days: int):
+        first = as_of - dt.timedelta(days=days)
+        return F.hll_sketch_estimate(F.hll_union_agg(
+            F.when(F.col("day") >= F.lit(first), F.col("sketch")))).cast("double")
+
+    return daily.agg(window(1).alias("dau"), window(7).alias("wau"), window(30).alias("mau")) \
+        .select(*[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("dau", "wau", "mau")])
 
 
-def approx_funnel_sessions(site_events: DataFrame, rsd: float = RSD) -> DataFrame:
+def approx_funnel_sessions(site_events: DataFrame, lg_k: int = LG_CONFIG_K) -> DataFrame:
     """Estimated all-time funnel counts, one row per step."""
     spark = site_events.sparkSession
-    aggs = [F.approx_count_distinct(F.when(F.col("event_name") == event, F.col(col)), rsd)
-             .cast("double").alias(f"s{n}") for n, event, _label, col in FUNNEL_STEPS]
-    wide = site_events.where(
-        F.col("event_name").isin([e for _n, e, _l, _c in FUNNEL_STEPS])).agg(*aggs)
+    step = F.lit(None).cast("int")
+    key = F.lit(None).cast("string")
+    for n, event, _label, col in FUNNEL_STEPS:
+        hit = F.col("event_name") == event
+        step = F.when(hit, F.lit(n)).otherwise(step)
+        key = F.when(hit, F.col(col).cast("string")).otherwise(key)
+    counted = (site_events.where(F.col("event_name").isin([e for _n, e, _l, _c in FUNNEL_STEPS]))
+               .select(step.alias("step"), key.alias("key"))
+               .groupBy("step")
+               .agg(F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)).cast("double")
+                    .alias("total")))
     spine = spark.createDataFrame([(n, label) for n, _e, label, _c in FUNNEL_STEPS],
                                   "step int, label string")
-    return (spine.crossJoin(wide)
-            .select("step", "label",
-                    F.coalesce(*[F.when(F.col("step") == n, F.col(f"s{n}"))
-                                 for n, _e, _l, _c in FUNNEL_STEPS]).alias("total"))
+    return (spine.join(counted, "step", "left")
+            .select("step", "label", F.coalesce("total", F.lit(0.0)).alias("total"))
             .orderBy("step"))
