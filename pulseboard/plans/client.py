@@ -72,7 +72,8 @@ def cost_per_collaborator(companies: DataFrame, company_staff: DataFrame, paymen
     with many payments is one row in the bridge join and nothing is multiplied.
     """
     as_of = to_date_value(as_of)
-    paid = paid_payments(payments, "amount_due", "user_scheduling_id")
+    paid = paid_payments(payments, "amount_due", "user_scheduling_id",
+                         where=F.col("user_scheduling_id").isNotNull())
     member_ids = members.select(F.col("id").alias("user_id"))
     per_member = (payments_by_member(paid, bookings)
                   .groupBy("user_id").agg(F.sum("amount_due").alias("_rev"))

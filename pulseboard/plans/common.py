@@ -2,34 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.functions.core import CHECKIN, PAID
 from pulseboard.operators.relational import one_per_id
 
 
-def paid_payments(payments: DataFrame, *cols: str) -> DataFrame:
-    """Payments with status exactly 'PAID', one row per id, projected to `cols`.
+def paid_payments(payments: DataFrame, *cols: str, where: Column | None = None) -> DataFrame:
+    """Payments with status exactly 'PAID' (and `where`), one row per id, projected to `cols`.
 
-    The status filter runs before the de-duplication (copies share every column, so it
-    keeps or drops all copies of an id alike) and reaches the Parquet scan.
+    Filters run before the de-duplication: copies share every column, so a filter keeps or
+    drops all copies of an id alike, and it then reaches the Parquet scan and shrinks the
+    shuffle on the id.
     """
     keep = list(dict.fromkeys(["id", *cols]))
-    return one_per_id(payments.where(F.col("status") == PAID).select(*keep), "payments")
+    cond = F.col("status") == PAID
+    if where is not None:
+        cond = cond & where
+    return one_per_id(payments.where(cond).select(*keep), "payments")
 
 
-def checkins(visits: DataFrame, *cols: str) -> DataFrame:
-    """Visits whose type is exactly 'CHECKIN', one row per id."""
+def checkins(visits: DataFrame, *cols: str, where: Column | None = None) -> DataFrame:
+    """Visits whose type is exactly 'CHECKIN' (and `where`), one row per id."""
     keep = list(dict.fromkeys(["id", *cols]))
-    return one_per_id(visits.where(F.col("type") == CHECKIN).select(*keep), "visits")
+    cond = F.col("type") == CHECKIN
+    if where is not None:
+        cond = cond & where
+    return one_per_id(visits.where(cond).select(*keep), "visits")
 
 
 def bookings_by_partner(bookings: DataFrame, slots: DataFrame, *cols: str,
                         slot_cols: tuple[str, ...] = ()) -> DataFrame:
     """Bookings (one per id) with the partner of their slot; bookings without a slot drop."""
     keep = list(dict.fromkeys(["id", "partner_schedule_id", *cols]))
-    b = one_per_id(bookings.select(*keep), "bookings")
+    b = one_per_id(bookings.select(*keep).where(F.col("partner_schedule_id").isNotNull()),
+                   "bookings")
     s = slots.select(F.col("id").alias("partner_schedule_id"), "partner_id", *slot_cols)
     return b.join(s, "partner_schedule_id")
 
@@ -41,8 +49,8 @@ def payments_by_partner(paid: DataFrame, bookings: DataFrame, slots: DataFrame)
     whose booking or slot is missing are left out. Bookings are reduced to the two
     columns of the path before the join.
     """
-    b = one_per_id(bookings.select("id", "partner_schedule_id"), "bookings") \
-        .where(F.col("partner_schedule_id").isNotNull())
+    b = one_per_id(bookings.select("id", "partner_schedule_id")
+                   .where(F.col("partner_schedule_id").isNotNull()), "bookings")
     s = slots.select(F.col("id").alias("partner_schedule_id"), "partner_id")
     path = b.join(s, "partner_schedule_id").select(
         F.col("id").alias("user_scheduling_id"), "partner_id")
@@ -51,6 +59,7 @@ def payments_by_partner(paid: DataFrame, bookings: DataFrame, slots: DataFrame)
 
 def payments_by_member(paid: DataFrame, bookings: DataFrame) -> DataFrame:
     """Attach to each payment the member who made its booking (bookings.user_id)."""
-    b = one_per_id(bookings.select("id", "user_id"), "bookings").select(
+    b = one_per_id(bookings.select("id", "user_id").where(F.col("user_id").isNotNull()),
+                   "bookings").select(
         F.col("id").alias("user_scheduling_id"), "user_id")
     return paid.where(F.col("user_scheduling_id").isNotNull()).join(b, "user_scheduling_id")

@@ -29,8 +29,8 @@ def member_activity(visits: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: int
                     ) -> DataFrame:
     """Per member, check-ins per date in the trailing window; dates without any have no row."""
     as_of = to_date_value(as_of)
-    return (checkins(visits.where(since("created_at", as_of, days)
-                                  & F.col("user_id").isNotNull()), "user_id", "created_at")
+    return (checkins(visits, "user_id", "created_at",
+                     where=since("created_at", as_of, days) & F.col("user_id").isNotNull())
             .groupBy("user_id", day_of("created_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("checkins")))
 

@@ -58,8 +58,9 @@ def partner_ratings(feedback: DataFrame) -> DataFrame:
 def partner_transfers(payments: DataFrame, bookings: DataFrame, slots: DataFrame,
                       as_of: dt.date, days: int = 30) -> DataFrame:
     """Per partner: paid transfers (transferred_value) of payments in the trailing window."""
-    paid = (paid_payments(payments, "transferred_value", "created_at", "user_scheduling_id")
-            .where(since("created_at", as_of, days)))
+    paid = paid_payments(payments, "transferred_value", "created_at", "user_scheduling_id",
+                         where=since("created_at", as_of, days)
+                         & F.col("user_scheduling_id").isNotNull())
     return (payments_by_partner(paid, bookings, slots)
             .groupBy("partner_id")
             .agg(F.sum("transferred_value").alias("total_repassado_30d")))

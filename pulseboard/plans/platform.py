@@ -40,7 +40,7 @@ def daily_active_users(visits: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days:
 
 def daily_checkins(visits: DataFrame, days: int = 30) -> DataFrame:
     """Platform check-ins per date, for the latest `days` dates that have check-ins."""
-    per_day = (checkins(visits, "created_at").where(F.col("created_at").isNotNull())
+    per_day = (checkins(visits, "created_at", where=F.col("created_at").isNotNull())
                .groupBy(day_of("created_at").alias("day"))
                .agg(F.count(F.lit(1)).alias("total_checkins")))
     return per_day.orderBy(F.desc("day")).limit(days)
@@ -48,8 +48,8 @@ def daily_checkins(visits: DataFrame, days: int = 30) -> DataFrame:
 
 def daily_checkins_by_partner(visits: DataFrame, days: int = 30) -> DataFrame:
     """Per partner, check-ins per date over the partner's latest `days` dates with data."""
-    per_day = (checkins(visits, "partner_id", "created_at")
-               .where(F.col("partner_id").isNotNull() & F.col("created_at").isNotNull())
+    per_day = (checkins(visits, "partner_id", "created_at",
+                        where=F.col("partner_id").isNotNull() & F.col("created_at").isNotNull())
                .groupBy("partner_id", day_of("created_at").alias("day"))
                .agg(F.count(F.lit(1)).alias("total_checkins")))
     return latest_k_per_group(per_day, ["partner_id"], F.desc("day"), days)
@@ -60,8 +60,8 @@ def daily_revenue(payments: DataFrame, days: int = 30) -> DataFrame:
 
     No attribution join is made, so payments without a booking count here too.
     """
-    per_day = (paid_payments(payments, "amount_due", "created_at")
-               .where(F.col("created_at").isNotNull())
+    per_day = (paid_payments(payments, "amount_due", "created_at",
+                             where=F.col("created_at").isNotNull())
                .groupBy(day_of("created_at").alias("day"))
                .agg(F.sum("amount_due").alias("total_revenue")))
     return per_day.orderBy(F.desc("day")).limit(days)
@@ -70,8 +70,9 @@ def daily_revenue(payments: DataFrame, days: int = 30) -> DataFrame:
 def partner_revenue_per_day(payments: DataFrame, bookings: DataFrame, slots: DataFrame
                             ) -> DataFrame:
     """Paid revenue per (partner, payment date) over all history."""
-    paid = paid_payments(payments, "amount_due", "created_at", "user_scheduling_id") \
-        .where(F.col("created_at").isNotNull())
+    paid = paid_payments(payments, "amount_due", "created_at", "user_scheduling_id",
+                         where=F.col("created_at").isNotNull()
+                         & F.col("user_scheduling_id").isNotNull())
     return (payments_by_partner(paid, bookings, slots)
             .groupBy("partner_id", day_of("created_at").alias("day"))
             .agg(F.sum("amount_due").alias("total_revenue")))
@@ -86,8 +87,8 @@ def daily_revenue_by_partner(payments: DataFrame, bookings: DataFrame, slots: Da
 
 def daily_reservations(bookings: DataFrame, days: int = 30) -> DataFrame:
     """Platform bookings per creation date for the latest `days` dates with bookings."""
-    per_day = (one_per_id(bookings.select("id", "created_at"), "bookings")
-               .where(F.col("created_at").isNotNull())
+    per_day = (one_per_id(bookings.select("id", "created_at")
+                          .where(F.col("created_at").isNotNull()), "bookings")
                .groupBy(day_of("created_at").alias("day"))
                .agg(F.count(F.lit(1)).alias("total_reservations")))
     return per_day.orderBy(F.desc("day")).limit(days)
@@ -96,8 +97,8 @@ def daily_reservations(bookings: DataFrame, days: int = 30) -> DataFrame:
 def daily_reservations_by_partner(bookings: DataFrame, slots: DataFrame, days: int = 30
                                   ) -> DataFrame:
     """Per partner, bookings per creation date over its latest `days` dates with bookings."""
-    per_day = (bookings_by_partner(bookings, slots, "created_at")
-               .where(F.col("created_at").isNotNull())
+    per_day = (bookings_by_partner(bookings.where(F.col("created_at").isNotNull()), slots,
+                                   "created_at")
                .groupBy("partner_id", day_of("created_at").alias("day"))
                .agg(F.count(F.lit(1)).alias("total_reservations")))
     return latest_k_per_group(per_day, ["partner_id"], F.desc("day"), days)
@@ -178,7 +179,8 @@ def retention(members: DataFrame, visits: DataFrame, as_of: dt.date = DEFAULT_AS
 def revenue_by_zip(payments: DataFrame, bookings: DataFrame, members: DataFrame,
                    top: int = 10) -> DataFrame:
     """Top postcodes by all-time paid revenue of the member who made the booking."""
-    paid = paid_payments(payments, "amount_due", "user_scheduling_id")
+    paid = paid_payments(payments, "amount_due", "user_scheduling_id",
+                         where=F.col("user_scheduling_id").isNotNull())
     zips = members.where(F.col("zip_code").isNotNull()).select(
         F.col("id").alias("user_id"), "zip_code")
     return (payments_by_member(paid, bookings).join(zips, "user_id")

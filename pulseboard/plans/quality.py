@@ -159,7 +159,8 @@ def find_invalid_values(read: Reader, tables: Sequence[str] = REPORT_ORDER) -> D
     """Rows breaking each declared not-null column and text limit, one row per rule.
 
     Length counts characters, a null breaks no length rule, and rows sharing an id count
-    once. Each table is scanned once with one conditional count per rule.
+    once. Each table is scanned once; only rows breaking some rule are de-duplicated (a
+    shuffle of the offending rows, not of the table) and counted per rule.
     """
     parts = []
     for t in tables:
@@ -167,7 +168,10 @@ def find_invalid_values(read: Reader, tables: Sequence[str] = REPORT_ORDER) -> D
         if not rules:
             continue
         cols = list(dict.fromkeys(["id", *[c for _k, c, _p in rules]]))
-        df = one_per_id(read(t).select(*cols), t)
+        broken = F.lit(False)
+        for _k, _c, p in rules:
+            broken = broken | F.coalesce(p, F.lit(False))
+        df = one_per_id(read(t).select(*cols).where(broken), t)
         agg = df.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(f"{k}:{c}")
                        for k, c, p in rules])
         stacked = agg.select(F.explode(F.array(*[

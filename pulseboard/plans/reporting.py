@@ -25,15 +25,15 @@ def dau_by_day(visits: DataFrame) -> DataFrame:
 
 def checkins_per_day(visits: DataFrame) -> DataFrame:
     """Platform check-ins per date, over all history."""
-    return (checkins(visits, "created_at").where(F.col("created_at").isNotNull())
+    return (checkins(visits, "created_at", where=F.col("created_at").isNotNull())
             .groupBy(day_of("created_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("total_checkins")))
 
 
 def revenue_monthly(payments: DataFrame) -> DataFrame:
     """Paid revenue per calendar month of payment (the month's first day)."""
-    return (paid_payments(payments, "amount_due", "created_at")
-            .where(F.col("created_at").isNotNull())
+    return (paid_payments(payments, "amount_due", "created_at",
+                          where=F.col("created_at").isNotNull())
             .groupBy(F.trunc(day_of("created_at"), "month").alias("month"))
             .agg(F.sum("amount_due").alias("total_revenue")))
 
@@ -66,12 +66,12 @@ def partner_daily_activity(visits: DataFrame, bookings: DataFrame, payments: Dat
     The three facts are aggregated separately to (partner, day) and then combined by a
     union and one more aggregation, which is cheaper than two full outer joins.
     """
-    c = (checkins(visits, "partner_id", "created_at")
-         .where(F.col("partner_id").isNotNull() & F.col("created_at").isNotNull())
+    c = (checkins(visits, "partner_id", "created_at",
+                  where=F.col("partner_id").isNotNull() & F.col("created_at").isNotNull())
          .groupBy("partner_id", day_of("created_at").alias("day"))
          .agg(F.count(F.lit(1)).alias("checkins")))
-    r = (bookings_by_partner(bookings, slots, "created_at")
-         .where(F.col("created_at").isNotNull())
+    r = (bookings_by_partner(bookings.where(F.col("created_at").isNotNull()), slots,
+                             "created_at")
          .groupBy("partner_id", day_of("created_at").alias("day"))
          .agg(F.count(F.lit(1)).alias("reservations")))
     v = platform.partner_revenue_per_day(payments, bookings, slots) \
