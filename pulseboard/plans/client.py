@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pulseboard.functions.core import (
     DEFAULT_AS_OF, pct, ratio, round_half_even_ratio, since, to_date_value, zero_dec,
 )
-from pulseboard.plans.common import paid_payments, payments_by_member
+from pulseboard.plans.common import entity_spine, for_entity, paid_payments, payments_by_member
 
 
 def list_clients(companies: DataFrame) -> DataFrame:
@@ -24,9 +24,9 @@ def list_clients(companies: DataFrame) -> DataFrame:
                      .orderBy(F.asc("name"), F.asc("id")))
 
 
-def collaborators(company_staff: DataFrame) -> DataFrame:
+def collaborators(company_staff: DataFrame, client_id: int | None = None) -> DataFrame:
     """Distinct (client_id, user_id) links; a link sent twice counts once."""
-    return (company_staff.where(F.col("client_id").isNotNull() & F.col("user_id").isNotNull())
+    return (for_entity(company_staff, "client_id", client_id).where(F.col("client_id").isNotNull() & F.col("user_id").isNotNull())
                          .select("client_id", "user_id").distinct())
 
 
@@ -36,26 +36,27 @@ def recently_active(visits: DataFrame, as_of: dt.date, days: int = 30) -> DataFr
                   .select("user_id").distinct())
 
 
-def _spine(companies: DataFrame) -> DataFrame:
-    return companies.select(F.col("id").alias("client_id")).distinct()
+def _spine(companies: DataFrame, client_id: int | None = None) -> DataFrame:
+    return entity_spine(companies, "client_id", client_id, "companies")
 
 
 def engagement_counts(company_staff: DataFrame, visits: DataFrame, as_of: dt.date,
-                      days: int = 30) -> DataFrame:
+                      days: int = 30, client_id: int | None = None) -> DataFrame:
     """Per client with collaborators: collaborators, and those active in the window."""
     active = recently_active(visits, as_of, days).withColumn("_active", F.lit(1))
-    return (collaborators(company_staff).join(active, "user_id", "left")
+    return (collaborators(company_staff, client_id).join(active, "user_id", "left")
             .groupBy("client_id")
             .agg(F.count(F.lit(1)).alias("total_colaboradores"),
                  F.count("_active").alias("total_ativos_30d")))
 
 
 def client_engagement(companies: DataFrame, company_staff: DataFrame, visits: DataFrame,
-                      as_of: dt.date = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+                      as_of: dt.date = DEFAULT_AS_OF, days: int = 30,
+                      client_id: int | None = None) -> DataFrame:
     """Per client: collaborators, those active in the last 30 days and the uptake percent."""
     as_of = to_date_value(as_of)
-    counts = engagement_counts(company_staff, visits, as_of, days)
-    out = _spine(companies).join(counts, "client_id", "left").select(
+    counts = engagement_counts(company_staff, visits, as_of, days, client_id)
+    out = _spine(companies, client_id).join(counts, "client_id", "left").select(
         "client_id",
         F.coalesce("total_colaboradores", F.lit(0)).cast("long").alias("total_colaboradores"),
         F.coalesce("total_ativos_30d", F.lit(0)).cast("long").alias("total_ativos_30d"))
@@ -65,7 +66,8 @@ def client_engagement(companies: DataFrame, company_staff: DataFrame, visits: Da
 
 def cost_per_collaborator(companies: DataFrame, company_staff: DataFrame, payments: DataFrame,
                           bookings: DataFrame, members: DataFrame, visits: DataFrame,
-                          as_of: dt.date = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+                          as_of: dt.date = DEFAULT_AS_OF, days: int = 30,
+                          client_id: int | None = None) -> DataFrame:
     """Per client: all-time paid revenue of its collaborators over its recently active ones.
 
     Revenue is summed per member before the member is joined to the clients, so a member
@@ -78,11 +80,11 @@ def cost_per_collaborator(companies: DataFrame, company_staff: DataFrame, paymen
     per_member = (payments_by_member(paid, bookings)
                   .groupBy("user_id").agg(F.sum("amount_due").alias("_rev"))
                   .join(member_ids, "user_id", "left_semi"))
-    links = collaborators(company_staff)
+    links = collaborators(company_staff, client_id)
     revenue = (links.join(per_member, "user_id")
                     .groupBy("client_id").agg(F.sum("_rev").alias("_rev")))
-    active = engagement_counts(company_staff, visits, as_of, days)
-    out = (_spine(companies).join(revenue, "client_id", "left")
+    active = engagement_counts(company_staff, visits, as_of, days, client_id)
+    out = (_spine(companies, client_id).join(revenue, "client_id", "left")
            .join(active.select("client_id", "total_ativos_30d"), "client_id", "left")
            .select("client_id",
                    F.coalesce("_rev", zero_dec(20, 2)).cast("decimal(20,2)")
@@ -104,11 +106,12 @@ def first_and_last_scores(risk_scores: DataFrame, as_of: dt.date, days: int = 35
 
 
 def risk_score_variation(companies: DataFrame, company_staff: DataFrame, risk_scores: DataFrame,
-                         as_of: dt.date = DEFAULT_AS_OF, days: int = 35) -> DataFrame:
+                         as_of: dt.date = DEFAULT_AS_OF, days: int = 35,
+                         client_id: int | None = None) -> DataFrame:
     """Per client: mean earliest and mean latest score of its collaborators, to 0.1."""
     as_of = to_date_value(as_of)
     per_member = first_and_last_scores(risk_scores, as_of, days)
-    means = (collaborators(company_staff).join(per_member, "user_id")
+    means = (collaborators(company_staff, client_id).join(per_member, "user_id")
              .groupBy("client_id")
              .agg(F.sum(F.col("old_score").cast("long")).alias("_old"),
                   F.sum(F.col("new_score").cast("long")).alias("_new"),
@@ -116,24 +119,26 @@ def risk_score_variation(companies: DataFrame, company_staff: DataFrame, risk_sc
              .select("client_id",
                      round_half_even_ratio(F.col("_old"), F.col("_n"), 1).alias("old_score"),
                      round_half_even_ratio(F.col("_new"), F.col("_n"), 1).alias("new_score")))
-    return (_spine(companies).join(means, "client_id", "left")
+    return (_spine(companies, client_id).join(means, "client_id", "left")
             .select("client_id",
                     F.coalesce("old_score", zero_dec(10, 1)).alias("old_score"),
                     F.coalesce("new_score", zero_dec(10, 1)).alias("new_score")))
 
 
 def risk_score_delta(companies: DataFrame, company_staff: DataFrame, risk_scores: DataFrame,
-                     as_of: dt.date = DEFAULT_AS_OF, days: int = 35) -> DataFrame:
+                     as_of: dt.date = DEFAULT_AS_OF, days: int = 35,
+                     client_id: int | None = None) -> DataFrame:
     """Per client: new minus old mean score, from the rounded means (lower is better)."""
-    v = risk_score_variation(companies, company_staff, risk_scores, as_of, days)
+    v = risk_score_variation(companies, company_staff, risk_scores, as_of, days, client_id)
     return v.withColumn("delta", (F.col("new_score") - F.col("old_score")).cast("decimal(11,1)"))
 
 
 def engagement_split(companies: DataFrame, company_staff: DataFrame, visits: DataFrame,
-                     as_of: dt.date = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+                     as_of: dt.date = DEFAULT_AS_OF, days: int = 30,
+                     client_id: int | None = None) -> DataFrame:
     """Two rows per client with collaborators: active in the window, and the rest."""
     as_of = to_date_value(as_of)
-    counts = (engagement_counts(company_staff, visits, as_of, days)
+    counts = (engagement_counts(company_staff, visits, as_of, days, client_id)
               .join(_spine(companies), "client_id", "left_semi"))
     return counts.select(
         "client_id",

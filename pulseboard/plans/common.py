@@ -9,6 +9,21 @@ from pulseboard.functions.core import CHECKIN, PAID
 from pulseboard.operators.relational import one_per_id
 
 
+def for_entity(df: DataFrame, column: str, value: int | None) -> DataFrame:
+    """`df` restricted to one entity when `value` is given; all entities otherwise."""
+    return df if value is None else df.where(F.col(column) == F.lit(value))
+
+
+def entity_spine(entities: DataFrame, name: str, value: int | None, table: str | None = None
+                 ) -> DataFrame:
+    """The ids a record result has one row for: every entity of `table`, or just the
+    requested id (so an unknown id still gets its row of zeros)."""
+    spark = entities.sparkSession
+    if value is None:
+        return one_per_id(entities.select("id"), table).select(F.col("id").alias(name))
+    return spark.createDataFrame([(int(value),)], f"{name} bigint")
+
+
 def paid_payments(payments: DataFrame, *cols: str, where: Column | None = None) -> DataFrame:
     """Payments with status exactly 'PAID' (and `where`), one row per id, projected to `cols`.
 

@@ -11,7 +11,7 @@ from pulseboard.functions.core import (
     CHECKIN, DEFAULT_AS_OF, FINISHED, day_of, round_half_even_ratio, since, to_date_value,
 )
 from pulseboard.operators.relational import one_per_id
-from pulseboard.plans.common import checkins
+from pulseboard.plans.common import checkins, entity_spine, for_entity
 
 # Name of the health measurement holding calories burned.
 CALORIES = "Calorias Queimadas"
@@ -25,18 +25,18 @@ def list_members(members: DataFrame, top: int = 100) -> DataFrame:
                    .orderBy(F.asc("name"), F.asc("id")).limit(top))
 
 
-def member_activity(visits: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: int = 30
-                    ) -> DataFrame:
+def member_activity(visits: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: int = 30,
+                    user_id: int | None = None) -> DataFrame:
     """Per member, check-ins per date in the trailing window; dates without any have no row."""
     as_of = to_date_value(as_of)
-    return (checkins(visits, "user_id", "created_at",
+    return (checkins(for_entity(visits, "user_id", user_id), "user_id", "created_at",
                      where=since("created_at", as_of, days) & F.col("user_id").isNotNull())
             .groupBy("user_id", day_of("created_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("checkins")))
 
 
-def activity_calendar(visits: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: int = 30
-                      ) -> DataFrame:
+def activity_calendar(visits: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: int = 30,
+                      user_id: int | None = None) -> DataFrame:
     """Per member with check-ins in the trailing window: one row for each of the `days`
     dates ending at `as_of`, with the day's check-ins and 0 for dates without any.
 
@@ -45,7 +45,7 @@ def activity_calendar(visits: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: i
     """
     as_of = to_date_value(as_of)
     first = as_of - dt.timedelta(days=days - 1)
-    per_day = member_activity(visits, as_of, days)
+    per_day = member_activity(visits, as_of, days, user_id)
     in_scope = per_day.select("user_id").distinct()
     calendar = in_scope.select(
         "user_id", F.explode(F.sequence(F.lit(first), F.lit(as_of))).alias("day"))
@@ -54,10 +54,11 @@ def activity_calendar(visits: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: i
             .select("user_id", "day", F.coalesce("checkins", F.lit(0)).cast("long").alias("checkins")))
 
 
-def active_minutes(visits: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
+def active_minutes(visits: DataFrame, as_of: dt.date, days: int = 30,
+                   user_id: int | None = None) -> DataFrame:
     """Per member: minutes from check-in to finish over finished check-ins in the window,
     summed exactly (microseconds) and rounded half-even to whole minutes."""
-    done = (visits.where((F.col("type") == CHECKIN) & (F.col("status") == FINISHED)
+    done = (for_entity(visits, "user_id", user_id).where((F.col("type") == CHECKIN) & (F.col("status") == FINISHED)
                          & since("created_at", as_of, days) & F.col("finished_at").isNotNull()
                          & F.col("user_id").isNotNull())
             .select("id", "user_id", "created_at", "finished_at"))
@@ -76,7 +77,8 @@ def _round_half_even_div(numerator, denominator: int):
 def member_gamification_stats(members: DataFrame, visits: DataFrame,
                               stamps: DataFrame | None = None, ranks: DataFrame | None = None,
                               health: DataFrame | None = None,
-                              as_of: dt.date = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+                              as_of: dt.date = DEFAULT_AS_OF, days: int = 30,
+                              user_id: int | None = None) -> DataFrame:
     """Per member: stamps earned, rank points, active minutes and calories in the window.
 
     `stamps` has (user_id) rows, one per earned stamp; `ranks` has (user_id, points) for
@@ -85,7 +87,7 @@ def member_gamification_stats(members: DataFrame, visits: DataFrame,
     spine, so no fact multiplies another. Missing inputs count as zero.
     """
     as_of = to_date_value(as_of)
-    spine = one_per_id(members.select(F.col("id").alias("user_id")), "members")
+    spine = entity_spine(members, "user_id", user_id, "members")
     out = spine
     if stamps is not None:
         out = out.join(stamps.groupBy("user_id").agg(F.count(F.lit(1)).alias("total_conquistas")),
@@ -97,7 +99,7 @@ def member_gamification_stats(members: DataFrame, visits: DataFrame,
                        "user_id", "left")
     else:
         out = out.withColumn("total_pontos", F.lit(None).cast("long"))
-    out = out.join(active_minutes(visits, as_of, days), "user_id", "left")
+    out = out.join(active_minutes(visits, as_of, days, user_id), "user_id", "left")
     if health is not None:
         cal = (health.where((F.col("name") == CALORIES) & since("recorded_at", as_of, days))
                .groupBy("user_id").agg(F.sum("value").alias("_cal")))

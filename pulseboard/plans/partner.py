@@ -16,7 +16,9 @@ from pulseboard.functions.core import (
     DEFAULT_AS_OF, NPS_PARTNER, round_half_even_ratio, since, to_date_value, zero_dec,
 )
 from pulseboard.operators.relational import share_of_total
-from pulseboard.plans.common import bookings_by_partner, paid_payments, payments_by_partner
+from pulseboard.plans.common import (
+    bookings_by_partner, entity_spine, for_entity, paid_payments, payments_by_partner,
+)
 
 
 def list_partners(partners: DataFrame) -> DataFrame:
@@ -25,27 +27,31 @@ def list_partners(partners: DataFrame) -> DataFrame:
                     .orderBy(F.asc("name"), F.asc("id")))
 
 
-def reservation_status(bookings: DataFrame, slots: DataFrame) -> DataFrame:
+def reservation_status(bookings: DataFrame, slots: DataFrame, partner_id: int | None = None
+                       ) -> DataFrame:
     """All-time bookings per (partner, status as stored); a null status is its own group."""
-    return (bookings_by_partner(bookings, slots, "status")
+    return (bookings_by_partner(bookings, for_entity(slots, "partner_id", partner_id), "status")
             .groupBy("partner_id", "status").agg(F.count(F.lit(1)).alias("total")))
 
 
-def reservation_status_share(bookings: DataFrame, slots: DataFrame) -> DataFrame:
+def reservation_status_share(bookings: DataFrame, slots: DataFrame,
+                             partner_id: int | None = None) -> DataFrame:
     """Each status's share of the partner's bookings (shares of a partner sum to 1)."""
-    return share_of_total(reservation_status(bookings, slots), "total", ["partner_id"])
+    return share_of_total(reservation_status(bookings, slots, partner_id), "total", ["partner_id"])
 
 
-def occupation_by_hour(bookings: DataFrame, slots: DataFrame) -> DataFrame:
+def occupation_by_hour(bookings: DataFrame, slots: DataFrame, partner_id: int | None = None
+                       ) -> DataFrame:
     """All-time bookings per (partner, class hour of the booked slot), cancellations included."""
-    b = bookings_by_partner(bookings, slots.where(F.col("hour").isNotNull()), slot_cols=("hour",))
+    s = for_entity(slots, "partner_id", partner_id).where(F.col("hour").isNotNull())
+    b = bookings_by_partner(bookings, s, slot_cols=("hour",))
     return (b.groupBy("partner_id", "hour").agg(F.count(F.lit(1)).alias("total_reservas"))
              .orderBy("hour", "partner_id"))
 
 
-def partner_ratings(feedback: DataFrame) -> DataFrame:
+def partner_ratings(feedback: DataFrame, partner_id: int | None = None) -> DataFrame:
     """Per partner: the all-time mean partner rating, exact and rounded half-even to 0.1."""
-    rated = feedback.where((F.col("feedback_type") == NPS_PARTNER)
+    rated = for_entity(feedback, "related_entity_id", partner_id).where((F.col("feedback_type") == NPS_PARTNER)
                            & F.col("rating").isNotNull()
                            & F.col("related_entity_id").isNotNull())
     return (rated.groupBy(F.col("related_entity_id").alias("partner_id"))
@@ -56,24 +62,27 @@ def partner_ratings(feedback: DataFrame) -> DataFrame:
 
 
 def partner_transfers(payments: DataFrame, bookings: DataFrame, slots: DataFrame,
-                      as_of: dt.date, days: int = 30) -> DataFrame:
+                      as_of: dt.date, days: int = 30, partner_id: int | None = None) -> DataFrame:
     """Per partner: paid transfers (transferred_value) of payments in the trailing window."""
     paid = paid_payments(payments, "transferred_value", "created_at", "user_scheduling_id",
                          where=since("created_at", as_of, days)
                          & F.col("user_scheduling_id").isNotNull())
-    return (payments_by_partner(paid, bookings, slots)
+    return (payments_by_partner(paid, bookings, for_entity(slots, "partner_id", partner_id))
             .groupBy("partner_id")
             .agg(F.sum("transferred_value").alias("total_repassado_30d")))
 
 
 def partner_overview(partners: DataFrame, feedback: DataFrame, payments: DataFrame,
                      bookings: DataFrame, slots: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
-                     days: int = 30) -> DataFrame:
-    """Per partner: mean partner rating (0.0 without ratings) and recent paid transfers."""
+                     days: int = 30, partner_id: int | None = None) -> DataFrame:
+    """Per partner: mean partner rating (0.0 without ratings) and recent paid transfers.
+
+    With `partner_id`, one row for that id, zeros when it is unknown or idle.
+    """
     as_of = to_date_value(as_of)
-    spine = partners.select(F.col("id").alias("partner_id")).distinct()
-    return (spine.join(partner_ratings(feedback), "partner_id", "left")
-                 .join(partner_transfers(payments, bookings, slots, as_of, days),
+    spine = entity_spine(partners, "partner_id", partner_id, "partners")
+    return (spine.join(partner_ratings(feedback, partner_id), "partner_id", "left")
+                 .join(partner_transfers(payments, bookings, slots, as_of, days, partner_id),
                        "partner_id", "left")
                  .select("partner_id",
                          F.coalesce("nps_avg", zero_dec(10, 1)).alias("nps_avg"),

@@ -17,7 +17,8 @@ from pulseboard.functions.core import (
 )
 from pulseboard.operators.relational import latest_k_per_group, one_per_id
 from pulseboard.plans.common import (
-    bookings_by_partner, checkins, paid_payments, payments_by_member, payments_by_partner,
+    bookings_by_partner, checkins, for_entity, paid_payments, payments_by_member,
+    payments_by_partner,
 )
 
 # Sign-up funnel steps: (step, event name, label shown, counted key).
@@ -46,9 +47,13 @@ def daily_checkins(visits: DataFrame, days: int = 30) -> DataFrame:
     return per_day.orderBy(F.desc("day")).limit(days)
 
 
-def daily_checkins_by_partner(visits: DataFrame, days: int = 30) -> DataFrame:
-    """Per partner, check-ins per date over the partner's latest `days` dates with data."""
-    per_day = (checkins(visits, "partner_id", "created_at",
+def daily_checkins_by_partner(visits: DataFrame, days: int = 30, partner_id: int | None = None
+                              ) -> DataFrame:
+    """Per partner, check-ins per date over the partner's latest `days` dates with data.
+
+    With `partner_id`, only that partner's rows are read (the filter reaches the scan).
+    """
+    per_day = (checkins(for_entity(visits, "partner_id", partner_id), "partner_id", "created_at",
                         where=F.col("partner_id").isNotNull() & F.col("created_at").isNotNull())
                .groupBy("partner_id", day_of("created_at").alias("day"))
                .agg(F.count(F.lit(1)).alias("total_checkins")))
@@ -67,21 +72,24 @@ def daily_revenue(payments: DataFrame, days: int = 30) -> DataFrame:
     return per_day.orderBy(F.desc("day")).limit(days)
 
 
-def partner_revenue_per_day(payments: DataFrame, bookings: DataFrame, slots: DataFrame
-                            ) -> DataFrame:
+def partner_revenue_per_day(payments: DataFrame, bookings: DataFrame, slots: DataFrame,
+                            partner_id: int | None = None) -> DataFrame:
     """Paid revenue per (partner, payment date) over all history."""
     paid = paid_payments(payments, "amount_due", "created_at", "user_scheduling_id",
                          where=F.col("created_at").isNotNull()
                          & F.col("user_scheduling_id").isNotNull())
-    return (payments_by_partner(paid, bookings, slots)
+    return (payments_by_partner(paid, bookings, for_entity(slots, "partner_id", partner_id))
             .groupBy("partner_id", day_of("created_at").alias("day"))
             .agg(F.sum("amount_due").alias("total_revenue")))
 
 
 def daily_revenue_by_partner(payments: DataFrame, bookings: DataFrame, slots: DataFrame,
-                             days: int = 30) -> DataFrame:
-    """Per partner, paid revenue per date over the partner's latest `days` dates with revenue."""
-    return latest_k_per_group(partner_revenue_per_day(payments, bookings, slots),
+                             days: int = 30, partner_id: int | None = None) -> DataFrame:
+    """Per partner, paid revenue per date over the partner's latest `days` dates with revenue.
+
+    With `partner_id`, only that partner's slots are joined.
+    """
+    return latest_k_per_group(partner_revenue_per_day(payments, bookings, slots, partner_id),
                               ["partner_id"], F.desc("day"), days)
 
 
@@ -94,11 +102,11 @@ def daily_reservations(bookings: DataFrame, days: int = 30) -> DataFrame:
     return per_day.orderBy(F.desc("day")).limit(days)
 
 
-def daily_reservations_by_partner(bookings: DataFrame, slots: DataFrame, days: int = 30
-                                  ) -> DataFrame:
+def daily_reservations_by_partner(bookings: DataFrame, slots: DataFrame, days: int = 30,
+                                  partner_id: int | None = None) -> DataFrame:
     """Per partner, bookings per creation date over its latest `days` dates with bookings."""
-    per_day = (bookings_by_partner(bookings.where(F.col("created_at").isNotNull()), slots,
-                                   "created_at")
+    per_day = (bookings_by_partner(bookings.where(F.col("created_at").isNotNull()),
+                                   for_entity(slots, "partner_id", partner_id), "created_at")
                .groupBy("partner_id", day_of("created_at").alias("day"))
                .agg(F.count(F.lit(1)).alias("total_reservations")))
     return latest_k_per_group(per_day, ["partner_id"], F.desc("day"), days)

@@ -1,6 +1,8 @@
 """Checks of the jobs whose result SQL cannot state: brute-force loaders, error bands,
 laws of the maintenance jobs, restarts and batch-size independence."""
 
+from collections import Counter
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -207,3 +209,58 @@ def test_enrolment_is_repeatable_and_near_rate(spark):
     pairs = lifecycle.active_collaborators(staff, members).count()
     assert abs(p1.count() / pairs - 0.7) < 0.1
     assert c1.count() == lifecycle.active_collaborators(staff, members).select("client_id").distinct().count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", ODD])
+def test_single_entity_equals_filtered_all_entities(spark, scale):
+    from pulseboard.plans import client, member, partner, platform
+    folder = data_dir(scale)
+    t = {n: read_table(spark, folder, n) for n in REPORT_ORDER}
+
+    def same(all_df, one_df, col, value):
+        assert Counter(map(tuple, all_df.where(F.col(col) == value).collect())) == \
+            Counter(map(tuple, one_df.collect()))
+
+    for pid in (1, 2):
+        same(platform.daily_checkins_by_partner(t["visits"]),
+             platform.daily_checkins_by_partner(t["visits"], partner_id=pid), "partner_id", pid)
+        same(platform.daily_revenue_by_partner(t["payments"], t["bookings"], t["partner_slots"]),
+             platform.daily_revenue_by_partner(t["payments"], t["bookings"], t["partner_slots"],
+                                               partner_id=pid), "partner_id", pid)
+        same(platform.daily_reservations_by_partner(t["bookings"], t["partner_slots"]),
+             platform.daily_reservations_by_partner(t["bookings"], t["partner_slots"],
+                                                    partner_id=pid), "partner_id", pid)
+        same(partner.reservation_status_share(t["bookings"], t["partner_slots"]),
+             partner.reservation_status_share(t["bookings"], t["partner_slots"], pid),
+             "partner_id", pid)
+        same(partner.occupation_by_hour(t["bookings"], t["partner_slots"]),
+             partner.occupation_by_hour(t["bookings"], t["partner_slots"], pid), "partner_id", pid)
+        args = (t["partners"], t["feedback"], t["payments"], t["bookings"], t["partner_slots"])
+        same(partner.partner_overview(*args), partner.partner_overview(*args, partner_id=pid),
+             "partner_id", pid)
+    for cid in (1, 2):
+        same(client.client_engagement(t["companies"], t["company_staff"], t["visits"]),
+             client.client_engagement(t["companies"], t["company_staff"], t["visits"], client_id=cid),
+             "client_id", cid)
+        cargs = (t["companies"], t["company_staff"], t["payments"], t["bookings"], t["members"],
+                 t["visits"])
+        same(client.cost_per_collaborator(*cargs), client.cost_per_collaborator(*cargs, client_id=cid),
+             "client_id", cid)
+        rargs = (t["companies"], t["company_staff"], t["risk_scores"])
+        same(client.risk_score_delta(*rargs), client.risk_score_delta(*rargs, client_id=cid),
+             "client_id", cid)
+    for uid in (1, 54):
+        same(member.member_activity(t["visits"]), member.member_activity(t["visits"], user_id=uid),
+             "user_id", uid)
+        same(member.activity_calendar(t["visits"]),
+             member.activity_calendar(t["visits"], user_id=uid), "user_id", uid)
+        same(member.member_gamification_stats(t["members"], t["visits"]),
+             member.member_gamification_stats(t["members"], t["visits"], user_id=uid),
+             "user_id", uid)
+    # An unknown id gets a row of zeros from record results.
+    unknown = partner.partner_overview(t["partners"], t["feedback"], t["payments"], t["bookings"],
+                                       t["partner_slots"], partner_id=10 ** 12).collect()
+    assert len(unknown) == 1 and unknown[0]["nps_avg"] == 0 and unknown[0]["total_repassado_30d"] == 0
+    none = client.client_engagement(t["companies"], t["company_staff"], t["visits"],
+                                    client_id=10 ** 12).collect()
+    assert len(none) == 1 and none[0]["total_colaboradores"] == 0 and none[0]["taxa_adesao_pct"] == 0.0
