@@ -57,9 +57,14 @@ def read_quarantine(spark: SparkSession, store: str, name: str) -> DataFrame | N
 
 
 def load_into_store(spark: SparkSession, store: str, name: str, raw: DataFrame, batch_id: str,
-                    parents: dict[str, DataFrame] | None = None) -> DataFrame:
+                    parents: dict[str, DataFrame] | None = None, check_target: bool = True
+                    ) -> DataFrame:
     """Validate `raw` against the store's current table and append the accepted rows.
 
+    With `check_target` off the caller guarantees that no id of `raw` is stored yet and
+    the table has no conflict key (a stream de-duplicating ids in its state store), so the
+    stored table is not read.
+
     Returns the batch's counts row. If this batch already finished, nothing is written
     and the recorded counts are returned; if its rows committed but its counts did not,
     the committed rows are kept and only the counts are recorded.
@@ -72,7 +77,7 @@ def load_into_store(spark: SparkSession, store: str, name: str, raw: DataFrame,
     acc_path = _first_committed(spark, acc_dir)
     if acc_path is None:
         attempt = f"a={uuid.uuid4().hex}"
-        target = read_store_table(spark, store, name)
+        target = read_store_table(spark, store, name) if check_target else None
         result = validate_batch(raw, name, target, parents)
         result.rejected.write.mode("errorifexists").parquet(
             f"{store}/_quarantine/{name}/batch={batch_id}/{attempt}")

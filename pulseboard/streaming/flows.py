@@ -1,11 +1,17 @@
 """Streaming ingestion and running metrics over the marketplace event tables.
 
 Every flow reads its source with Structured Streaming (`readStream` with the declared
-schema) and handles each micro-batch in `foreachBatch`. The stream's own checkpoint
-records which source files were consumed; the batch handlers are idempotent per batch id
+schema), removes repeats with the stream's own de-duplication (`dropDuplicates` on the
+unit key, kept in the state store, so each micro-batch only looks up its own keys), and
+handles each micro-batch in `foreachBatch`. The stream's checkpoint records the consumed
+source files and the de-duplication state; the batch handlers are idempotent per batch id
 (see `pulseboard.plans.store` and `pulseboard.streaming.incremental`), so a restart that
-replays the last batch neither loses nor double-counts rows. No watermark is used: late
-rows must still count, and a watermark on event time would drop them.
+replays the last batch neither loses nor double-counts rows.
+
+No watermark is used: late rows must still count, and a watermark on event time would
+drop them (a few device clocks run days ahead). The de-duplication state therefore keeps
+every key; the RocksDB state store (see `pulseboard.session`) holds it on local disk of
+the executors and checkpoints it incrementally.
 """
 
 from __future__ import annotations
@@ -33,8 +39,13 @@ REVENUE_PER_PARTNER_DAY = RunningTotal(units=("id",), groups=("partner_id", "day
 
 
 def run_stream(spark: SparkSession, source: str, name: str, checkpoint: str,
-               handler: Callable[[DataFrame, int], None], max_files: int | None = None) -> None:
-    """Consume everything available in `source` now, one micro-batch at a time, then stop."""
+               handler: Callable[[DataFrame, int], None], max_files: int | None = None,
+               prepare: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Consume everything available in `source` now, one micro-batch at a time, then stop.
+
+    `prepare` transforms the stream before the batch handler (filters, projections and the
+    stateful de-duplication).
+    """
     reader = spark.readStream.schema(table(name).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -43,7 +54,10 @@ def run_stream(spark: SparkSession, source: str, name: str, checkpoint: str,
         # file path the file source would use the file itself as the partition base.
         folder, file_name = source.rstrip("/").rsplit("/", 1)
         source = f"{folder}/{{{file_name}}}"
-    query = (reader.parquet(source).writeStream
+    stream = reader.parquet(source)
+    if prepare is not None:
+        stream = prepare(stream)
+    query = (stream.writeStream
              .foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
@@ -103,22 +117,35 @@ def funnel_table(totals: DataFrame | None, spark: SparkSession) -> DataFrame:
 
 def ingest_stream(spark: SparkSession, source: str, name: str, store: str,
                   parents: dict[str, DataFrame], max_files: int | None = None) -> DataFrame:
-    """Stream raw rows of table `name` into the store with the table's load rules."""
+    """Stream raw rows of table `name` into the store with the table's load rules.
+
+    Repeated ids are dropped by the stream's de-duplication state, so a batch is checked
+    against the stored table only when the table has a conflict key to enforce.
+    """
+    needs_target = table(name).conflict_key is not None
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_into_store(spark, store, name, batch, f"{batch_id:012d}", parents)
+        load_into_store(spark, store, name, batch, f"{batch_id:012d}", parents,
+                        check_target=needs_target)
 
-    run_stream(spark, source, name, f"{store}/_streams/{name}", handle, max_files)
+    run_stream(spark, source, name, f"{store}/_streams/{name}", handle, max_files,
+               prepare=lambda s: s.dropDuplicates(["id"]))
     return read_store_table(spark, store, name)
 
 
 def running_total_stream(spark: SparkSession, source: str, name: str, state: str,
                          spec: RunningTotal, units: Callable[[DataFrame], DataFrame],
                          max_files: int | None = None) -> DataFrame | None:
-    """Keep a running total current from a stream of rows of table `name`."""
+    """Keep a running total current from a stream of rows of table `name`.
+
+    Each unit counts once: repeats are removed by the stream's de-duplication on the unit
+    key before the batch is merged into the totals.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, state, spec, units(batch), batch_id)
+        merge_batch(spark, state, spec, batch, batch_id, check_seen=False)
 
-    run_stream(spark, source, name, f"{state}/_stream", handle, max_files)
+    run_stream(spark, source, name, f"{state}/_stream", handle, max_files,
+               prepare=lambda s: units(s).dropDuplicates(list(spec.units)))
     return read_totals(spark, state, spec)
 
 

@@ -76,17 +76,19 @@ def _null_safe_anti(df: DataFrame, seen: DataFrame, cols: Sequence[str]) -> Data
 
 
 def merge_batch(spark: SparkSession, state: str, spec: RunningTotal, batch: DataFrame,
-                batch_no: int) -> bool:
+                batch_no: int, check_seen: bool = True) -> bool:
     """Merge one batch of unit rows (units + groups + value columns) into the state.
 
     Returns False when this batch number had already committed (nothing is done).
-    Batches must be merged in increasing batch number.
+    Batches must be merged in increasing batch number. With `check_seen` off, the caller
+    guarantees that no unit of the batch was merged before (a stream that de-duplicates
+    in its state store), and the batch is not compared with earlier units.
     """
     if any(n == batch_no for n, _p in _versions(spark, state)):
         return False
     cols = list(dict.fromkeys([*spec.units, *spec.groups, spec.value]))
     fresh = batch.select(*cols).dropDuplicates(list(spec.units))
-    seen = _seen(spark, state, spec.units)
+    seen = _seen(spark, state, spec.units) if check_seen else None
     if seen is not None:
         fresh = _null_safe_anti(fresh, seen, spec.units)
     # The batch's new units are written first and read back, which cuts the lineage to
