@@ -4,10 +4,12 @@ A load validates a raw batch against the registry's rules, drops repeats and key
 conflicts, and appends what remains, with the semantics of `INSERT ... ON CONFLICT DO
 NOTHING`: rows already in the target win, then the row with the smallest id.
 
-Every outcome is a set operation on the whole batch: repeats of an id collapse by a
-shuffle on the id, conflicts are resolved by a grouped minimum per key (so one very
-common key is reduced by partial aggregation), and references are checked by joins
-against the parent's ids. Rejected rows go to a quarantine frame with their reason.
+The whole batch is labelled in one plan: every distinct row gets an outcome (accepted,
+rejected or skipped) and a reason, so a single write can store the accepted rows and the
+quarantine together. Repeats of an id collapse by a shuffle on the id, conflicts are
+resolved by a grouped minimum per key joined back (one very common key is reduced by
+partial aggregation instead of landing in one task), and references are checked by joins
+against the parent's distinct ids.
 """
 
 from __future__ import annotations
@@ -15,18 +17,40 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseboard.operators.relational import first_per_key, keys_not_null
+from pulseboard.operators.relational import keys_not_null
 from pulseboard.sources.schema import TABLES, Table, load_order, table
 
+ACCEPTED = "accepted"
+REJECTED = "rejected"
+SKIPPED = "skipped"
+OUTCOME = "outcome"
+REASON = "reason"
+
 
 @dataclass
 class LoadResult:
-    accepted: DataFrame     # rows to append, every column unchanged
-    rejected: DataFrame     # quarantined rows with a `reason` column
-    skipped: DataFrame      # rows dropped as repeats of an id or key conflicts, with `reason`
+    """A labelled batch: the distinct rows with `outcome` and `reason` columns."""
+
+    labelled: DataFrame
+    columns: list[str]
+
+    @property
+    def accepted(self) -> DataFrame:
+        """Rows to append, every column unchanged."""
+        return self.labelled.where(F.col(OUTCOME) == ACCEPTED).select(*self.columns)
+
+    @property
+    def rejected(self) -> DataFrame:
+        """Quarantined rows with their `reason`."""
+        return self.labelled.where(F.col(OUTCOME) == REJECTED).select(*self.columns, REASON)
+
+    @property
+    def skipped(self) -> DataFrame:
+        """Rows dropped because their id or key is already loaded or taken by a smaller id."""
+        return self.labelled.where(F.col(OUTCOME) == SKIPPED).select(*self.columns, REASON)
 
 
 def _reason(spec: Table, refs_ok: Mapping[str, Column]) -> Column:
@@ -46,85 +70,88 @@ def _reason(spec: Table, refs_ok: Mapping[str, Column]) -> Column:
     return reason
 
 
+def _flag_in(df: DataFrame, other: DataFrame, keys: list[str], flag: str) -> DataFrame:
+    """`df` with a boolean `flag`: whether its non-null `keys` occur in `other`."""
+    present = (other.select(*keys).where(keys_not_null(keys)).distinct()
+               .withColumn(flag, F.lit(True)))
+    return (df.join(present, keys, "left")
+              .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+
+
+def _flag_first(df: DataFrame, candidates: Column, keys: list[str], flag: str) -> DataFrame:
+    """`df` with `flag`: whether the row has the smallest id among candidate rows equal in
+    `keys` (non-null keys only)."""
+    winners = (df.where(candidates & keys_not_null(keys))
+               .groupBy(*keys).agg(F.min("id").alias("id"))
+               .withColumn(flag, F.lit(True)))
+    return (df.join(winners, [*keys, "id"], "left")
+              .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+
+
 def validate_batch(raw: DataFrame, name: str, target: DataFrame | None = None,
                    parents: Mapping[str, DataFrame] | None = None) -> LoadResult:
-    """Split a raw batch of table `name` into accepted, rejected and skipped rows.
+    """Label a raw batch of table `name`: accepted, rejected or skipped, with a reason.
 
-    `target` is the current table (None or empty for a first load); `parents` maps a
-    parent table name to the frame whose ids a reference must match. References to
-    parents not given are not checked.
+    `target` is the current table (None for a first load); `parents` maps a parent table
+    name to the frame whose ids a reference must match. References to parents not given
+    are not checked. Repeats of an id collapse to one labelled row.
     """
     spec = table(name)
     cols = spec.columns
     parents = parents or {}
-    batch = raw.select(*cols)
-
-    # 1. Repeats of an id collapse to one row; ids already in the target are skipped.
-    distinct = batch.dropDuplicates(["id"])
-    repeats = batch.exceptAll(distinct).withColumn("reason", F.lit("repeated id"))
-    if target is not None:
-        present = distinct.join(target.select("id"), "id", "left_semi")
-        distinct = distinct.join(target.select("id"), "id", "left_anti")
-        repeats = repeats.unionByName(present.withColumn("reason", F.lit("id already loaded")))
+    rows = raw.select(*cols).dropDuplicates(["id"])
 
-    # 2. Validation: not-null, text limits and references.
-    flagged = distinct
+    # Validation: not-null, text limits and references.
     refs_ok: dict[str, Column] = {}
     for ref in spec.references:
-        if ref.parent not in parents:
-            continue
-        flag = f"_ok_{ref.column}"
-        ids = (parents[ref.parent].select(F.col("id").alias(ref.column)).distinct()
-               .withColumn(flag, F.lit(True)))
-        flagged = flagged.join(ids, ref.column, "left")
-        refs_ok[ref.column] = F.col(flag).isNotNull()
-    flagged = flagged.withColumn("reason", _reason(spec, refs_ok))
-    rejected = flagged.where(F.col("reason").isNotNull()).select(*cols, "reason")
-    valid = flagged.where(F.col("reason").isNull()).select(*cols)
-
-    # 3. Key conflicts: the target's keys win, then the smallest id per key.
-    skipped = repeats
+        if ref.parent in parents:
+            flag = f"_ok_{ref.column}"
+            ids = parents[ref.parent].select(F.col("id").alias(ref.column))
+            rows = _flag_in(rows, ids, [ref.column], flag)
+            refs_ok[ref.column] = F.col(flag)
+    rows = rows.withColumn("_invalid", _reason(spec, refs_ok))
+
+    in_target = F.lit(False)
+    if target is not None:
+        rows = _flag_in(rows, target, ["id"], "_loaded")
+        in_target = F.col("_loaded")
+    valid = ~in_target & F.col("_invalid").isNull()
+
+    # Key conflicts: the target's keys win, then the smallest id per key.
+    key_taken = F.lit(False)
+    key_lost = F.lit(False)
     if spec.conflict_key:
         key = list(spec.conflict_key)
-        keyed = valid.where(keys_not_null(key))
-        free = valid.where(~keys_not_null(key))
         if target is not None:
-            taken = keyed.join(target.select(*key).where(keys_not_null(key)).distinct(), key,
-                               "left_semi")
-            keyed = keyed.join(target.select(*key).where(keys_not_null(key)).distinct(), key,
-                               "left_anti")
-            skipped = skipped.unionByName(taken.withColumn("reason", F.lit("key already loaded")))
-        winners = first_per_key(keyed, key)
-        losers = keyed.join(winners.select("id"), "id", "left_anti")
-        skipped = skipped.unionByName(losers.withColumn("reason", F.lit("key conflict")))
-        valid = winners.unionByName(free)
-
-    # 4. A second unique column (registry_code): later repeats are rejected.
-    if "registry_code" in cols and ("registry_code",) in spec.unique_keys:
-        key = ["registry_code"]
-        keyed = valid.where(F.col("registry_code").isNotNull())
-        free = valid.where(F.col("registry_code").isNull())
-        bad = keyed.limit(0)
+            rows = _flag_in(rows, target, key, "_key_taken")
+            key_taken = F.col("_key_taken")
+        rows = _flag_first(rows, valid & ~key_taken, key, "_key_first")
+        key_lost = keys_not_null(key) & ~F.col("_key_first")
+    kept = valid & ~key_taken & ~key_lost
+
+    # A second unique column (registry_code): later repeats are rejected.
+    code_bad = F.lit(False)
+    if ("registry_code",) in spec.unique_keys and spec.conflict_key != ("registry_code",):
+        code = ["registry_code"]
+        code_taken = F.lit(False)
         if target is not None:
-            codes = target.select(*key).where(F.col("registry_code").isNotNull()).distinct()
-            bad = keyed.join(codes, key, "left_semi")
-            keyed = keyed.join(codes, key, "left_anti")
-        winners = first_per_key(keyed, key)
-        bad = bad.unionByName(keyed.join(winners.select("id"), "id", "left_anti"))
-        rejected = rejected.unionByName(bad.withColumn("reason", F.lit("duplicate registry_code")))
-        valid = winners.unionByName(free)
-
-    return LoadResult(accepted=valid.select(*cols), rejected=rejected, skipped=skipped)
-
-
-def load_counts(spark: SparkSession, name: str, raw: DataFrame, result: LoadResult) -> DataFrame:
-    """rows_read, accepted, rejected, skipped for one table (rows_read = the sum)."""
-    read = raw.count()
-    acc = result.accepted.count()
-    rej = result.rejected.count()
-    return spark.createDataFrame(
-        [(name, read, acc, rej, read - acc - rej)],
-        "table_name string, rows_read bigint, accepted bigint, rejected bigint, skipped bigint")
+            rows = _flag_in(rows, target, code, "_code_taken")
+            code_taken = F.col("_code_taken")
+        rows = _flag_first(rows, kept & ~code_taken, code, "_code_first")
+        code_bad = F.col("registry_code").isNotNull() & (code_taken | ~F.col("_code_first"))
+
+    outcome = (F.when(in_target, F.lit(SKIPPED))
+                .when(F.col("_invalid").isNotNull(), F.lit(REJECTED))
+                .when(~kept, F.lit(SKIPPED))
+                .when(code_bad, F.lit(REJECTED))
+                .otherwise(F.lit(ACCEPTED)))
+    reason = (F.when(in_target, F.lit("id already loaded"))
+               .when(F.col("_invalid").isNotNull(), F.col("_invalid"))
+               .when(key_taken, F.lit("key already loaded"))
+               .when(~kept, F.lit("key conflict"))
+               .when(code_bad, F.lit("duplicate registry_code")))
+    labelled = rows.select(*cols, outcome.alias(OUTCOME), reason.alias(REASON))
+    return LoadResult(labelled=labelled, columns=cols)
 
 
 def tables_in_load_order() -> list[str]:

@@ -1,13 +1,14 @@
 """A folder of loaded tables that survives restarts.
 
-Each table is a set of batches `<store>/<table>/batch=<id>/a=<attempt>/`. An attempt is
-visible once Spark's commit marker `_SUCCESS` exists, and only the first committed
-attempt of a batch counts, so a load interrupted mid-write is ignored and redone in a new
-attempt folder (nothing is overwritten or deleted). Quarantined rows sit in
-`<store>/_quarantine/<table>/batch=<id>/a=<attempt>/` and each finished batch records its
-counts in `<store>/_counts/<table>/batch=<id>/a=<attempt>/`. Loading the same batch id
-again is a no-op, so a rerun after a failure resumes where it stopped without loading
-any row twice.
+Each load of a batch writes one labelled set of rows,
+`<store>/<table>/batch=<id>/a=<attempt>/outcome=<accepted|rejected|skipped>/`, in a single
+pass: the accepted rows are the table, the rejected rows (with their reason) are the
+quarantine. An attempt is visible once Spark's commit marker `_SUCCESS` exists, and only
+the first committed attempt of a batch counts, so a load interrupted mid-write is ignored
+and redone in a new attempt folder (nothing is overwritten or deleted). Each finished
+batch records its counts in `<store>/_counts/<table>/batch=<id>/a=<attempt>/`. Loading the
+same batch id again is a no-op, so a rerun after a failure resumes where it stopped
+without loading any row twice.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.plans.load import validate_batch
+from pulseboard.plans.load import ACCEPTED, OUTCOME, REJECTED, validate_batch
 from pulseboard.sources.io import empty_table, list_dir, path_exists
 from pulseboard.sources.schema import table
 
@@ -43,16 +44,22 @@ def _committed_batches(spark: SparkSession, base: str) -> list[str]:
     return out
 
 
+def _outcome_paths(spark: SparkSession, store: str, name: str, outcome: str) -> list[str]:
+    paths = [f"{p}/{OUTCOME}={outcome}" for p in _committed_batches(spark, f"{store}/{name}")]
+    return [p for p in paths if path_exists(spark, p)]
+
+
 def read_store_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     """The committed rows of `name` in the store (an empty typed frame if none)."""
-    paths = _committed_batches(spark, f"{store}/{name}")
+    paths = _outcome_paths(spark, store, name, ACCEPTED)
     if not paths:
         return empty_table(spark, name)
     return spark.read.schema(table(name).schema).parquet(*paths)
 
 
 def read_quarantine(spark: SparkSession, store: str, name: str) -> DataFrame | None:
-    paths = _committed_batches(spark, f"{store}/_quarantine/{name}")
+    """Rejected rows of `name` with their reason, or None when nothing was rejected."""
+    paths = _outcome_paths(spark, store, name, REJECTED)
     return spark.read.parquet(*paths) if paths else None
 
 
@@ -73,20 +80,17 @@ def load_into_store(spark: SparkSession, store: str, name: str, raw: DataFrame,
     done = _first_committed(spark, counts_dir)
     if done:
         return spark.read.parquet(done)
-    acc_dir = f"{store}/{name}/batch={batch_id}"
-    acc_path = _first_committed(spark, acc_dir)
-    if acc_path is None:
-        attempt = f"a={uuid.uuid4().hex}"
+    batch_dir = f"{store}/{name}/batch={batch_id}"
+    path = _first_committed(spark, batch_dir)
+    if path is None:
+        path = f"{batch_dir}/a={uuid.uuid4().hex}"
         target = read_store_table(spark, store, name) if check_target else None
-        result = validate_batch(raw, name, target, parents)
-        result.rejected.write.mode("errorifexists").parquet(
-            f"{store}/_quarantine/{name}/batch={batch_id}/{attempt}")
-        result.accepted.write.mode("errorifexists").parquet(f"{acc_dir}/{attempt}")
-        acc_path = f"{acc_dir}/{attempt}"
-    attempt = acc_path.rsplit("/", 1)[1]
-    accepted = spark.read.parquet(acc_path).count()
-    q_path = f"{store}/_quarantine/{name}/batch={batch_id}/{attempt}"
-    rejected = spark.read.parquet(q_path).count() if path_exists(spark, f"{q_path}/_SUCCESS") else 0
+        labelled = validate_batch(raw, name, target, parents).labelled
+        labelled.write.mode("errorifexists").partitionBy(OUTCOME).parquet(path)
+    by_outcome = {r[OUTCOME]: r["n"] for r in
+                  spark.read.parquet(path).groupBy(OUTCOME).agg(F.count(F.lit(1)).alias("n"))
+                  .collect()}
+    accepted, rejected = by_outcome.get(ACCEPTED, 0), by_outcome.get(REJECTED, 0)
     read = raw.count()
     counts = spark.createDataFrame([(name, read, accepted, rejected, read - accepted - rejected)],
                                    COUNTS_SCHEMA)
