@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pulseboard.operators.relational import (
     dense_index, hash_bucket, one_per_id, range_bucket,
 )
+from pulseboard.sources.io import materialize
 
 ROWS_PER_BUCKET = 1_000_000
 
@@ -157,59 +158,62 @@ def delete_members_cascade(members: DataFrame, bookings: DataFrame, visits: Data
     lose the booking or visit that was deleted. A payment whose payer (partner_id) is a
     deleted member restricts the delete. Returns (report, new_tables); write the new
     tables only when no row blocks.
+
+    Each table is labelled once by left joins to the deleted ids; its report row is one
+    conditional aggregation of the labels and its new version a filter or projection of
+    the same labelled rows. The deleted ids are materialized once for all tables.
     """
     if doomed is None:
         doomed = dormant_members(members, visits)
-    gone = doomed.select(F.col("id").alias("_gone")).distinct()
+    gone = materialize(doomed.select(F.col("id").alias("_gone")).distinct())
 
-    def split(df: DataFrame, name: str, col: str):
-        d = one_per_id(df, name)
-        hit = d.join(gone, F.col(col) == F.col("_gone"), "left_semi")
-        keep = d.join(gone, F.col(col) == F.col("_gone"), "left_anti")
-        return keep, hit
+    def mark(df: DataFrame, col: str, flag: str) -> DataFrame:
+        hit = gone.select(F.col("_gone").alias(col), F.lit(True).alias(flag))
+        return (df.join(hit, col, "left")
+                  .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
+    spark = members.sparkSession
     new: dict[str, DataFrame] = {}
-    stats: dict[str, tuple] = {}
-    m = one_per_id(members, "members")
-    new["members"] = m.join(gone, F.col("id") == F.col("_gone"), "left_anti")
-    stats["members"] = (m.join(gone, F.col("id") == F.col("_gone"), "left_semi"), None, None)
-    for name, df in (("bookings", bookings), ("visits", visits), ("feedback", feedback),
-                     ("risk_scores", risk_scores), ("company_staff", company_staff)):
-        keep, hit = split(df, name, "user_id")
-        new[name] = keep
-        stats[name] = (hit, None, None)
-    s = one_per_id(site_events, "site_events")
-    s_hit = s.join(gone, F.col("user_id") == F.col("_gone"), "left_semi")
-    new["site_events"] = (s.join(gone, F.col("user_id") == F.col("_gone"), "left")
-                          .withColumn("user_id", F.when(F.col("_gone").isNull(), F.col("user_id")))
-                          .drop("_gone"))
-    stats["site_events"] = (None, s_hit, None)
+    rows: list[DataFrame] = []
+
+    def report(name: str, labelled: DataFrame, deleted=None, nulled=None, blocking=None) -> None:
+        count = (lambda c: F.count_if(c) if c is not None else F.lit(0).cast("long"))
+        rows.append(labelled.agg(F.lit(name).alias("table_name"),
+                                 count(deleted).cast("long").alias("deleted"),
+                                 count(nulled).cast("long").alias("nulled"),
+                                 count(blocking).cast("long").alias("blocking")))
+
+    m = mark(one_per_id(members, "members"), "id", "_del")
+    new["members"] = m.where(~F.col("_del")).select(*members.columns)
+    report("members", m, deleted=F.col("_del"))
+    dead: dict[str, DataFrame] = {}
+    for name, df in (("bookings", bookings), ("visits", visits)):
+        d = mark(one_per_id(df, name), "user_id", "_del")
+        new[name] = d.where(~F.col("_del")).select(*df.columns)
+        dead[name] = materialize(d.where(F.col("_del")).select("id"))
+        report(name, d, deleted=F.col("_del"))
     p = one_per_id(payments, "payments")
-    dead_b = stats["bookings"][0].select(F.col("id").alias("_db")).withColumn("_b", F.lit(True))
-    dead_v = stats["visits"][0].select(F.col("id").alias("_dv")).withColumn("_v", F.lit(True))
-    pj = (p.join(dead_b, F.col("user_scheduling_id") == F.col("_db"), "left")
-           .join(dead_v, F.col("user_time_id") == F.col("_dv"), "left"))
-    new["payments"] = (pj.withColumn("user_scheduling_id",
-                                     F.when(F.col("_b").isNull(), F.col("user_scheduling_id")))
-                         .withColumn("user_time_id", F.when(F.col("_v").isNull(), F.col("user_time_id")))
-                         .select(*payments.columns))
-    p_nulled = pj.where(F.col("_b").isNotNull() | F.col("_v").isNotNull())
-    p_block = p.join(gone, F.col("partner_id") == F.col("_gone"), "left_semi")
-    stats["payments"] = (None, p_nulled, p_block)
-
-    spark = members.sparkSession
-    order = ("members", "bookings", "visits", "payments", "feedback", "risk_scores",
-             "company_staff", "site_events")
-    parts = []
-    for name in order:
-        deleted, nulled, blocking = stats[name]
-        row = spark.createDataFrame([(name,)], "table_name string")
-        for label, frame in (("deleted", deleted), ("nulled", nulled), ("blocking", blocking)):
-            cnt = (frame.agg(F.count(F.lit(1)).alias(label)) if frame is not None
-                   else spark.createDataFrame([(0,)], f"{label} bigint"))
-            row = row.crossJoin(cnt)
-        parts.append(row)
-    report = parts[0]
-    for p_ in parts[1:]:
-        report = report.unionByName(p_)
-    return report, new
+    p = (p.join(dead["bookings"].select(F.col("id").alias("user_scheduling_id"),
+                                        F.lit(True).alias("_b")), "user_scheduling_id", "left")
+          .join(dead["visits"].select(F.col("id").alias("user_time_id"),
+                                      F.lit(True).alias("_v")), "user_time_id", "left"))
+    p = mark(p, "partner_id", "_block")
+    new["payments"] = (p.withColumn("user_scheduling_id",
+                                    F.when(F.col("_b").isNull(), F.col("user_scheduling_id")))
+                        .withColumn("user_time_id", F.when(F.col("_v").isNull(), F.col("user_time_id")))
+                        .select(*payments.columns))
+    report("payments", p, nulled=F.col("_b").isNotNull() | F.col("_v").isNotNull(),
+           blocking=F.col("_block"))
+    for name, df in (("feedback", feedback), ("risk_scores", risk_scores),
+                     ("company_staff", company_staff)):
+        d = mark(one_per_id(df, name), "user_id", "_del")
+        new[name] = d.where(~F.col("_del")).select(*df.columns)
+        report(name, d, deleted=F.col("_del"))
+    s = mark(one_per_id(site_events, "site_events"), "user_id", "_null")
+    new["site_events"] = (s.withColumn("user_id", F.when(~F.col("_null"), F.col("user_id")))
+                          .select(*site_events.columns))
+    report("site_events", s, nulled=F.col("_null"))
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out, new

@@ -126,3 +126,16 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
         sc.setCheckpointDir(fallback)
         return fallback
     return None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once and cut its lineage when several branches of a job reuse it.
+
+    Uses `checkpoint()` into the cluster's checkpoint folder (`spark.checkpoint.dir`),
+    which survives the loss of executors. Without a configured folder it falls back to a
+    memory-and-disk cache, which Spark recomputes from lineage if blocks are lost.
+    """
+    spark = df.sparkSession
+    if ensure_checkpoint_dir(spark):
+        return df.checkpoint(eager=True)
+    return df.persist()
