@@ -2,8 +2,8 @@
 
 The declared rules come from the schema registry (`pulseboard.sources.schema`): not-null
 columns, text limits, unique keys and references. Each job is a set-based scan: one
-conditional aggregation per table for value rules, a grouped count per unique key, and a
-value-level anti join per reference. Tables are listed in the registry's report order.
+conditional aggregation per table for value rules, one grouping-sets count per table for
+all its unique keys, and a value-level anti join per reference. Tables are listed in the registry's report order.
 """
 
 from __future__ import annotations
@@ -189,19 +189,30 @@ def _key_text(cols: Sequence[str]) -> Column:
 def find_duplicate_keys(read: Reader, tables: Sequence[str] = REPORT_ORDER) -> DataFrame:
     """Every value of a declared unique key found in more than one row (copies included).
 
-    A key containing a null is exempt. Each key is a grouped count, which partial
-    aggregation keeps cheap even when one value is very frequent.
+    A key containing a null is exempt. All unique keys of a table are counted in one
+    aggregation over grouping sets (one scan and one shuffle per table); `grouping_id`
+    tells which key a group belongs to. Partial aggregation keeps a very frequent value
+    cheap.
     """
     parts = []
     for t in tables:
-        df = read(t)
-        for key in table(t).unique_keys:
-            dup = (df.where(keys_not_null(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-                     .where(F.col("n") > 1))
-            parts.append(dup.select(F.lit(t).alias("table_name"),
-                                    F.lit(",".join(key)).alias("key_columns"),
-                                    _key_text(key).alias("key_value"),
-                                    F.col("n").alias("occurrences")))
+        keys = [list(k) for k in table(t).unique_keys]
+        cols = list(dict.fromkeys(c for k in keys for c in k))
+        counted = (read(t).select(*cols)
+                   .groupingSets(keys, *cols)
+                   .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_gid")))
+        names = F.lit(None).cast("string")
+        value = F.lit(None).cast("string")
+        complete = F.lit(False)
+        for k in keys:
+            gid = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in k)
+            hit = F.col("_gid") == F.lit(gid)
+            names = F.when(hit, F.lit(",".join(k))).otherwise(names)
+            value = F.when(hit, _key_text(k)).otherwise(value)
+            complete = F.when(hit, keys_not_null(k)).otherwise(complete)
+        parts.append(counted.where(complete & (F.col("n") > 1))
+                     .select(F.lit(t).alias("table_name"), names.alias("key_columns"),
+                             value.alias("key_value"), F.col("n").alias("occurrences")))
     return _union(parts)
 
 
