@@ -1,7 +1,7 @@
 """Reusable relational operators built from DataFrame primitives.
 
 All of them are lazy transformations. None collects rows to the driver; where a small
-side table is needed (bucket offsets), its size is bounded by a parameter, not the data.
+side table is needed (partition offsets), its size is bounded by a parameter, not the data.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseboard.sources.io import materialize
 from pulseboard.sources.schema import table as table_spec
 
 
@@ -87,36 +88,29 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_key: str = "id") ->
     return df.join(winners, [*keys, order_key], "left_semi")
 
 
-def dense_index(df: DataFrame, order_cols: Sequence[str], bucket: Column, index_col: str = "idx"
-                ) -> DataFrame:
-    """Number rows 0..n-1 in the order of `order_cols`, without a single-task sort.
+def dense_index(df: DataFrame, order_cols: Sequence[str], partitions: int,
+                index_col: str = "idx") -> DataFrame:
+    """Number rows 0..n-1 in the order of `order_cols` (a unique key), without a
+    single-task sort.
 
-    `bucket` must be a non-decreasing function of the order (for example a value range
-    of the leading order column), so that every row of bucket b comes before every row of
-    bucket b + 1. Rows are numbered within their bucket by a window partitioned on the
-    bucket, and each bucket's offset is the running total of the sizes of the buckets
-    before it, computed over the small table of bucket sizes (one row per bucket).
-    The result is deterministic, so a recomputed task yields the same numbers.
+    Rows are range-partitioned on the order (Spark samples the keys, so partitions are
+    balanced whatever the key distribution), sorted within each partition and numbered
+    by position there; each partition's offset is the running total of the sizes of the
+    partitions before it, computed over the small table of partition sizes (one row per
+    partition, so its broadcast is bounded by `partitions`). The numbered rows are
+    materialized once, so every later use sees the same numbers.
     """
-    with_bucket = df.withColumn("_bucket", bucket)
-    w = Window.partitionBy("_bucket").orderBy(*order_cols)
-    numbered = with_bucket.withColumn("_local", F.row_number().over(w) - 1)
-    sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    ranged = (df.repartitionByRange(max(1, partitions), *order_cols)
+                .sortWithinPartitions(*order_cols)
+                .withColumn("_part", F.spark_partition_id().cast("long")))
+    # Within a sorted partition, the generated id is (partition << 33) + row position.
+    numbered = materialize(ranged.withColumn(
+        "_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part"), 33)))
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(F.sum("_size").over(
-            Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (numbered.join(F.broadcast(offsets.select("_bucket", "_offset")), "_bucket")
-                    .withColumn(index_col, F.col("_offset") + F.col("_local"))
-                    .drop("_bucket", "_local", "_offset"))
-
-
-def range_bucket(col: str, lo: int, hi: int, buckets: int) -> Column:
-    """Bucket of an integral column by equal value ranges of [lo, hi] (order-preserving)."""
-    width = max(1, -(-(hi - lo + 1) // max(1, buckets)))
-    return F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("long")
-
-
-def hash_bucket(col: str, bits: int) -> Column:
-    """Top `bits` bits of a signed 64-bit hash column: order-preserving, 2**bits buckets."""
-    return F.shiftright(F.col(col), 64 - bits)
+            Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (numbered.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+                    .withColumn(index_col, (F.col("_offset") + F.col("_local")).cast("long"))
+                    .drop("_part", "_local", "_offset"))

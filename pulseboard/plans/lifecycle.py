@@ -2,8 +2,8 @@
 round-robin assignment, revenue splits, risk bands and delete propagation.
 
 All of them return new frames (Parquet tables are immutable); the caller publishes them
-as a new version. Dense numbering uses `dense_index`, which numbers rows in value-range
-buckets and adds bucket offsets, so no step sorts the whole table in one task.
+as a new version. Dense numbering uses `dense_index`, which numbers rows inside balanced
+range partitions and adds partition offsets, so no step sorts the whole table in one task.
 """
 
 from __future__ import annotations
@@ -14,12 +14,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseboard.operators.relational import (
-    dense_index, hash_bucket, one_per_id, range_bucket,
-)
+from pulseboard.operators.relational import dense_index, one_per_id
 from pulseboard.sources.io import materialize
 
-ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_PARTITION = 1_000_000
 
 # Risk bands: below the threshold a score is 'Baixo', otherwise 'Médio'.
 LOW_BAND = "Baixo"
@@ -27,15 +25,10 @@ MID_BAND = "Médio"
 
 
 def index_by_key(df: DataFrame, key: str, index_col: str = "idx",
-                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Number rows 0..n-1 in ascending order of the integral column `key`."""
-    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).collect()[0]
-    if not stats["n"]:
-        return df.withColumn(index_col, F.lit(None).cast("long")).limit(0)
-    buckets = max(1, math.ceil(stats["n"] / rows_per_bucket))
-    return dense_index(df, [key], range_bucket(key, int(stats["lo"]), int(stats["hi"]), buckets),
-                       index_col)
+                 rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Number rows 0..n-1 in ascending order of the unique column `key`."""
+    n = df.count()
+    return dense_index(df, [key], math.ceil(max(1, n) / rows_per_partition), index_col)
 
 
 def get_or_create_companies(companies: DataFrame, cutoff: dt.date = dt.date(2025, 1, 1)
@@ -95,7 +88,7 @@ def deactivate_members(members: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def sample_exact(df: DataFrame, fraction: float, seed: int, key: str = "id",
-                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                 rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Mark exactly floor(fraction * n) distinct keys as chosen, repeatably by seed.
 
     Keys are ranked by a seeded 64-bit hash (ties by key) and the lowest ranks are
@@ -106,9 +99,7 @@ def sample_exact(df: DataFrame, fraction: float, seed: int, key: str = "id",
         .withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
     n = keys.count()
     take = math.floor(fraction * n)
-    bits = max(0, math.ceil(math.log2(max(1, n / rows_per_bucket))))
-    bucket = hash_bucket("_h", bits) if bits > 0 else F.lit(0).cast("long")
-    ranked = dense_index(keys, ["_h", key], bucket, "_rank")
+    ranked = dense_index(keys, ["_h", key], math.ceil(max(1, n) / rows_per_partition), "_rank")
     return ranked.select(key, (F.col("_rank") < F.lit(take)).alias("chosen"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.core import round_half_even_ratio, since
 from pulseboard.operators.relational import (
-    dense_index, first_per_key, latest_k_per_group, range_bucket, share_of_total, to_series,
+    dense_index, first_per_key, latest_k_per_group, share_of_total, to_series,
 )
 from pulseboard.plans.lifecycle import index_by_key, sample_exact
 
@@ -68,10 +68,11 @@ def test_first_per_key_keeps_smallest_id_under_a_hot_key(spark):
     assert got["hot"] == 1 and len(got) == 1 + 100
 
 
-def test_dense_index_is_dense_and_ordered_across_buckets(spark):
-    ids = [7, 3, 100, 55, 56, 999, 1000, 4, 250]
+def test_dense_index_is_dense_and_ordered_across_partitions(spark):
+    # Clustered keys with far outliers: partitions must still be balanced and ordered.
+    ids = [7, 3, 100, 55, 56, 999, 1000, 4, 250, 10 ** 15, 10 ** 15 + 3, -(10 ** 12)]
     df = spark.createDataFrame([(i,) for i in ids], "id long").repartition(5)
-    out = dense_index(df, ["id"], range_bucket("id", 3, 1000, 4)).collect()
+    out = dense_index(df, ["id"], 4).collect()
     got = sorted((r["idx"], r["id"]) for r in out)
     assert [g[0] for g in got] == list(range(len(ids)))
     assert [g[1] for g in got] == sorted(ids)
@@ -79,16 +80,16 @@ def test_dense_index_is_dense_and_ordered_across_buckets(spark):
 
 def test_index_by_key_is_independent_of_partitioning(spark):
     df = spark.range(0, 2000).select((F.col("id") * 3 + 1).alias("k"))
-    a = {r["k"]: r["idx"] for r in index_by_key(df.repartition(7), "k", rows_per_bucket=300).collect()}
-    b = {r["k"]: r["idx"] for r in index_by_key(df.repartition(2), "k", rows_per_bucket=50).collect()}
+    a = {r["k"]: r["idx"] for r in index_by_key(df.repartition(7), "k", rows_per_partition=300).collect()}
+    b = {r["k"]: r["idx"] for r in index_by_key(df.repartition(2), "k", rows_per_partition=50).collect()}
     assert a == b and sorted(a.values()) == list(range(2000))
 
 
 def test_sample_exact_size_seed_and_partitioning(spark):
     df = spark.range(0, 1003).withColumnRenamed("id", "id")
     dup = df.unionByName(df.limit(10))  # repeated keys count once
-    s1 = sample_exact(dup.repartition(3), 0.4, seed=7, rows_per_bucket=100)
-    s2 = sample_exact(dup.repartition(8), 0.4, seed=7, rows_per_bucket=1000)
+    s1 = sample_exact(dup.repartition(3), 0.4, seed=7, rows_per_partition=100)
+    s2 = sample_exact(dup.repartition(8), 0.4, seed=7, rows_per_partition=1000)
     c1 = {r["id"] for r in s1.where("chosen").collect()}
     c2 = {r["id"] for r in s2.where("chosen").collect()}
     assert len(c1) == 401 and c1 == c2
