@@ -7,6 +7,7 @@ else the warehouse), each run in a fresh sub-folder unless it is meant to resume
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 
@@ -20,6 +21,8 @@ from pulseboard.sources.io import output_root, publish_table, read_published, re
 from pulseboard.sources.schema import REPORT_ORDER, load_order, table
 from pulseboard.streaming import flows
 
+log = logging.getLogger("pulseboard")
+
 
 def _r(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
@@ -36,7 +39,10 @@ def _fresh_dir(spark: SparkSession, kind: str) -> str:
 # --- quality and integrity ---------------------------------------------------
 
 def data_population_check(spark: SparkSession, root: str) -> DataFrame:
-    return quality.data_population_check(spark, _reader(spark, root))
+    checks = quality.data_population_check(spark, _reader(spark, root))
+    verdict = quality.population_verdict(checks)
+    log.info("population check %s", "passed" if verdict else "FAILED")
+    return checks
 
 
 def table_inventory_export(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +151,10 @@ def load_all(spark: SparkSession, root: str, store: str, batch_id: str = "000000
     counts = store_counts(spark, store, order)
     checks = quality.data_population_check(
         spark, lambda n: read_store_table(spark, store, n), REPORT_ORDER)
-    return counts, checks, quality.population_verdict(checks)
+    verdict = quality.population_verdict(checks)
+    publish_table(checks.withColumn("verdict", F.lit(verdict)), store, "_population_check")
+    log.info("loaded %s; population check %s", store, "passed" if verdict else "FAILED")
+    return counts, checks, verdict
 
 
 def load_all_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseboard.plans import client, member, partner, platform, reporting
+from pulseboard.plans import client, member, operations, partner, platform, reporting
 from pulseboard.sources.io import output_root, read_table
 
 
@@ -225,3 +225,18 @@ def client_scorecard(spark: SparkSession, root: str) -> DataFrame:
         _r(spark, root, "payments"), _r(spark, root, "bookings"), _r(spark, root, "members"),
         _r(spark, root, "risk_scores"))
     return reporting.publish_and_read(df, output_root(spark), "client_scorecard")
+
+
+# --- operational reports ------------------------------------------------------
+
+def partner_monthly_settlement(spark: SparkSession, root: str) -> DataFrame:
+    return operations.partner_monthly_settlement(
+        _r(spark, root, "payments"), _r(spark, root, "bookings"), _r(spark, root, "partner_slots"))
+
+
+def duplicate_member_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return operations.duplicate_member_accounts(_r(spark, root, "members"))
+
+
+def visit_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
+    return operations.visit_arrival_lateness(_r(spark, root, "visits"))
