@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.operators.relational import keys_not_null
-from pulseboard.sources.schema import TABLES, Table, load_order, table
+from pulseboard.sources.schema import Table, table
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
@@ -152,11 +152,3 @@ def validate_batch(raw: DataFrame, name: str, target: DataFrame | None = None,
                .when(code_bad, F.lit("duplicate registry_code")))
     labelled = rows.select(*cols, outcome.alias(OUTCOME), reason.alias(REASON))
     return LoadResult(labelled=labelled, columns=cols)
-
-
-def tables_in_load_order() -> list[str]:
-    return load_order()
-
-
-def parents_of(name: str) -> list[str]:
-    return sorted({r.parent for r in TABLES[name].references})

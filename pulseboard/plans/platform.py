@@ -115,10 +115,11 @@ def daily_reservations_by_partner(bookings: DataFrame, slots: DataFrame, days: i
 def platform_overview(members: DataFrame, payments: DataFrame, partners: DataFrame
                       ) -> DataFrame:
     """One row: members, all-time paid revenue (0.00 when none) and partners."""
-    users = members.agg(F.count_distinct("id").alias("total_users"))
+    users = one_per_id(members.select("id"), "members").agg(F.count("id").alias("total_users"))
     revenue = paid_payments(payments, "amount_due").agg(
         F.coalesce(F.sum("amount_due"), zero_dec(20, 2)).alias("total_revenue"))
-    n_partners = partners.agg(F.count_distinct("id").alias("total_partners"))
+    n_partners = one_per_id(partners.select("id"), "partners").agg(
+        F.count("id").alias("total_partners"))
     return users.crossJoin(revenue).crossJoin(n_partners)
 
 
@@ -224,9 +225,9 @@ def ltv_cac(payments: DataFrame, members: DataFrame, ad_spend: DataFrame,
     """Lifetime paid revenue per member, and recent ad spend per member signed up recently."""
     as_of = to_date_value(as_of)
     revenue = paid_payments(payments, "amount_due").agg(F.sum("amount_due").alias("_rev"))
-    users = members.agg(
-        F.count_distinct("id").alias("_users"),
-        F.count_distinct(F.when(since("created_at", as_of, days), F.col("id"))).alias("_new"))
+    users = one_per_id(members.select("id", "created_at"), "members").agg(
+        F.count("id").alias("_users"),
+        F.count_if(since("created_at", as_of, days)).alias("_new"))
     spend = (one_per_id(ad_spend.select("id", "cost", "date"), "ad_spend")
              .where(F.col("date") >= F.lit(as_of - dt.timedelta(days=days)))
              .agg(F.sum("cost").alias("_spend")))

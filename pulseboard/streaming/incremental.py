@@ -53,8 +53,8 @@ def last_batch(spark: SparkSession, state: str) -> int | None:
     return versions[-1][0] if versions else None
 
 
-def read_totals(spark: SparkSession, state: str, spec: RunningTotal,
-                schema: str | None = None) -> DataFrame | None:
+def read_totals(spark: SparkSession, state: str, spec: RunningTotal) -> DataFrame | None:
+    """The running totals after the last committed batch (None before the first)."""
     versions = _versions(spark, state)
     if not versions:
         return None
