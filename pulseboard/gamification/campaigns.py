@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseboard.plans.lifecycle import active_collaborators, index_by_key
+from pulseboard.operators.tables import index_by_key
+from pulseboard.plans.lifecycle import active_collaborators
 
 # Name given to the campaign created for each client.
 CAMPAIGN_NAME = "Campanha de Saúde Trimestral"

@@ -11,57 +11,58 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.operators.relational import dense_index, one_per_id
+from pulseboard.operators.tables import ROWS_PER_PARTITION, assign_ids, index_by_key
 from pulseboard.sources.io import materialize
+from pulseboard.sources.schema import load_order, table
 
-ROWS_PER_PARTITION = 1_000_000
 
 # Risk bands: below the threshold a score is 'Baixo', otherwise 'Médio'.
 LOW_BAND = "Baixo"
 MID_BAND = "Médio"
 
 
-def index_by_key(df: DataFrame, key: str, index_col: str = "idx",
-                 rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Number rows 0..n-1 in ascending order of the unique column `key`."""
-    n = df.count()
-    return dense_index(df, [key], math.ceil(max(1, n) / rows_per_partition), index_col)
-
+def get_or_create(existing: DataFrame, batch: DataFrame, natural_key: str
+                  ) -> tuple[DataFrame, DataFrame]:
+    """Resolve every distinct non-null `natural_key` of `batch` to an id of `existing`,
+    creating the missing members of the dimension.
 
-def get_or_create_companies(companies: DataFrame, cutoff: dt.date = dt.date(2025, 1, 1)
-                            ) -> tuple[DataFrame, DataFrame]:
-    """Resolve every cnpj of a new batch to a company id, creating missing companies.
-
-    Existing companies are those created before `cutoff`; the batch is the rest. Returns
-    (mapping, created): the mapping has one row per distinct non-null batch cnpj with
-    its id and whether it is new; new ids continue after the largest existing id, in
-    ascending order of each new cnpj's smallest batch id. `created` holds the new
-    company rows (the batch row with that smallest id, under its new id).
+    Returns (mapping, created). The mapping has one row per key: the key, its id (the
+    smallest existing id with that key, else a new one) and whether it was created. New
+    ids continue after the largest existing id, in ascending order of each new key's
+    smallest batch id; `created` holds the new rows (the batch row with that smallest
+    id, under its new id). Running again with the created rows added creates nothing.
     """
-    existing = companies.where(F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz"))
-    batch = companies.where(~(F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz"))
-                            | F.col("created_at").isNull())
-    known = (existing.where(F.col("cnpj").isNotNull())
-             .groupBy("cnpj").agg(F.min("id").alias("known_id")))
-    wanted = (batch.where(F.col("cnpj").isNotNull())
-              .groupBy("cnpj").agg(F.min("id").alias("first_batch_id")))
-    top = existing.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_max"))
-    resolved = wanted.join(known, "cnpj", "left")
+    known = (existing.where(F.col(natural_key).isNotNull())
+             .groupBy(natural_key).agg(F.min("id").alias("known_id")))
+    wanted = (batch.where(F.col(natural_key).isNotNull())
+              .groupBy(natural_key).agg(F.min("id").alias("first_batch_id")))
+    resolved = wanted.join(known, natural_key, "left")
     old = resolved.where(F.col("known_id").isNotNull()).select(
-        "cnpj", F.col("known_id").alias("id"), F.lit(False).alias("created"))
-    fresh = index_by_key(resolved.where(F.col("known_id").isNull()), "first_batch_id")
-    new = (fresh.crossJoin(top)
-           .select("cnpj", (F.col("_max") + F.col("idx") + 1).alias("id"),
-                   F.lit(True).alias("created"), "first_batch_id"))
+        natural_key, F.col("known_id").alias("id"), F.lit(False).alias("created"))
+    new = (assign_ids(resolved.where(F.col("known_id").isNull()), "first_batch_id", existing)
+           .select(natural_key, "id", F.lit(True).alias("created"), "first_batch_id"))
     mapping = old.unionByName(new.drop("first_batch_id"))
     created = (batch.join(new.select(F.col("first_batch_id").alias("_src"),
                                      F.col("id").alias("_new_id")),
                           F.col("id") == F.col("_src"))
                .withColumn("id", F.col("_new_id")).drop("_src", "_new_id"))
-    return mapping, created.select(*companies.columns)
+    return mapping, created.select(*batch.columns)
+
+
+def get_or_create_companies(companies: DataFrame, cutoff: dt.date = dt.date(2025, 1, 1)
+                            ) -> tuple[DataFrame, DataFrame]:
+    """Company ids for the cnpjs of a batch: companies created before `cutoff` exist, the
+    rest (null creation time included) are the new batch. See `get_or_create`."""
+    before = F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz")
+    existing = companies.where(before)
+    batch = companies.where(~before | F.col("created_at").isNull())
+    return get_or_create(existing, batch, "cnpj")
 
 
 def dormant_members(members: DataFrame, visits: DataFrame) -> DataFrame:
@@ -138,73 +139,89 @@ def active_collaborators(company_staff: DataFrame, members: DataFrame) -> DataFr
             .join(active, "user_id", "left_semi"))
 
 
-def delete_members_cascade(members: DataFrame, bookings: DataFrame, visits: DataFrame,
-                           payments: DataFrame, feedback: DataFrame, risk_scores: DataFrame,
-                           company_staff: DataFrame, site_events: DataFrame,
-                           doomed: DataFrame | None = None):
-    """Delete members and apply each reference's delete action.
+def propagate_delete(tables: Mapping[str, DataFrame], root: str, ids: DataFrame
+                     ) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Delete rows of table `root` (their ids in `ids`) and apply every declared delete
+    action of the references that lead to them, transitively.
 
-    Children referring to a deleted member are deleted (bookings, visits, feedback,
-    risk scores, staff links) or get the reference set to null (site events). Payments
-    lose the booking or visit that was deleted. A payment whose payer (partner_id) is a
-    deleted member restricts the delete. Returns (report, new_tables); write the new
-    tables only when no row blocks.
+    Tables are visited parents first (foreign-key order). A child row referring to a
+    deleted row is deleted (`cascade`), gets the reference set to null (`set_null`), or
+    blocks the delete (`restrict` and `no_action`) unless it is deleted itself. Returns
+    (report, new_tables): the report has one row per affected table with the rows
+    deleted, nulled and blocking; write the new tables only when nothing blocks.
 
-    Each table is labelled once by left joins to the deleted ids; its report row is one
-    conditional aggregation of the labels and its new version a filter or projection of
-    the same labelled rows. The deleted ids are materialized once for all tables.
+    Each table is labelled once by left joins to the deleted ids of its parents; the
+    deleted ids of a table are materialized once because its children all read them.
     """
-    if doomed is None:
-        doomed = dormant_members(members, visits)
-    gone = materialize(doomed.select(F.col("id").alias("_gone")).distinct())
-
-    def mark(df: DataFrame, col: str, flag: str) -> DataFrame:
-        hit = gone.select(F.col("_gone").alias(col), F.lit(True).alias(flag))
-        return (df.join(hit, col, "left")
-                  .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
-
-    spark = members.sparkSession
+    spark = ids.sparkSession
+    deleted: dict[str, DataFrame] = {
+        root: materialize(ids.select("id").where(F.col("id").isNotNull()).distinct())}
     new: dict[str, DataFrame] = {}
     rows: list[DataFrame] = []
 
-    def report(name: str, labelled: DataFrame, deleted=None, nulled=None, blocking=None) -> None:
-        count = (lambda c: F.count_if(c) if c is not None else F.lit(0).cast("long"))
+    def report(name: str, labelled: DataFrame, gone: Column, nulled: Column, block: Column):
         rows.append(labelled.agg(F.lit(name).alias("table_name"),
-                                 count(deleted).cast("long").alias("deleted"),
-                                 count(nulled).cast("long").alias("nulled"),
-                                 count(blocking).cast("long").alias("blocking")))
-
-    m = mark(one_per_id(members, "members"), "id", "_del")
-    new["members"] = m.where(~F.col("_del")).select(*members.columns)
-    report("members", m, deleted=F.col("_del"))
-    dead: dict[str, DataFrame] = {}
-    for name, df in (("bookings", bookings), ("visits", visits)):
-        d = mark(one_per_id(df, name), "user_id", "_del")
-        new[name] = d.where(~F.col("_del")).select(*df.columns)
-        dead[name] = materialize(d.where(F.col("_del")).select("id"))
-        report(name, d, deleted=F.col("_del"))
-    p = one_per_id(payments, "payments")
-    p = (p.join(dead["bookings"].select(F.col("id").alias("user_scheduling_id"),
-                                        F.lit(True).alias("_b")), "user_scheduling_id", "left")
-          .join(dead["visits"].select(F.col("id").alias("user_time_id"),
-                                      F.lit(True).alias("_v")), "user_time_id", "left"))
-    p = mark(p, "partner_id", "_block")
-    new["payments"] = (p.withColumn("user_scheduling_id",
-                                    F.when(F.col("_b").isNull(), F.col("user_scheduling_id")))
-                        .withColumn("user_time_id", F.when(F.col("_v").isNull(), F.col("user_time_id")))
-                        .select(*payments.columns))
-    report("payments", p, nulled=F.col("_b").isNotNull() | F.col("_v").isNotNull(),
-           blocking=F.col("_block"))
-    for name, df in (("feedback", feedback), ("risk_scores", risk_scores),
-                     ("company_staff", company_staff)):
-        d = mark(one_per_id(df, name), "user_id", "_del")
-        new[name] = d.where(~F.col("_del")).select(*df.columns)
-        report(name, d, deleted=F.col("_del"))
-    s = mark(one_per_id(site_events, "site_events"), "user_id", "_null")
-    new["site_events"] = (s.withColumn("user_id", F.when(~F.col("_null"), F.col("user_id")))
-                          .select(*site_events.columns))
-    report("site_events", s, nulled=F.col("_null"))
+                                 F.count_if(gone).cast("long").alias("deleted"),
+                                 F.count_if(~gone & nulled).cast("long").alias("nulled"),
+                                 F.count_if(~gone & block).cast("long").alias("blocking")))
+
+    base = one_per_id(tables[root], root)
+    hit = deleted[root].select("id", F.lit(True).alias("_del"))
+    r = base.join(hit, "id", "left").withColumn("_del", F.coalesce("_del", F.lit(False)))
+    new[root] = r.where(~F.col("_del")).select(*base.columns)
+    report(root, r, F.col("_del"), F.lit(False), F.lit(False))
+    for name in load_order():
+        refs = [ref for ref in table(name).references if ref.parent in deleted]
+        if name == root or not refs or name not in tables:
+            continue
+        df = one_per_id(tables[name], name)
+        cols = df.columns
+        gone, block, nulled = F.lit(False), F.lit(False), F.lit(False)
+        for k, ref in enumerate(refs):
+            flag = f"_ref{k}"
+            parent_ids = deleted[ref.parent].select(F.col("id").alias(ref.column),
+                                                    F.lit(True).alias(flag))
+            df = (df.join(parent_ids, ref.column, "left")
+                    .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+            if ref.on_delete == "cascade":
+                gone = gone | F.col(flag)
+            elif ref.on_delete == "set_null":
+                nulled = nulled | F.col(flag)
+            else:
+                block = block | F.col(flag)
+        kept = df.where(~gone)
+        for k, ref in enumerate(refs):
+            if ref.on_delete == "set_null":
+                kept = kept.withColumn(ref.column, F.when(~F.col(f"_ref{k}"), F.col(ref.column)))
+        new[name] = kept.select(*cols)
+        report(name, df, gone, nulled, block)
+        if any(ref.on_delete == "cascade" for ref in refs):
+            deleted[name] = materialize(df.where(gone).select("id"))
     out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
+    for part in rows[1:]:
+        out = out.unionByName(part)
     return out, new
+
+
+# Tables touched when members are deleted, in report order.
+MEMBER_DELETE_TABLES = ("members", "bookings", "visits", "payments", "feedback", "risk_scores",
+                        "company_staff", "site_events")
+
+
+def delete_members_cascade(members: DataFrame, bookings: DataFrame, visits: DataFrame,
+                           payments: DataFrame, feedback: DataFrame, risk_scores: DataFrame,
+                           company_staff: DataFrame, site_events: DataFrame,
+                           doomed: DataFrame | None = None):
+    """Delete members (by default those who never visited) with every declared delete
+    action: bookings, visits, feedback, risk scores and staff links of a deleted member
+    are deleted, site events lose the member, payments lose a deleted booking or visit,
+    and a payment whose payer (partner_id) is a deleted member blocks the delete.
+    Returns (report in table order, new tables); see `propagate_delete`."""
+    frames = dict(zip(MEMBER_DELETE_TABLES, (members, bookings, visits, payments, feedback,
+                                             risk_scores, company_staff, site_events)))
+    if doomed is None:
+        doomed = dormant_members(members, visits)
+    report, new = propagate_delete(frames, "members", doomed)
+    order = F.array_position(F.array(*[F.lit(t) for t in MEMBER_DELETE_TABLES]),
+                             F.col("table_name"))
+    return report.orderBy(order).select("table_name", "deleted", "nulled", "blocking"), new

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.operators.relational import keys_not_null
+from pulseboard.operators.tables import conform, flag_first, flag_present
 from pulseboard.sources.schema import Table, table
 
 ACCEPTED = "accepted"
@@ -70,36 +71,20 @@ def _reason(spec: Table, refs_ok: Mapping[str, Column]) -> Column:
     return reason
 
 
-def _flag_in(df: DataFrame, other: DataFrame, keys: list[str], flag: str) -> DataFrame:
-    """`df` with a boolean `flag`: whether its non-null `keys` occur in `other`."""
-    present = (other.select(*keys).where(keys_not_null(keys)).distinct()
-               .withColumn(flag, F.lit(True)))
-    return (df.join(present, keys, "left")
-              .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
-
-
-def _flag_first(df: DataFrame, candidates: Column, keys: list[str], flag: str) -> DataFrame:
-    """`df` with `flag`: whether the row has the smallest id among candidate rows equal in
-    `keys` (non-null keys only)."""
-    winners = (df.where(candidates & keys_not_null(keys))
-               .groupBy(*keys).agg(F.min("id").alias("id"))
-               .withColumn(flag, F.lit(True)))
-    return (df.join(winners, [*keys, "id"], "left")
-              .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
-
-
 def validate_batch(raw: DataFrame, name: str, target: DataFrame | None = None,
                    parents: Mapping[str, DataFrame] | None = None) -> LoadResult:
     """Label a raw batch of table `name`: accepted, rejected or skipped, with a reason.
 
     `target` is the current table (None for a first load); `parents` maps a parent table
     name to the frame whose ids a reference must match. References to parents not given
-    are not checked. Repeats of an id collapse to one labelled row.
+    are not checked. Repeats of an id collapse to one labelled row. The batch is first
+conformed to the declared schema (see `pulseboard.operators.tables.conform`).
     """
     spec = table(name)
     cols = spec.columns
     parents = parents or {}
-    rows = raw.select(*cols).dropDuplicates(["id"])
+    # Omitted columns take their declared defaults, as an insert would give them.
+    rows = conform(raw, name).dropDuplicates(["id"])
 
     # Validation: not-null, text limits and references.
     refs_ok: dict[str, Column] = {}
@@ -107,13 +92,13 @@ def validate_batch(raw: DataFrame, name: str, target: DataFrame | None = None,
         if ref.parent in parents:
             flag = f"_ok_{ref.column}"
             ids = parents[ref.parent].select(F.col("id").alias(ref.column))
-            rows = _flag_in(rows, ids, [ref.column], flag)
+            rows = flag_present(rows, ids, [ref.column], flag)
             refs_ok[ref.column] = F.col(flag)
     rows = rows.withColumn("_invalid", _reason(spec, refs_ok))
 
     in_target = F.lit(False)
     if target is not None:
-        rows = _flag_in(rows, target, ["id"], "_loaded")
+        rows = flag_present(rows, target, ["id"], "_loaded")
         in_target = F.col("_loaded")
     valid = ~in_target & F.col("_invalid").isNull()
 
@@ -123,9 +108,9 @@ def validate_batch(raw: DataFrame, name: str, target: DataFrame | None = None,
     if spec.conflict_key:
         key = list(spec.conflict_key)
         if target is not None:
-            rows = _flag_in(rows, target, key, "_key_taken")
+            rows = flag_present(rows, target, key, "_key_taken")
             key_taken = F.col("_key_taken")
-        rows = _flag_first(rows, valid & ~key_taken, key, "_key_first")
+        rows = flag_first(rows, valid & ~key_taken, key, "_key_first")
         key_lost = keys_not_null(key) & ~F.col("_key_first")
     kept = valid & ~key_taken & ~key_lost
 
@@ -135,9 +120,9 @@ def validate_batch(raw: DataFrame, name: str, target: DataFrame | None = None,
         code = ["registry_code"]
         code_taken = F.lit(False)
         if target is not None:
-            rows = _flag_in(rows, target, code, "_code_taken")
+            rows = flag_present(rows, target, code, "_code_taken")
             code_taken = F.col("_code_taken")
-        rows = _flag_first(rows, kept & ~code_taken, code, "_code_first")
+        rows = flag_first(rows, kept & ~code_taken, code, "_code_first")
         code_bad = F.col("registry_code").isNotNull() & (code_taken | ~F.col("_code_first"))
 
     outcome = (F.when(in_target, F.lit(SKIPPED))

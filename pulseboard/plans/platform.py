@@ -112,15 +112,33 @@ def daily_reservations_by_partner(bookings: DataFrame, slots: DataFrame, days: i
     return latest_k_per_group(per_day, ["partner_id"], F.desc("day"), days)
 
 
+def combine_scalars(*rows: DataFrame) -> DataFrame:
+    """Put the columns of several one-row aggregates side by side in one row.
+
+    Each aggregate contributes its own columns (nulls for the others); the union of these
+    rows is reduced by one global aggregation.
+    """
+    columns = [(f.name, f.dataType) for r in rows for f in r.schema.fields]
+    parts = None
+    for r in rows:
+        own = set(r.columns)
+        part = r.select(*[F.col(n) if n in own else F.lit(None).cast(t).alias(n)
+                          for n, t in columns])
+        parts = part if parts is None else parts.unionByName(part)
+    return parts.agg(*[F.max(n).alias(n) for n, _t in columns])
+
+
 def platform_overview(members: DataFrame, payments: DataFrame, partners: DataFrame
                       ) -> DataFrame:
     """One row: members, all-time paid revenue (0.00 when none) and partners."""
     users = one_per_id(members.select("id"), "members").agg(F.count("id").alias("total_users"))
-    revenue = paid_payments(payments, "amount_due").agg(
-        F.coalesce(F.sum("amount_due"), zero_dec(20, 2)).alias("total_revenue"))
+    revenue = paid_payments(payments, "amount_due").agg(F.sum("amount_due").alias("total_revenue"))
     n_partners = one_per_id(partners.select("id"), "partners").agg(
         F.count("id").alias("total_partners"))
-    return users.crossJoin(revenue).crossJoin(n_partners)
+    row = combine_scalars(users, revenue, n_partners)
+    return row.select("total_users",
+                      F.coalesce("total_revenue", zero_dec(20, 2)).alias("total_revenue"),
+                      "total_partners")
 
 
 def new_members(members: DataFrame, group_by: str = "day") -> DataFrame:
@@ -231,7 +249,7 @@ def ltv_cac(payments: DataFrame, members: DataFrame, ad_spend: DataFrame,
     spend = (one_per_id(ad_spend.select("id", "cost", "date"), "ad_spend")
              .where(F.col("date") >= F.lit(as_of - dt.timedelta(days=days)))
              .agg(F.sum("cost").alias("_spend")))
-    return (revenue.crossJoin(users).crossJoin(spend)
+    return (combine_scalars(revenue, users, spend)
             .select(ratio(F.col("_rev"), F.col("_users")).alias("ltv"),
                     ratio(F.col("_spend"), F.col("_new")).alias("cac_30d")))
 

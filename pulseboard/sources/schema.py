@@ -14,6 +14,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import types as T
 
 
+# Marks a default that takes the load time (the source system's CURRENT_TIMESTAMP).
+NOW = "now"
+
 _SIMPLE_TYPES = {
     "bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(),
     "boolean": T.BooleanType(), "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType(),
@@ -54,6 +57,8 @@ class Table:
     references: tuple[Reference, ...] = ()
     # True when the id column may repeat, and rows sharing an id are exact copies.
     repeats_ids: bool = False
+    # Column defaults applied when a loaded batch omits the column; NOW is the load time.
+    defaults: dict[str, object] = field(default_factory=dict)
 
     @property
     def schema(self) -> T.StructType:
@@ -83,6 +88,8 @@ MEMBERS = Table(
                 "user_type": 50, "gender": 1},
     unique_keys=(("id",), ("email",), ("registry_code",)),
     conflict_key=("email",),
+    defaults={"active": True, "diabetic": False, "hypertensive": False, "created_at": NOW,
+              "updated_at": NOW},
 )
 
 PARTNERS = Table(
@@ -95,6 +102,7 @@ PARTNERS = Table(
     max_length={"name": 255, "email": 255, "registry_code": 20, "phone": 20, "type": 1},
     unique_keys=(("id",), ("email",), ("registry_code",)),
     conflict_key=("email",),
+    defaults={"active": True, "service_value": "0.00", "verified": False, "created_at": NOW},
 )
 
 PARTNER_SLOTS = Table(
@@ -106,6 +114,7 @@ PARTNER_SLOTS = Table(
     not_null=("active", "recurrent", "partner_id", "created_at"),
     unique_keys=(("id",),),
     references=(Reference("partner_id", "partners", "cascade"),),
+    defaults={"active": True, "recurrent": False, "created_at": NOW},
 )
 
 BOOKINGS = Table(
@@ -119,6 +128,7 @@ BOOKINGS = Table(
     conflict_key=("user_id", "scheduled_at", "hour", "minute"),
     references=(Reference("user_id", "members", "cascade"),),
     repeats_ids=True,
+    defaults={"active": True, "created_at": NOW, "updated_at": NOW},
 )
 
 VISITS = Table(
@@ -130,8 +140,9 @@ VISITS = Table(
     max_length={"type": 20, "status": 20},
     unique_keys=(("id",),),
     references=(Reference("user_id", "members", "cascade"),
-                Reference("partner_id", "partners", "cascade")),
+                Reference("partner_id", "partners", "restrict")),
     repeats_ids=True,
+    defaults={"active": True, "created_at": NOW, "updated_at": NOW},
 )
 
 PAYMENTS = Table(
@@ -151,6 +162,8 @@ PAYMENTS = Table(
                 Reference("user_time_id", "visits", "set_null"),
                 Reference("user_scheduling_id", "bookings", "set_null")),
     repeats_ids=True,
+    defaults={"active": True, "transferred_value": "0.00", "value_obtained": "0.00",
+              "created_at": NOW, "updated_at": NOW},
 )
 
 FEEDBACK = Table(
@@ -162,6 +175,7 @@ FEEDBACK = Table(
     max_length={"feedback_type": 50},
     unique_keys=(("id",),),
     references=(Reference("user_id", "members", "cascade"),),
+    defaults={"submitted_at": NOW, "created_at": NOW, "updated_at": NOW},
 )
 
 RISK_SCORES = Table(
@@ -173,6 +187,7 @@ RISK_SCORES = Table(
     unique_keys=(("id",), ("user_id", "calculated_at")),
     conflict_key=("user_id", "calculated_at"),
     references=(Reference("user_id", "members", "cascade"),),
+    defaults={"created_at": NOW},
 )
 
 COMPANIES = Table(
@@ -183,6 +198,7 @@ COMPANIES = Table(
     max_length={"name": 255, "cnpj": 18},
     unique_keys=(("id",), ("cnpj",)),
     conflict_key=("cnpj",),
+    defaults={"active": True, "created_at": NOW, "updated_at": NOW},
 )
 
 COMPANY_STAFF = Table(
@@ -194,6 +210,7 @@ COMPANY_STAFF = Table(
     conflict_key=("client_id", "user_id"),
     references=(Reference("client_id", "companies", "cascade"),
                 Reference("user_id", "members", "cascade")),
+    defaults={"created_at": NOW, "updated_at": NOW},
 )
 
 SITE_EVENTS = Table(
@@ -205,6 +222,7 @@ SITE_EVENTS = Table(
     unique_keys=(("id",),),
     references=(Reference("user_id", "members", "set_null"),),
     repeats_ids=True,
+    defaults={"created_at": NOW},
 )
 
 AD_SPEND = Table(
@@ -217,6 +235,7 @@ AD_SPEND = Table(
     # As in the source system, the spend date alone is the key: one report per date.
     conflict_key=("date",),
     repeats_ids=True,
+    defaults={"created_at": NOW},
 )
 
 # Tables in load order: every parent comes before the tables that refer to it.

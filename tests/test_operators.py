@@ -9,7 +9,8 @@ from pulseboard.functions.core import round_half_even_ratio, since
 from pulseboard.operators.relational import (
     dense_index, first_per_key, latest_k_per_group, share_of_total, to_series,
 )
-from pulseboard.plans.lifecycle import index_by_key, sample_exact
+from pulseboard.operators.tables import index_by_key
+from pulseboard.plans.lifecycle import sample_exact
 
 
 def test_round_half_even_ratio_matches_decimal_rounding(spark):
@@ -96,3 +97,35 @@ def test_sample_exact_size_seed_and_partitioning(spark):
     other = {r["id"] for r in sample_exact(df, 0.4, seed=8).where("chosen").collect()}
     assert other != c1
     assert s1.where("not chosen").count() == 1003 - 401
+
+
+def test_conform_fills_omitted_columns_and_keeps_explicit_nulls(spark):
+    from pulseboard.operators.tables import conform
+    batch = spark.createDataFrame([(1, None, "Ana", "a@x", "pw"), (2, False, "Bia", "b@x", "pw")],
+                                  "id int, active boolean, name string, email string, password string")
+    when = dt.datetime(2025, 5, 1, 12, 0)
+    out = {r["id"]: r for r in conform(batch, "members", when).collect()}
+    assert out[1]["active"] is None and out[2]["active"] is False   # explicit values stay
+    assert out[1]["diabetic"] is False and out[1]["created_at"] == when   # omitted: default
+    assert out[1]["zip_code"] is None
+    assert conform(batch, "members").schema.simpleString().startswith("struct<id:bigint,active")
+
+
+def test_insert_if_absent_existing_wins_then_first_arrival_and_is_idempotent(spark):
+    from pulseboard.operators.tables import insert_if_absent
+    target = spark.createDataFrame([(1, "a")], "id long, k string")
+    batch = spark.createDataFrame([(5, "a"), (4, "b"), (3, "b"), (6, None), (7, None)],
+                                  "id long, k string")
+    ins, rej = insert_if_absent(target, batch, ["k"])
+    assert sorted(r["id"] for r in ins.collect()) == [3, 6, 7]
+    assert sorted(r["id"] for r in rej.collect()) == [4, 5]
+    again, _ = insert_if_absent(target.unionByName(ins), batch, ["k"])
+    assert sorted(r["id"] for r in again.collect()) == [6, 7]   # null keys never conflict
+
+
+def test_assign_ids_continue_after_target(spark):
+    from pulseboard.operators.tables import assign_ids
+    target = spark.createDataFrame([(10,), (40,)], "id long")
+    batch = spark.createDataFrame([(9,), (2,), (5,)], "first long")
+    got = {r["first"]: r["id"] for r in assign_ids(batch, "first", target).collect()}
+    assert got == {2: 41, 5: 42, 9: 43}
