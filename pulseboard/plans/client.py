@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from pulseboard.functions.core import (
     DEFAULT_AS_OF, pct, ratio, round_half_even_ratio, since, to_date_value, zero_dec,
 )
-from pulseboard.plans.common import entity_spine, for_entity, paid_payments, payments_by_member
+from pulseboard.plans.common import (
+    entity_spine, for_entity, name_order, paid_payments, payments_by_member,
+)
 
 
-def list_clients(companies: DataFrame) -> DataFrame:
-    """Active clients, ordered by name as stored (bytewise), ties by id."""
+def list_clients(companies: DataFrame, collation: str | None = None) -> DataFrame:
+    """Active clients, ordered by name as stored (bytewise, or by `collation`), ties by id."""
     return (companies.where(F.col("active")).select("id", "name")
-                     .orderBy(F.asc("name"), F.asc("id")))
+                     .orderBy(name_order(collation), F.asc("id")))
 
 
 def collaborators(company_staff: DataFrame, client_id: int | None = None) -> DataFrame:

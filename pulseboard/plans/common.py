@@ -9,6 +9,13 @@ from pulseboard.functions.core import CHECKIN, PAID
 from pulseboard.operators.relational import one_per_id
 
 
+def name_order(collation: str | None = None) -> Column:
+    """Ascending name order: bytewise as stored (the default), or under a Spark collation
+    such as 'UNICODE' or 'UNICODE_CI' for a language-aware order."""
+    name = F.col("name") if collation is None else F.collate(F.col("name"), collation)
+    return name.asc()
+
+
 def for_entity(df: DataFrame, column: str, value: int | None) -> DataFrame:
     """`df` restricted to one entity when `value` is given; all entities otherwise."""
     return df if value is None else df.where(F.col(column) == F.lit(value))

@@ -11,7 +11,7 @@ from pulseboard.functions.core import (
     CHECKIN, DEFAULT_AS_OF, FINISHED, day_of, round_half_even_ratio, since, to_date_value,
 )
 from pulseboard.operators.relational import one_per_id
-from pulseboard.plans.common import checkins, entity_spine, for_entity
+from pulseboard.plans.common import checkins, entity_spine, for_entity, name_order
 
 # Name of the health measurement holding calories burned.
 CALORIES = "Calorias Queimadas"
@@ -19,10 +19,12 @@ CALORIES = "Calorias Queimadas"
 WEEKS_PER_MONTH = 4.28
 
 
-def list_members(members: DataFrame, top: int = 100) -> DataFrame:
-    """The first `top` active members by name as stored (bytewise), ties by id."""
+def list_members(members: DataFrame, top: int = 100, collation: str | None = None
+                 ) -> DataFrame:
+    """The first `top` active members by name as stored (bytewise, or by `collation`, such
+    as 'UNICODE_CI'), ties by id."""
     return (members.where(F.col("active")).select("id", "name")
-                   .orderBy(F.asc("name"), F.asc("id")).limit(top))
+                   .orderBy(name_order(collation), F.asc("id")).limit(top))
 
 
 def member_activity(visits: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: int = 30,

@@ -17,14 +17,15 @@ from pulseboard.functions.core import (
 )
 from pulseboard.operators.relational import share_of_total
 from pulseboard.plans.common import (
-    bookings_by_partner, entity_spine, for_entity, paid_payments, payments_by_partner,
+    bookings_by_partner, entity_spine, for_entity, name_order, paid_payments,
+    payments_by_partner,
 )
 
 
-def list_partners(partners: DataFrame) -> DataFrame:
-    """Active partners, ordered by name as stored (bytewise), ties by id."""
+def list_partners(partners: DataFrame, collation: str | None = None) -> DataFrame:
+    """Active partners, ordered by name as stored (bytewise, or by `collation`), ties by id."""
     return (partners.where(F.col("active")).select("id", "name")
-                    .orderBy(F.asc("name"), F.asc("id")))
+                    .orderBy(name_order(collation), F.asc("id")))
 
 
 def reservation_status(bookings: DataFrame, slots: DataFrame, partner_id: int | None = None

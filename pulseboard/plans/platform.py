@@ -205,12 +205,18 @@ def retention(members: DataFrame, visits: DataFrame, as_of: dt.date = DEFAULT_AS
 
 def revenue_by_zip(payments: DataFrame, bookings: DataFrame, members: DataFrame,
                    top: int = 10) -> DataFrame:
-    """Top postcodes by all-time paid revenue of the member who made the booking."""
+    """Top postcodes by all-time paid revenue of the member who made the booking.
+
+    Revenue is summed per member before the postcode join, so the join carries one row
+    per paying member rather than one per payment.
+    """
     paid = paid_payments(payments, "amount_due", "user_scheduling_id",
                          where=F.col("user_scheduling_id").isNotNull())
     zips = members.where(F.col("zip_code").isNotNull()).select(
         F.col("id").alias("user_id"), "zip_code")
-    return (payments_by_member(paid, bookings).join(zips, "user_id")
+    per_member = (payments_by_member(paid, bookings)
+                  .groupBy("user_id").agg(F.sum("amount_due").alias("amount_due")))
+    return (per_member.join(zips, "user_id")
             .groupBy("zip_code").agg(F.sum("amount_due").alias("total_revenue"))
             .orderBy(F.desc("total_revenue"), F.asc("zip_code"))
             .limit(top))

@@ -129,3 +129,11 @@ def test_assign_ids_continue_after_target(spark):
     batch = spark.createDataFrame([(9,), (2,), (5,)], "first long")
     got = {r["first"]: r["id"] for r in assign_ids(batch, "first", target).collect()}
     assert got == {2: 41, 5: 42, 9: 43}
+
+
+def test_name_order_bytewise_by_default_and_collated_on_request(spark):
+    from pulseboard.plans.partner import list_partners
+    rows = [(1, True, "beta"), (2, True, "Alpha"), (3, True, " zeta"), (4, False, "aaa")]
+    df = spark.createDataFrame(rows, "id long, active boolean, name string")
+    assert [r["id"] for r in list_partners(df).collect()] == [3, 2, 1]
+    assert [r["id"] for r in list_partners(df, "UNICODE_CI").collect()][1:] == [2, 1]
