@@ -240,3 +240,7 @@ def duplicate_member_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 def visit_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
     return operations.visit_arrival_lateness(_r(spark, root, "visits"))
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return operations.cohort_retention(_r(spark, root, "members"), _r(spark, root, "visits"))

@@ -69,3 +69,33 @@ def visit_arrival_lateness(visits: DataFrame) -> DataFrame:
     aggs.append(F.count_if(hours >= lower).alias(f"over_{lower}h"))
     aggs.append(F.max(hours).alias("max_delay_hours"))
     return v.groupBy(day_of("created_at").alias("day")).agg(*aggs)
+
+
+def cohort_retention(members: DataFrame, visits: DataFrame) -> DataFrame:
+    """Monthly sign-up cohorts and their activity in each later month.
+
+    One row per (cohort month, months since sign-up) in which some cohort member visited:
+    cohort_month (first day of the sign-up month), months_since (0 = the sign-up month),
+    cohort_size, active_members (distinct members of the cohort with any visit that month)
+    and retention = active_members / cohort_size. Visits are first reduced to distinct
+    (member, month) pairs, so the join to the cohorts carries at most one row per member
+    and month.
+    """
+    cohorts = (one_per_id(members.select("id", "created_at"), "members")
+               .where(F.col("created_at").isNotNull())
+               .select(F.col("id").alias("user_id"),
+                       F.trunc(day_of("created_at"), "month").alias("cohort_month")))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = (visits.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+              .select("user_id", F.trunc(day_of("created_at"), "month").alias("month"))
+              .distinct())
+    months = (F.year("month") - F.year("cohort_month")) * 12 + \
+        (F.month("month") - F.month("cohort_month"))
+    counts = (active.join(cohorts, "user_id")
+              .where(F.col("month") >= F.col("cohort_month"))
+              .groupBy("cohort_month", months.cast("int").alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_members")))
+    return (counts.join(sizes, "cohort_month")
+            .select("cohort_month", "months_since", "cohort_size", "active_members",
+                    (F.col("active_members").cast("double") / F.col("cohort_size").cast("double"))
+                    .alias("retention")))
