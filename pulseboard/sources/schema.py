@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import types as T
 
 
-# Marks a default that takes the load time (the source system's CURRENT_TIMESTAMP).
+# Marks a default that takes the load time (a column defaulting to the current timestamp).
 NOW = "now"
 
 _SIMPLE_TYPES = {
@@ -232,7 +232,7 @@ AD_SPEND = Table(
     not_null=("source", "cost", "date"),
     max_length={"source": 100},
     unique_keys=(("id",), ("date",)),
-    # As in the source system, the spend date alone is the key: one report per date.
+    # The spend date alone is the key: one report per date, later reports of a date conflict.
     conflict_key=("date",),
     repeats_ids=True,
     defaults={"created_at": NOW},
