@@ -19,6 +19,10 @@ from pulseboard.plans.common import (
     entity_spine, for_entity, name_order, paid_payments, payments_by_member,
 )
 
+# Labels of the engagement split rows: collaborators active in the window, and the rest.
+ACTIVE_LABEL = "Ativos (30d)"
+INACTIVE_LABEL = "Inativos"
+
 
 def list_clients(companies: DataFrame, collation: str | None = None) -> DataFrame:
     """Active clients, ordered by name as stored (bytewise, or by `collation`), ties by id."""
@@ -145,8 +149,8 @@ def engagement_split(companies: DataFrame, company_staff: DataFrame, visits: Dat
     return counts.select(
         "client_id",
         F.explode(F.array(
-            F.struct(F.lit("Ativos (30d)").alias("status"),
+            F.struct(F.lit(ACTIVE_LABEL).alias("status"),
                      F.col("total_ativos_30d").alias("total")),
-            F.struct(F.lit("Inativos").alias("status"),
+            F.struct(F.lit(INACTIVE_LABEL).alias("status"),
                      (F.col("total_colaboradores") - F.col("total_ativos_30d")).alias("total")),
         )).alias("_r")).select("client_id", "_r.status", F.col("_r.total").cast("long").alias("total"))

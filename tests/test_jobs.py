@@ -264,3 +264,20 @@ def test_single_entity_equals_filtered_all_entities(spark, scale):
     none = client.client_engagement(t["companies"], t["company_staff"], t["visits"],
                                     client_id=10 ** 12).collect()
     assert len(none) == 1 and none[0]["total_colaboradores"] == 0 and none[0]["taxa_adesao_pct"] == 0.0
+
+
+@pytest.mark.parametrize("name", ["daily_revenue_by_partner", "revenue_by_zip", "list_members",
+                                  "activity_calendar", "cost_per_collaborator",
+                                  "sample_members_exact", "assign_staff_round_robin"])
+def test_results_do_not_depend_on_partition_count(spark, name):
+    job = getattr(jobs, name, None) or getattr(data_jobs, name)
+    folder = data_dir(ODD)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = Counter(map(tuple, job(spark, folder).collect()))
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = Counter(map(tuple, job(spark, folder).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
