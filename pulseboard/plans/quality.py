@@ -107,18 +107,17 @@ def _json_ready(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def _smallest_ids(df: DataFrame, k: int) -> list:
-    """The k smallest distinct ids, by k global minimum aggregations (no shuffle)."""
-    ids: list = []
-    for _ in range(k):
-        cond = F.col("id").isNotNull()
-        if ids:
-            cond = cond & (F.col("id") > F.lit(ids[-1]))
-        m = df.where(cond).agg(F.min("id").alias("m")).collect()[0]["m"]
-        if m is None:
-            break
-        ids.append(m)
-    return ids
+def _smallest_ids(df: DataFrame, k: int, total: int) -> list:
+    """The k smallest distinct ids, from a top-n pass (`orderBy(id).limit(n)` keeps n rows
+    per partition and merges them, with no full shuffle). Copies of an id can crowd the
+    top n, so n grows until k distinct ids are found or every row was taken."""
+    n = max(k, 1) * 4
+    while True:
+        rows = df.select("id").where(F.col("id").isNotNull()).orderBy("id").limit(n).collect()
+        ids = sorted({r["id"] for r in rows})
+        if len(ids) >= k or n >= total:
+            return ids[:k]
+        n *= 4
 
 
 def table_inventory(spark: SparkSession, read: Reader, tables: Sequence[str] = REPORT_ORDER,
@@ -135,7 +134,7 @@ def table_inventory(spark: SparkSession, read: Reader, tables: Sequence[str] = R
         try:
             df = read(t)
             n = df.count()
-            ids = _smallest_ids(df, sample)
+            ids = _smallest_ids(df, sample, n)
             picked = one_per_id(df.where(F.col("id").isin(ids)), t) if ids else df.limit(0)
             js = (_json_ready(picked, t)
                   .select(F.col("id").alias("_id"),

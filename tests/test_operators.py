@@ -137,3 +137,11 @@ def test_name_order_bytewise_by_default_and_collated_on_request(spark):
     df = spark.createDataFrame(rows, "id long, active boolean, name string")
     assert [r["id"] for r in list_partners(df).collect()] == [3, 2, 1]
     assert [r["id"] for r in list_partners(df, "UNICODE_CI").collect()][1:] == [2, 1]
+
+
+def test_inventory_samples_distinct_rows_even_when_copies_crowd_the_top(spark):
+    from pulseboard.plans.quality import _smallest_ids
+    rows = [(1,)] * 40 + [(2,)] * 40 + [(5,)] + [(3,)] * 7 + [(None,)]
+    df = spark.createDataFrame(rows, "id long").repartition(3)
+    assert _smallest_ids(df, 3, df.count()) == [1, 2, 3]
+    assert _smallest_ids(df.where("id = 5"), 3, 1) == [5]
