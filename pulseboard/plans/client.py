@@ -58,10 +58,14 @@ def engagement_counts(company_staff: DataFrame, visits: DataFrame, as_of: dt.dat
 
 def client_engagement(companies: DataFrame, company_staff: DataFrame, visits: DataFrame,
                       as_of: dt.date = DEFAULT_AS_OF, days: int = 30,
-                      client_id: int | None = None) -> DataFrame:
-    """Per client: collaborators, those active in the last 30 days and the uptake percent."""
+                      client_id: int | None = None, counts: DataFrame | None = None
+                      ) -> DataFrame:
+    """Per client: collaborators, those active in the last 30 days and the uptake percent.
+
+    `counts` may carry precomputed `engagement_counts` to share them with other jobs."""
     as_of = to_date_value(as_of)
-    counts = engagement_counts(company_staff, visits, as_of, days, client_id)
+    if counts is None:
+        counts = engagement_counts(company_staff, visits, as_of, days, client_id)
     out = _spine(companies, client_id).join(counts, "client_id", "left").select(
         "client_id",
         F.coalesce("total_colaboradores", F.lit(0)).cast("long").alias("total_colaboradores"),
@@ -73,9 +77,12 @@ def client_engagement(companies: DataFrame, company_staff: DataFrame, visits: Da
 def cost_per_collaborator(companies: DataFrame, company_staff: DataFrame, payments: DataFrame,
                           bookings: DataFrame, members: DataFrame, visits: DataFrame,
                           as_of: dt.date = DEFAULT_AS_OF, days: int = 30,
-                          client_id: int | None = None) -> DataFrame:
+                          client_id: int | None = None, counts: DataFrame | None = None
+                          ) -> DataFrame:
     """Per client: all-time paid revenue of its collaborators over its recently active ones.
 
+    `counts` may carry precomputed `engagement_counts` to share them with other jobs.
+
     Revenue is summed per member before the member is joined to the clients, so a member
     with many payments is one row in the bridge join and nothing is multiplied.
     """
@@ -89,7 +96,8 @@ def cost_per_collaborator(companies: DataFrame, company_staff: DataFrame, paymen
     links = collaborators(company_staff, client_id)
     revenue = (links.join(per_member, "user_id")
                     .groupBy("client_id").agg(F.sum("_rev").alias("_rev")))
-    active = engagement_counts(company_staff, visits, as_of, days, client_id)
+    active = counts if counts is not None else engagement_counts(
+        company_staff, visits, as_of, days, client_id)
     out = (_spine(companies, client_id).join(revenue, "client_id", "left")
            .join(active.select("client_id", "total_ativos_30d"), "client_id", "left")
            .select("client_id",

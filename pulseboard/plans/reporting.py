@@ -127,9 +127,11 @@ def client_scorecard(companies: DataFrame, company_staff: DataFrame, visits: Dat
                      risk_scores: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """One row per client: engagement, cost per active collaborator and risk-score change."""
     as_of = to_date_value(as_of)
-    eng = client.client_engagement(companies, company_staff, visits, as_of)
+    # The 30-day engagement counts feed both parts; compute them once.
+    counts = client.engagement_counts(company_staff, visits, as_of)
+    eng = client.client_engagement(companies, company_staff, visits, as_of, counts=counts)
     cost = client.cost_per_collaborator(companies, company_staff, payments, bookings, members,
-                                        visits, as_of)
+                                        visits, as_of, counts=counts)
     risk = client.risk_score_delta(companies, company_staff, risk_scores, as_of)
     return (eng.join(cost.select("client_id", "total_revenue_cliente",
                                  "custo_por_colaborador_ativo"), "client_id")
@@ -144,3 +146,21 @@ def publish_and_read(df: DataFrame, root: str, name: str) -> DataFrame:
     spark: SparkSession = df.sparkSession
     publish_table(df, root, name)
     return read_published(spark, root, name)
+
+
+REPORTING_TABLES = ("dau_by_day", "checkins_per_day", "revenue_monthly", "user_funnel")
+
+
+def register_reporting_views(spark: SparkSession, root: str,
+                             names: tuple[str, ...] = REPORTING_TABLES) -> list[str]:
+    """Expose the latest committed version of each published reporting table as a temporary
+    view of the same name, so BI tools and `spark.sql` can query them. Tables never
+    published are skipped; returns the names registered."""
+    registered = []
+    for name in names:
+        try:
+            read_published(spark, root, name).createOrReplaceTempView(name)
+        except FileNotFoundError:
+            continue
+        registered.append(name)
+    return registered

@@ -281,3 +281,14 @@ def test_results_do_not_depend_on_partition_count(spark, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_refresh_then_query_reporting_views(spark, scratch):
+    folder = data_dir("sf0.001")
+    out = reporting.refresh_reporting_views(read_table(spark, folder, "visits"),
+                                            read_table(spark, folder, "payments"),
+                                            read_table(spark, folder, "site_events"), scratch)
+    counts = {r["view"]: r["row_count"] for r in out.collect()}
+    assert counts["user_funnel"] == 3
+    assert reporting.register_reporting_views(spark, scratch) == list(reporting.REPORTING_TABLES)
+    assert spark.sql("SELECT count(*) FROM dau_by_day").collect()[0][0] == counts["dau_by_day"]
