@@ -1,15 +1,20 @@
 """Running aggregates merged batch by batch, exact under repeats, late rows and restarts.
 
-State lives in a folder as numbered versions `v=<batch>-<attempt>/`, each holding the
-full running totals (`totals/`) and the unit keys first seen in that batch (`seen/`). A
-version counts only once its `_COMMITTED` marker exists, written after both parts, so a
-batch interrupted mid-write is invisible and is simply processed again. Replaying a
-batch that already committed is a no-op.
+State lives in a folder: numbered versions `batch-<n>-<attempt>/` hold the full running
+totals (`totals/`), and one table `seen/day=<day>/batch=<tag>/` holds the units first seen
+by each batch. A version counts only once its `_COMMITTED` marker exists, written after
+both parts, and seen units are read only for committed batch tags, so a batch
+interrupted mid-write is invisible and is simply processed again. Replaying a batch that
+already committed is a no-op.
 
 A *unit* is what must count once (a payment id, a visit id, or a (day, member) pair for
-distinct members). A batch's units are de-duplicated, anti-joined against every unit
-seen before (null-safe), aggregated to the group keys and added to the previous totals.
-No row is dropped as late: a late unit simply updates its own group.
+distinct members). A batch's units are de-duplicated, anti-joined against the units seen
+before (null-safe), aggregated to the group keys and added to the previous totals. No row
+is dropped as late: a late unit simply updates its own group.
+
+Seen units are stored partitioned by their day. A unit's day never changes (repeats are
+exact copies), so a batch only reads the seen partitions of the days it contains: the
+work per batch follows the days it touches, not the length of the history.
 """
 
 from __future__ import annotations
@@ -20,15 +25,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pulseboard.sources.io import list_dir, path_exists
 
 MARKER = "_COMMITTED"
+# Every running total is grouped by a day column, and a unit's day never changes.
+DAY = "day"
 
 
 @dataclass(frozen=True)
 class RunningTotal:
-    """What to count: unit key columns, group key columns, and the summed value column."""
+    """What to count: unit key columns, group key columns (including `day`), and the
+    summed value column."""
 
     units: tuple[str, ...]
     groups: tuple[str, ...]
@@ -40,14 +49,19 @@ def _versions(spark: SparkSession, state: str) -> list[tuple[int, str]]:
     """Committed versions as (batch number, path), one per batch, ascending."""
     out: dict[int, str] = {}
     for v in list_dir(spark, state):
-        if not v.startswith("v="):
+        if not v.startswith("batch-"):
             continue
-        n = int(v[2:].split("-", 1)[0])
+        n = int(v.split("-")[1])
         if n not in out and path_exists(spark, f"{state}/{v}/{MARKER}"):
             out[n] = f"{state}/{v}"
     return sorted(out.items())
 
 
+def _tag(version_path: str) -> str:
+    """The seen-table batch tag of a version folder `batch-<n>-<attempt>`."""
+    return "b" + version_path.rsplit("/", 1)[1][len("batch-"):]
+
+
 def last_batch(spark: SparkSession, state: str) -> int | None:
     versions = _versions(spark, state)
     return versions[-1][0] if versions else None
@@ -61,9 +75,25 @@ def read_totals(spark: SparkSession, state: str, spec: RunningTotal) -> DataFram
     return spark.read.parquet(f"{versions[-1][1]}/totals")
 
 
-def _seen(spark: SparkSession, state: str, units: Sequence[str]) -> DataFrame | None:
-    paths = [f"{p}/seen" for _n, p in _versions(spark, state)]
-    return spark.read.parquet(*paths).select(*units) if paths else None
+def _read_seen(spark: SparkSession, state: str, schema: StructType) -> DataFrame:
+    """The seen-unit table, read with its known schema (a batch without new units writes
+    no data files, so the schema cannot be inferred from them)."""
+    full = StructType([*schema.fields, StructField("batch", StringType())])
+    if not path_exists(spark, f"{state}/seen"):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(f"{state}/seen")
+
+
+def _seen(spark: SparkSession, state: str, schema: StructType, units: Sequence[str],
+          days: list) -> DataFrame | None:
+    """Seen units of committed batches on the given days (both are partition columns,
+    so every other day and any uncommitted batch is skipped without being read)."""
+    tags = [_tag(p) for _n, p in _versions(spark, state)]
+    if not tags or not days:
+        return None
+    return (_read_seen(spark, state, schema)
+            .where(F.col(DAY).isin(days) & F.col("batch").isin(tags))
+            .select(*units))
 
 
 def _null_safe_anti(df: DataFrame, seen: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -87,15 +117,19 @@ def merge_batch(spark: SparkSession, state: str, spec: RunningTotal, batch: Data
     if any(n == batch_no for n, _p in _versions(spark, state)):
         return False
     cols = list(dict.fromkeys([*spec.units, *spec.groups, spec.value]))
-    fresh = batch.select(*cols).dropDuplicates(list(spec.units))
-    seen = _seen(spark, state, spec.units) if check_seen else None
-    if seen is not None:
-        fresh = _null_safe_anti(fresh, seen, spec.units)
+    fresh = batch.select(*cols).where(F.col(DAY).isNotNull()).dropDuplicates(list(spec.units))
+    if check_seen:
+        days = [r[DAY] for r in fresh.select(DAY).distinct().collect()]
+        seen = _seen(spark, state, fresh.schema, spec.units, days)
+        if seen is not None:
+            fresh = _null_safe_anti(fresh, seen, spec.units)
     # The batch's new units are written first and read back, which cuts the lineage to
     # the source and makes the increments below read stable, already-shuffled data.
-    path = f"{state}/v={batch_no:012d}-{uuid.uuid4().hex[:12]}"
-    fresh.write.mode("errorifexists").parquet(f"{path}/seen")
-    increments = (spark.read.parquet(f"{path}/seen")
+    path = f"{state}/batch-{batch_no:012d}-{uuid.uuid4().hex[:12]}"
+    tag = _tag(path)
+    (fresh.withColumn("batch", F.lit(tag)).write.mode("append")
+          .partitionBy(DAY, "batch").parquet(f"{state}/seen"))
+    increments = (_read_seen(spark, state, fresh.schema).where(F.col("batch") == tag)
                   .groupBy(*spec.groups)
                   .agg(F.sum(spec.value).cast(spec.value_type).alias(spec.value)))
     previous = read_totals(spark, state, spec)
