@@ -217,7 +217,8 @@ def revenue_by_zip(payments: DataFrame, bookings: DataFrame, members: DataFrame,
     per_member = (payments_by_member(paid, bookings)
                   .groupBy("user_id").agg(F.sum("amount_due").alias("amount_due")))
     return (per_member.join(zips, "user_id")
-            .groupBy("zip_code").agg(F.sum("amount_due").alias("total_revenue"))
+            .groupBy("zip_code")
+            .agg(F.sum("amount_due").cast("decimal(20,2)").alias("total_revenue"))
             .orderBy(F.desc("total_revenue"), F.asc("zip_code"))
             .limit(top))
 

@@ -1,5 +1,5 @@
 WITH d AS (
-  SELECT s.partner_id, CAST(p.created_at AS DATE) AS day, sum(p.amount_due) AS total_revenue
+  SELECT s.partner_id, CAST(p.created_at AS DATE) AS day, CAST(sum(p.amount_due) AS DECIMAL(20,2)) AS total_revenue
   FROM (SELECT DISTINCT * FROM payments) p
   JOIN (SELECT DISTINCT * FROM bookings) b ON b.id = p.user_scheduling_id
   JOIN partner_slots s ON s.id = b.partner_schedule_id

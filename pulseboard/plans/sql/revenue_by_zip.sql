@@ -1,4 +1,4 @@
-SELECT m.zip_code, sum(p.amount_due) AS total_revenue
+SELECT m.zip_code, CAST(sum(p.amount_due) AS DECIMAL(20,2)) AS total_revenue
 FROM (SELECT DISTINCT * FROM payments) p
 JOIN (SELECT DISTINCT * FROM bookings) b ON b.id = p.user_scheduling_id
 JOIN members m ON m.id = b.user_id

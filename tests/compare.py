@@ -33,11 +33,35 @@ def norm(v):
     return v
 
 
+DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DOUBLE": "double",
+              "DATE": "date", "BOOLEAN": "boolean", "TIMESTAMP": "timestamp_ntz"}
+
+
+def duck_type(t: str) -> str:
+    t = t.upper()
+    if t.startswith("DECIMAL"):
+        return t.lower().replace(" ", "")
+    if t.endswith("[]"):
+        return f"array<{duck_type(t[:-2])}>"
+    return DUCK_TYPES.get(t, t.lower())
+
+
+def duck_types(folder: str, sql: str) -> list[str]:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return [duck_type(str(r[1])) for r in con.execute(f"DESCRIBE {sql}").fetchall()]
+
+
 def same_rows(spark_df, folder: str, sql: str) -> tuple[bool, str]:
     cols, expected = duck(folder, sql)
     got = spark_df.collect()
     if list(spark_df.columns) != cols:
         return False, f"columns {spark_df.columns} != {cols}"
+    spark_types = [f.dataType.simpleString() for f in spark_df.schema.fields]
+    sql_types = duck_types(folder, sql)
+    if spark_types != sql_types:
+        return False, f"types {spark_types} != {sql_types}"
     a = Counter(tuple(norm(x) for x in r) for r in got)
     b = Counter(tuple(norm(x) for x in r) for r in expected)
     if a == b:
