@@ -85,3 +85,19 @@ def payments_by_member(paid: DataFrame, bookings: DataFrame) -> DataFrame:
                    "bookings").select(
         F.col("id").alias("user_scheduling_id"), "user_id")
     return paid.where(F.col("user_scheduling_id").isNotNull()).join(b, "user_scheduling_id")
+
+
+def attributed_paid_payments(payments: DataFrame, bookings: DataFrame, slots: DataFrame,
+                             where: Column | None = None) -> DataFrame:
+    """Paid payments (one per id) with the partner of their booking's slot, carrying the
+    amount, the transfer and the payment time; payments without a booking or slot drop.
+
+    Jobs that need several views of partner revenue (all-time series, recent transfers)
+    can attribute once and filter the result, instead of joining payments twice.
+    """
+    paid = paid_payments(payments, "amount_due", "transferred_value", "created_at",
+                         "user_scheduling_id",
+                         where=F.col("user_scheduling_id").isNotNull()
+                         if where is None else where & F.col("user_scheduling_id").isNotNull())
+    return payments_by_partner(paid, bookings, slots)
+

@@ -17,8 +17,7 @@ from pulseboard.functions.core import (
 )
 from pulseboard.operators.relational import share_of_total
 from pulseboard.plans.common import (
-    bookings_by_partner, entity_spine, for_entity, name_order, paid_payments,
-    payments_by_partner,
+    attributed_paid_payments, bookings_by_partner, entity_spine, for_entity, name_order,
 )
 
 
@@ -63,19 +62,26 @@ def partner_ratings(feedback: DataFrame, partner_id: int | None = None) -> DataF
 
 
 def partner_transfers(payments: DataFrame, bookings: DataFrame, slots: DataFrame,
-                      as_of: dt.date, days: int = 30, partner_id: int | None = None) -> DataFrame:
-    """Per partner: paid transfers (transferred_value) of payments in the trailing window."""
-    paid = paid_payments(payments, "transferred_value", "created_at", "user_scheduling_id",
-                         where=since("created_at", as_of, days)
-                         & F.col("user_scheduling_id").isNotNull())
-    return (payments_by_partner(paid, bookings, for_entity(slots, "partner_id", partner_id))
+                      as_of: dt.date, days: int = 30, partner_id: int | None = None,
+                      attributed: DataFrame | None = None) -> DataFrame:
+    """Per partner: paid transfers (transferred_value) of payments in the trailing window.
+
+    `attributed` may carry already attributed paid payments (see
+    `attributed_paid_payments`); the window is then applied to them.
+    """
+    if attributed is None:
+        attributed = attributed_paid_payments(payments, bookings,
+                                              for_entity(slots, "partner_id", partner_id),
+                                              where=since("created_at", as_of, days))
+    return (attributed.where(since("created_at", as_of, days))
             .groupBy("partner_id")
             .agg(F.sum("transferred_value").alias("total_repassado_30d")))
 
 
 def partner_overview(partners: DataFrame, feedback: DataFrame, payments: DataFrame,
                      bookings: DataFrame, slots: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
-                     days: int = 30, partner_id: int | None = None) -> DataFrame:
+                     days: int = 30, partner_id: int | None = None,
+                     attributed: DataFrame | None = None) -> DataFrame:
     """Per partner: mean partner rating (0.0 without ratings) and recent paid transfers.
 
     With `partner_id`, one row for that id, zeros when it is unknown or idle.
@@ -83,7 +89,8 @@ def partner_overview(partners: DataFrame, feedback: DataFrame, payments: DataFra
     as_of = to_date_value(as_of)
     spine = entity_spine(partners, "partner_id", partner_id, "partners")
     return (spine.join(partner_ratings(feedback, partner_id), "partner_id", "left")
-                 .join(partner_transfers(payments, bookings, slots, as_of, days, partner_id),
+                 .join(partner_transfers(payments, bookings, slots, as_of, days, partner_id,
+                                         attributed),
                        "partner_id", "left")
                  .select("partner_id",
                          F.coalesce("nps_avg", zero_dec(10, 1)).alias("nps_avg"),

@@ -73,23 +73,32 @@ def daily_revenue(payments: DataFrame, days: int = 30) -> DataFrame:
 
 
 def partner_revenue_per_day(payments: DataFrame, bookings: DataFrame, slots: DataFrame,
-                            partner_id: int | None = None) -> DataFrame:
-    """Paid revenue per (partner, payment date) over all history."""
-    paid = paid_payments(payments, "amount_due", "created_at", "user_scheduling_id",
-                         where=F.col("created_at").isNotNull()
-                         & F.col("user_scheduling_id").isNotNull())
-    return (payments_by_partner(paid, bookings, for_entity(slots, "partner_id", partner_id))
+                            partner_id: int | None = None, attributed: DataFrame | None = None
+                            ) -> DataFrame:
+    """Paid revenue per (partner, payment date) over all history.
+
+    `attributed` may carry already attributed paid payments to share with other jobs.
+    """
+    if attributed is None:
+        paid = paid_payments(payments, "amount_due", "created_at", "user_scheduling_id",
+                             where=F.col("created_at").isNotNull()
+                             & F.col("user_scheduling_id").isNotNull())
+        attributed = payments_by_partner(paid, bookings,
+                                         for_entity(slots, "partner_id", partner_id))
+    return (attributed.where(F.col("created_at").isNotNull())
             .groupBy("partner_id", day_of("created_at").alias("day"))
             .agg(F.sum("amount_due").alias("total_revenue")))
 
 
 def daily_revenue_by_partner(payments: DataFrame, bookings: DataFrame, slots: DataFrame,
-                             days: int = 30, partner_id: int | None = None) -> DataFrame:
+                             days: int = 30, partner_id: int | None = None,
+                             attributed: DataFrame | None = None) -> DataFrame:
     """Per partner, paid revenue per date over the partner's latest `days` dates with revenue.
 
     With `partner_id`, only that partner's slots are joined.
     """
-    return latest_k_per_group(partner_revenue_per_day(payments, bookings, slots, partner_id),
+    per_day = partner_revenue_per_day(payments, bookings, slots, partner_id, attributed)
+    return latest_k_per_group(per_day,
                               ["partner_id"], F.desc("day"), days)
 
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pulseboard.functions.core import DEFAULT_AS_OF, day_of, to_date_value, zero_dec
 from pulseboard.operators.relational import to_series
 from pulseboard.plans import client, partner, platform
-from pulseboard.plans.common import bookings_by_partner, checkins, paid_payments
+from pulseboard.plans.common import (
+    attributed_paid_payments, bookings_by_partner, checkins, paid_payments,
+)
 from pulseboard.sources.io import publish_table, read_published
 
 
@@ -109,11 +111,16 @@ def partner_scorecard(partners: DataFrame, visits: DataFrame, payments: DataFram
     """One row per partner: totals of its latest revenue and check-in series, its mean
     rating and its recent transfers."""
     as_of = to_date_value(as_of)
-    rev = (platform.daily_revenue_by_partner(payments, bookings, slots, days)
+    # Payments are attributed to partners once; the revenue series and the recent
+    # transfers are both read from the same attributed rows.
+    attributed = attributed_paid_payments(payments, bookings, slots)
+    rev = (platform.daily_revenue_by_partner(payments, bookings, slots, days,
+                                             attributed=attributed)
            .groupBy("partner_id").agg(F.sum("total_revenue").alias("total_revenue")))
     chk = (platform.daily_checkins_by_partner(visits, days)
            .groupBy("partner_id").agg(F.sum("total_checkins").alias("total_checkins")))
-    overview = partner.partner_overview(partners, feedback, payments, bookings, slots, as_of, days)
+    overview = partner.partner_overview(partners, feedback, payments, bookings, slots, as_of, days,
+                                        attributed=attributed)
     return (overview.join(rev, "partner_id", "left").join(chk, "partner_id", "left")
             .select("partner_id",
                     F.coalesce("total_revenue", zero_dec(20, 2)).cast("decimal(20,2)")
