@@ -128,6 +128,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return None
 
 
+def mark_committed(spark: SparkSession, folder: str, marker: str = "_COMMITTED") -> None:
+    """Create an empty marker file in `folder`; readers treat a multi-table run folder as
+    complete only once it exists (written after every table of the run)."""
+    fs, hpath, jvm = _fs(spark, f"{folder.rstrip('/')}/{marker}")
+    fs.create(hpath, False).close()
+
+
+def is_committed(spark: SparkSession, folder: str, marker: str = "_COMMITTED") -> bool:
+    return path_exists(spark, f"{folder.rstrip('/')}/{marker}")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and cut its lineage when several branches of a job reuse it.
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pulseboard.sources.io import list_dir, path_exists
+from pulseboard.sources.io import list_dir, mark_committed, path_exists
 
 MARKER = "_COMMITTED"
 # Every running total is grouped by a day column, and a unit's day never changes.
@@ -137,12 +137,5 @@ def merge_batch(spark: SparkSession, state: str, spec: RunningTotal, batch: Data
         previous.unionByName(increments)
         .groupBy(*spec.groups).agg(F.sum(spec.value).cast(spec.value_type).alias(spec.value)))
     totals.write.mode("errorifexists").parquet(f"{path}/totals")
-    _touch(spark, f"{path}/{MARKER}")
+    mark_committed(spark, path, MARKER)
     return True
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(hpath, False).close()
