@@ -41,6 +41,7 @@ def _fresh_dir(spark: SparkSession, kind: str) -> str:
 # --- quality and integrity ---------------------------------------------------
 
 def data_population_check(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of every table and two key columns; unreadable tables are recorded."""
     checks = quality.data_population_check(spark, _reader(spark, root))
     verdict = quality.population_verdict(checks)
     log.info("population check %s", "passed" if verdict else "FAILED")
@@ -48,30 +49,36 @@ def data_population_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_inventory_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export per table its row count and three sample rows as JSON, credentials masked."""
     inv = quality.table_inventory(spark, _reader(spark, root))
     publish_table(inv.coalesce(1), output_root(spark), "table_inventory", fmt="json")
     return inv.select("table_name", "row_count", "sample")
 
 
 def find_invalid_values(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking each declared not-null column and text limit."""
     return quality.find_invalid_values(_reader(spark, root))
 
 
 def find_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Values of declared unique keys found in more than one row."""
     return quality.find_duplicate_keys(_reader(spark, root))
 
 
 def find_orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose reference points at no parent row."""
     return quality.find_orphan_references(_reader(spark, root))
 
 
 def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Publish one violation count per declared rule."""
     audit = quality.integrity_audit(spark, _reader(spark, root))
     publish_table(audit, output_root(spark), "integrity_audit")
     return read_published(spark, output_root(spark), "integrity_audit")
 
 
 def unattributable_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Paid payments that cannot be attributed to a partner, with the reason."""
     return quality.unattributable_payments(
         _r(spark, root, "payments"), _r(spark, root, "bookings"), _r(spark, root, "partner_slots"))
 
@@ -79,6 +86,7 @@ def unattributable_payments(spark: SparkSession, root: str) -> DataFrame:
 # --- loading -----------------------------------------------------------------
 
 def declare_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Declare the tables in the catalog and list their typed columns."""
     from pulseboard.sources.catalog import declare_tables as declare
     return declare(spark, f"{output_root(spark)}/declared")
 
@@ -92,50 +100,62 @@ def _load_one(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def load_members(spark: SparkSession, root: str) -> DataFrame:
+    """Load the members batch into a new store; returns the accepted rows."""
     return _load_one(spark, root, "members")
 
 
 def load_partners(spark: SparkSession, root: str) -> DataFrame:
+    """Load the partners batch into a new store; returns the accepted rows."""
     return _load_one(spark, root, "partners")
 
 
 def load_partner_slots(spark: SparkSession, root: str) -> DataFrame:
+    """Load the partner slots batch into a new store; returns the accepted rows."""
     return _load_one(spark, root, "partner_slots")
 
 
 def load_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Load the bookings batch into a new store; returns the accepted rows."""
     return _load_one(spark, root, "bookings")
 
 
 def load_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Load the payments batch into a new store; returns the accepted rows."""
     return _load_one(spark, root, "payments")
 
 
 def load_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Load the visits batch into a new store; returns the accepted rows."""
     return _load_one(spark, root, "visits")
 
 
 def load_feedback(spark: SparkSession, root: str) -> DataFrame:
+    """Load the feedback batch into a new store; returns the accepted rows."""
     return _load_one(spark, root, "feedback")
 
 
 def load_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Load the risk scores batch into a new store; returns the accepted rows."""
     return _load_one(spark, root, "risk_scores")
 
 
 def load_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Load the companies batch into a new store; returns the accepted rows."""
     return _load_one(spark, root, "companies")
 
 
 def load_company_staff(spark: SparkSession, root: str) -> DataFrame:
+    """Load the company staff batch into a new store; returns the accepted rows."""
     return _load_one(spark, root, "company_staff")
 
 
 def load_site_events(spark: SparkSession, root: str) -> DataFrame:
+    """Load the site events batch into a new store; returns the accepted rows."""
     return _load_one(spark, root, "site_events")
 
 
 def load_ad_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Load the ad spend batch into a new store; returns the accepted rows."""
     return _load_one(spark, root, "ad_spend")
 
 
@@ -160,6 +180,7 @@ def load_all(spark: SparkSession, root: str, store: str, batch_id: str = "000000
 
 
 def load_all_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Load every table in foreign-key order into a new store; returns load counts."""
     counts, _checks, _verdict = load_all(spark, root, _fresh_dir(spark, "loads"))
     return counts
 
@@ -167,39 +188,47 @@ def load_all_tables(spark: SparkSession, root: str) -> DataFrame:
 # --- maintenance ---------------------------------------------------------------
 
 def get_or_create_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Company ids for the cnpjs of the new batch, creating missing companies."""
     mapping, created = lifecycle.get_or_create_companies(_r(spark, root, "companies"))
     publish_table(created, output_root(spark), "companies_created")
     return mapping
 
 
 def deactivate_members(spark: SparkSession, root: str) -> DataFrame:
+    """Publish members with dormant accounts (never visited) deactivated."""
     out = lifecycle.deactivate_members(_r(spark, root, "members"), _r(spark, root, "visits"))
     publish_table(out, output_root(spark), "members")
     return read_published(spark, output_root(spark), "members")
 
 
 def sample_members_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Exactly 40% of members, seeded."""
     picked = lifecycle.sample_exact(_r(spark, root, "members"), 0.4, seed=7)
     return picked.where(F.col("chosen")).select("id")
 
 
 def assign_staff_round_robin(spark: SparkSession, root: str) -> DataFrame:
+    """Every member assigned to a client in round-robin order."""
     return lifecycle.assign_round_robin(_r(spark, root, "members"), _r(spark, root, "companies"))
 
 
 def split_payment_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Each payment split into platform share and partner transfer."""
     return lifecycle.split_revenue(_r(spark, root, "payments"))
 
 
 def active_collaborators(spark: SparkSession, root: str) -> DataFrame:
+    """Member-client links whose member account is active."""
     return lifecycle.active_collaborators(_r(spark, root, "company_staff"), _r(spark, root, "members"))
 
 
 def band_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every risk score with its band."""
     return lifecycle.band_risk(_r(spark, root, "risk_scores"))
 
 
 def enrol_in_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign per client and seeded enrolment of its active collaborators."""
     campaigns, participation = camp.enrol_in_campaigns(
         _r(spark, root, "company_staff"), _r(spark, root, "members"))
     return participation.join(
@@ -208,12 +237,14 @@ def enrol_in_campaigns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def campaign_participation(spark: SparkSession, root: str) -> DataFrame:
+    """Participants per campaign name for each client."""
     campaigns, participation = camp.enrol_in_campaigns(
         _r(spark, root, "company_staff"), _r(spark, root, "members"))
     return camp.campaign_participation(campaigns, participation)
 
 
 def delete_members_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Delete dormant members with every delete action; returns the per-table report."""
     names = ("members", "bookings", "visits", "payments", "feedback", "risk_scores",
              "company_staff", "site_events")
     report, new = lifecycle.delete_members_cascade(*[_r(spark, root, n) for n in names])
@@ -233,20 +264,24 @@ def delete_members_cascade(spark: SparkSession, root: str) -> DataFrame:
 # --- approximate counts ------------------------------------------------------
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct visiting members per day (HLL sketches)."""
     return approx.approx_daily_active_users(_r(spark, root, "visits"))
 
 
 def approx_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct visiting members over the last 1, 7 and 30 days."""
     return approx.approx_active_users(_r(spark, root, "visits"))
 
 
 def approx_funnel_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated sign-up funnel counts."""
     return approx.approx_funnel_sessions(_r(spark, root, "site_events"))
 
 
 # --- incremental and streaming -----------------------------------------------
 
 def upsert_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Merge payments in arrival batches into paid revenue per partner and day."""
     return flows.upsert_daily_revenue(
         _r(spark, root, "payments"), _r(spark, root, "bookings"), _r(spark, root, "partner_slots"),
         _fresh_dir(spark, "daily_revenue_state"))
@@ -257,18 +292,21 @@ def _source(root: str, name: str) -> str:
 
 
 def stream_visits_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream visits into a store with the load rules."""
     return flows.ingest_stream(
         spark, _source(root, "visits"), "visits", _fresh_dir(spark, "streams"),
         {"members": _r(spark, root, "members"), "partners": _r(spark, root, "partners")})
 
 
 def stream_site_events_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream site events into a store with the load rules."""
     return flows.ingest_stream(
         spark, _source(root, "site_events"), "site_events", _fresh_dir(spark, "streams"),
         {"members": _r(spark, root, "members")})
 
 
 def stream_daily_checkins(spark: SparkSession, root: str) -> DataFrame:
+    """Running check-ins per partner and day from the visits stream."""
     out = flows.running_total_stream(
         spark, _source(root, "visits"), "visits", _fresh_dir(spark, "streams"),
         flows.CHECKINS_PER_PARTNER_DAY, flows.checkin_units)
@@ -276,6 +314,7 @@ def stream_daily_checkins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Running distinct visiting members per day from the visits stream."""
     out = flows.running_total_stream(
         spark, _source(root, "visits"), "visits", _fresh_dir(spark, "streams"),
         flows.ACTIVE_MEMBERS_PER_DAY, flows.active_member_units)
@@ -283,6 +322,7 @@ def stream_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_site_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Running funnel counts per day from the site events stream."""
     out = flows.running_total_stream(
         spark, _source(root, "site_events"), "site_events", _fresh_dir(spark, "streams"),
         flows.FUNNEL_PER_DAY, flows.funnel_units)
@@ -290,6 +330,7 @@ def stream_site_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_partner_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Running paid revenue per partner and day from the payments stream."""
     bookings, slots = _r(spark, root, "bookings"), _r(spark, root, "partner_slots")
     out = flows.running_total_stream(
         spark, _source(root, "payments"), "payments", _fresh_dir(spark, "streams"),

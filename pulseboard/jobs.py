@@ -21,98 +21,120 @@ def _r(spark: SparkSession, root: str, name: str) -> DataFrame:
 # --- platform ---------------------------------------------------------------
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visiting members per day over the last 30 days, newest first."""
     return platform.daily_active_users(_r(spark, root, "visits"))
 
 
 def daily_checkins(spark: SparkSession, root: str) -> DataFrame:
+    """Platform check-ins per day for the latest 30 days that have any."""
     return platform.daily_checkins(_r(spark, root, "visits"))
 
 
 def daily_checkins_by_partner(spark: SparkSession, root: str) -> DataFrame:
+    """Each partner's check-ins per day over its latest 30 days with check-ins."""
     return platform.daily_checkins_by_partner(_r(spark, root, "visits"))
 
 
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Platform paid revenue per payment day for the latest 30 days with revenue."""
     return platform.daily_revenue(_r(spark, root, "payments"))
 
 
 def daily_revenue_by_partner(spark: SparkSession, root: str) -> DataFrame:
+    """Each partner's paid revenue per day over its latest 30 days with revenue."""
     return platform.daily_revenue_by_partner(
         _r(spark, root, "payments"), _r(spark, root, "bookings"), _r(spark, root, "partner_slots"))
 
 
 def daily_reservations(spark: SparkSession, root: str) -> DataFrame:
+    """Platform bookings per creation day for the latest 30 days with bookings."""
     return platform.daily_reservations(_r(spark, root, "bookings"))
 
 
 def daily_reservations_by_partner(spark: SparkSession, root: str) -> DataFrame:
+    """Each partner's bookings per creation day over its latest 30 such days."""
     return platform.daily_reservations_by_partner(
         _r(spark, root, "bookings"), _r(spark, root, "partner_slots"))
 
 
 def platform_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One row of platform totals: members, all-time paid revenue, partners."""
     return platform.platform_overview(
         _r(spark, root, "members"), _r(spark, root, "payments"), _r(spark, root, "partners"))
 
 
 def new_members_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Sign-ups per calendar day."""
     return platform.new_members(_r(spark, root, "members"), "day")
 
 
 def new_members_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Sign-ups per calendar month."""
     return platform.new_members(_r(spark, root, "members"), "month")
 
 
 def new_members_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Sign-ups per hour of day over all history."""
     return platform.new_members(_r(spark, root, "members"), "hour")
 
 
 def active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visiting members over the last 1, 7 and 30 days."""
     return platform.active_users(_r(spark, root, "visits"))
 
 
 def retention_d1_d7_d30(spark: SparkSession, root: str) -> DataFrame:
+    """Day-1, day-7 and day-30 sign-up cohorts and how many of them visited today."""
     return platform.retention(_r(spark, root, "members"), _r(spark, root, "visits"))
 
 
 def revenue_by_zip(spark: SparkSession, root: str) -> DataFrame:
+    """The ten postcodes with the most all-time paid revenue."""
     return platform.revenue_by_zip(
         _r(spark, root, "payments"), _r(spark, root, "bookings"), _r(spark, root, "members"))
 
 
 def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """All-time sign-up funnel: sessions that visited, started, and members who completed."""
     return platform.conversion_funnel(_r(spark, root, "site_events"))
 
 
 def ltv_cac(spark: SparkSession, root: str) -> DataFrame:
+    """Lifetime revenue per member and recent ad spend per recently signed-up member."""
     return platform.ltv_cac(
         _r(spark, root, "payments"), _r(spark, root, "members"), _r(spark, root, "ad_spend"))
 
 
 def active_days_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Members by number of distinct check-in days in the last 7 days."""
     return platform.active_days_histogram(_r(spark, root, "visits"))
 
 
 # --- partner ----------------------------------------------------------------
 
 def list_partners(spark: SparkSession, root: str) -> DataFrame:
+    """Active partners by name."""
     return partner.list_partners(_r(spark, root, "partners"))
 
 
 def reservation_status(spark: SparkSession, root: str) -> DataFrame:
+    """Each partner's all-time bookings per status."""
     return partner.reservation_status(_r(spark, root, "bookings"), _r(spark, root, "partner_slots"))
 
 
 def reservation_status_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each booking status's share of its partner's bookings."""
     return partner.reservation_status_share(
         _r(spark, root, "bookings"), _r(spark, root, "partner_slots"))
 
 
 def occupation_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Each partner's all-time bookings per class hour."""
     return partner.occupation_by_hour(_r(spark, root, "bookings"), _r(spark, root, "partner_slots"))
 
 
 def partner_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Each partner's mean rating and paid transfers of the last 30 days."""
     return partner.partner_overview(
         _r(spark, root, "partners"), _r(spark, root, "feedback"), _r(spark, root, "payments"),
         _r(spark, root, "bookings"), _r(spark, root, "partner_slots"))
@@ -121,15 +143,18 @@ def partner_overview(spark: SparkSession, root: str) -> DataFrame:
 # --- corporate clients ------------------------------------------------------
 
 def list_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Active corporate clients by name."""
     return client.list_clients(_r(spark, root, "companies"))
 
 
 def client_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's collaborators, those active in 30 days, and the uptake percentage."""
     return client.client_engagement(
         _r(spark, root, "companies"), _r(spark, root, "company_staff"), _r(spark, root, "visits"))
 
 
 def cost_per_collaborator(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's collaborators' all-time paid revenue per recently active collaborator."""
     return client.cost_per_collaborator(
         _r(spark, root, "companies"), _r(spark, root, "company_staff"),
         _r(spark, root, "payments"), _r(spark, root, "bookings"), _r(spark, root, "members"),
@@ -137,18 +162,21 @@ def cost_per_collaborator(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_score_variation(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's mean earliest and latest risk score over the last 35 days."""
     return client.risk_score_variation(
         _r(spark, root, "companies"), _r(spark, root, "company_staff"),
         _r(spark, root, "risk_scores"))
 
 
 def risk_score_delta(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's change of mean risk score over the last 35 days."""
     return client.risk_score_delta(
         _r(spark, root, "companies"), _r(spark, root, "company_staff"),
         _r(spark, root, "risk_scores"))
 
 
 def engagement_split(spark: SparkSession, root: str) -> DataFrame:
+    """Active and inactive collaborators of each client with any."""
     return client.engagement_split(
         _r(spark, root, "companies"), _r(spark, root, "company_staff"), _r(spark, root, "visits"))
 
@@ -156,51 +184,61 @@ def engagement_split(spark: SparkSession, root: str) -> DataFrame:
 # --- members ----------------------------------------------------------------
 
 def list_members(spark: SparkSession, root: str) -> DataFrame:
+    """The first 100 active members by name."""
     return member.list_members(_r(spark, root, "members"))
 
 
 def member_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Each member's check-ins per day over the last 30 days."""
     return member.member_activity(_r(spark, root, "visits"))
 
 
 def activity_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """A zero-filled 30-day check-in calendar for each recently active member."""
     return member.activity_calendar(_r(spark, root, "visits"))
 
 
 def member_gamification_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Each member's stamps, rank points, active minutes and calories."""
     return member.member_gamification_stats(_r(spark, root, "members"), _r(spark, root, "visits"))
 
 
 def member_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Each member's recent check-ins, weekly mean and gamification totals."""
     return member.member_scorecard(_r(spark, root, "members"), _r(spark, root, "visits"))
 
 
 # --- reporting tables and scorecards (published) ----------------------------
 
 def dau_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the daily active members table over all history."""
     return reporting.publish_and_read(
         reporting.dau_by_day(_r(spark, root, "visits")), output_root(spark), "dau_by_day")
 
 
 def checkins_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the daily check-ins table over all history."""
     return reporting.publish_and_read(
         reporting.checkins_per_day(_r(spark, root, "visits")), output_root(spark),
         "checkins_per_day")
 
 
 def revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the monthly paid revenue table."""
     return reporting.publish_and_read(
         reporting.revenue_monthly(_r(spark, root, "payments")), output_root(spark),
         "revenue_monthly")
 
 
 def refresh_reporting_views(spark: SparkSession, root: str) -> DataFrame:
+    """Republish the four reporting tables and report their row counts."""
     return reporting.refresh_reporting_views(
         _r(spark, root, "visits"), _r(spark, root, "payments"), _r(spark, root, "site_events"),
         output_root(spark))
 
 
 def partner_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Publish check-ins, bookings and paid revenue per partner and day."""
     df = reporting.partner_daily_activity(
         _r(spark, root, "visits"), _r(spark, root, "bookings"), _r(spark, root, "payments"),
         _r(spark, root, "partner_slots"))
@@ -208,11 +246,13 @@ def partner_daily_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_series_arrays(spark: SparkSession, root: str) -> DataFrame:
+    """Each partner's latest daily revenue as parallel label and value arrays."""
     return reporting.revenue_series_arrays(
         _r(spark, root, "payments"), _r(spark, root, "bookings"), _r(spark, root, "partner_slots"))
 
 
 def partner_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Publish one scorecard row per partner."""
     df = reporting.partner_scorecard(
         _r(spark, root, "partners"), _r(spark, root, "visits"), _r(spark, root, "payments"),
         _r(spark, root, "bookings"), _r(spark, root, "partner_slots"), _r(spark, root, "feedback"))
@@ -220,6 +260,7 @@ def partner_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def client_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Publish one scorecard row per corporate client."""
     df = reporting.client_scorecard(
         _r(spark, root, "companies"), _r(spark, root, "company_staff"), _r(spark, root, "visits"),
         _r(spark, root, "payments"), _r(spark, root, "bookings"), _r(spark, root, "members"),
@@ -230,17 +271,21 @@ def client_scorecard(spark: SparkSession, root: str) -> DataFrame:
 # --- operational reports ------------------------------------------------------
 
 def partner_monthly_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """Each partner's monthly paid revenue split into platform share and transfer."""
     return operations.partner_monthly_settlement(
         _r(spark, root, "payments"), _r(spark, root, "bookings"), _r(spark, root, "partner_slots"))
 
 
 def duplicate_member_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Members sharing an e-mail once spaces and case are ignored."""
     return operations.duplicate_member_accounts(_r(spark, root, "members"))
 
 
 def visit_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Visits per day by how late they reached the tables."""
     return operations.visit_arrival_lateness(_r(spark, root, "visits"))
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sign-up cohorts and their share active in each later month."""
     return operations.cohort_retention(_r(spark, root, "members"), _r(spark, root, "visits"))
