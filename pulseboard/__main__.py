@@ -10,6 +10,7 @@ as Parquet (a new folder; an existing path is an error).
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pulseboard import data_jobs, jobs
@@ -17,10 +18,13 @@ from pulseboard.session import get_session
 
 
 def job_names() -> list[str]:
+    """Public functions of the job modules taking exactly (spark, root)."""
     names = set()
     for module in (jobs, data_jobs):
         for name, fn in vars(module).items():
-            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
+            if (callable(fn) and not name.startswith("_")
+                    and getattr(fn, "__module__", "") == module.__name__
+                    and list(inspect.signature(fn).parameters) == ["spark", "root"]):
                 names.add(name)
     return sorted(names)
 
