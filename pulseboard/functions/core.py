@@ -37,10 +37,6 @@ def to_date_value(value: dt.date | str | None) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
-def date_lit(d: dt.date) -> Column:
-    return F.lit(d)
-
-
 def midnight(d: dt.date) -> Column:
     """TIMESTAMP_NTZ literal of midnight at the start of date `d`."""
     return F.lit(d).cast("timestamp_ntz")

@@ -29,10 +29,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(table(name).schema).parquet(table_path(root, name))
 
 
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, root, n) for n in names]
-
-
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A typed, empty frame of a registered table."""
     return spark.createDataFrame([], table(name).schema)

@@ -62,11 +62,6 @@ def _tag(version_path: str) -> str:
     return "b" + version_path.rsplit("/", 1)[1][len("batch-"):]
 
 
-def last_batch(spark: SparkSession, state: str) -> int | None:
-    versions = _versions(spark, state)
-    return versions[-1][0] if versions else None
-
-
 def read_totals(spark: SparkSession, state: str, spec: RunningTotal) -> DataFrame | None:
     """The running totals after the last committed batch (None before the first)."""
     versions = _versions(spark, state)

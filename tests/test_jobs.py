@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from pulseboard import data_jobs, jobs
 from pulseboard.plans import approx, lifecycle, quality, reporting
-from pulseboard.plans.store import load_into_store, read_store_table
+from pulseboard.plans.store import load_into_store, read_quarantine, read_store_table
 from pulseboard.sources.io import read_table
 from pulseboard.sources.schema import REPORT_ORDER, table
 from pulseboard.streaming import flows
@@ -56,6 +56,10 @@ def test_load_matches_brute_force(spark, name, scratch):
     want = brute_force_load(raw.toPandas(), name, parent_ids)
     assert got == want
     assert counts["rows_read"] == counts["accepted"] + counts["rejected"] + counts["skipped"]
+    quarantine = read_quarantine(spark, scratch, name)
+    if counts["rejected"]:
+        assert quarantine.count() == counts["rejected"]
+        assert quarantine.where("reason IS NULL").count() == 0
     # Loading the same rows again adds nothing.
     again = load_into_store(spark, scratch, name, raw, "1", parents).collect()[0]
     assert again["accepted"] == 0
@@ -292,3 +296,15 @@ def test_refresh_then_query_reporting_views(spark, scratch):
     assert counts["user_funnel"] == 3
     assert reporting.register_reporting_views(spark, scratch) == list(reporting.REPORTING_TABLES)
     assert spark.sql("SELECT count(*) FROM dau_by_day").collect()[0][0] == counts["dau_by_day"]
+
+
+def test_declare_tables_is_idempotent_and_listed(spark, scratch):
+    from pulseboard.sources.catalog import declare_tables, list_tables
+    cols = declare_tables(spark, scratch, database="declare_test")
+    assert cols.where("column_name = 'id' AND nullable").count() == 0
+    assert cols.count() == sum(len(table(n).columns) for n in REPORT_ORDER)
+    again = declare_tables(spark, scratch, database="declare_test")
+    assert sorted(again.collect()) == sorted(cols.collect())
+    listed = [r["table"] for r in list_tables(spark, "declare_test").collect()]
+    assert listed == sorted(REPORT_ORDER)
+    assert spark.table("declare_test.members").count() == 0
