@@ -189,8 +189,10 @@ def load_all_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def get_or_create_companies(spark: SparkSession, root: str) -> DataFrame:
     """Company ids for the cnpjs of the new batch, creating missing companies."""
-    mapping, created = lifecycle.get_or_create_companies(_r(spark, root, "companies"))
-    publish_table(created, output_root(spark), "companies_created")
+    companies = _r(spark, root, "companies")
+    mapping, created = lifecycle.get_or_create_companies(companies)
+    # The companies table gains the created rows as a new version.
+    publish_table(companies.unionByName(created), output_root(spark), "companies")
     return mapping
 
 
