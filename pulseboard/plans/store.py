@@ -84,7 +84,9 @@ def load_into_store(spark: SparkSession, store: str, name: str, raw: DataFrame,
     path = _first_committed(spark, batch_dir)
     if path is None:
         path = f"{batch_dir}/a={uuid.uuid4().hex}"
-        target = read_store_table(spark, store, name) if check_target else None
+        # Nothing stored yet means nothing to conflict with: skip the target joins.
+        stored = check_target and bool(_outcome_paths(spark, store, name, ACCEPTED))
+        target = read_store_table(spark, store, name) if stored else None
         labelled = validate_batch(raw, name, target, parents).labelled
         labelled.write.mode("errorifexists").partitionBy(OUTCOME).parquet(path)
     by_outcome = {r[OUTCOME]: r["n"] for r in
