@@ -37,5 +37,5 @@ def declare_tables(spark: SparkSession, location: str, database: str = DATABASE,
 
 def list_tables(spark: SparkSession, database: str = DATABASE) -> DataFrame:
     """(database, table) pairs of the declared tables, sorted."""
-    names = sorted(t.name for t in spark.catalog.listTables(database))
+    names = sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary)
     return spark.createDataFrame([(database, n) for n in names], "schema string, table string")
