@@ -19,7 +19,8 @@ def one_per_id(df: DataFrame, table: str | None = None, key: str = "id") -> Data
     """Keep one row per id.
 
     Tables whose ids may repeat hold exact copies under a repeated id, so keeping any one
-    of them is exact. The shuffle is on the id, which no single value can skew. Tables
+    of them is exact. Spark de-duplicates within each task before the shuffle on the id,
+    so even an id delivered millions of times sends at most one row per task. Tables
     whose ids are declared unique pass through without a shuffle.
     """
     if table is not None and not table_spec(table).repeats_ids:
