@@ -308,3 +308,65 @@ def test_declare_tables_is_idempotent_and_listed(spark, scratch):
     listed = [r["table"] for r in list_tables(spark, "declare_test").collect()]
     assert listed == sorted(REPORT_ORDER)
     assert spark.table("declare_test.members").count() == 0
+
+
+def test_inventory_export_round_trips_through_json(spark):
+    import json
+    folder = data_dir("sf0.001")
+    inv = data_jobs.table_inventory_export(spark, folder)
+    from pulseboard.sources.io import latest_version, output_root
+    path = latest_version(spark, output_root(spark), "table_inventory")
+    back = {r["table_name"]: r for r in spark.read.json(path).collect()}
+    for r in inv.collect():
+        assert back[r["table_name"]]["row_count"] == r["row_count"]
+        assert list(back[r["table_name"]]["sample"]) == list(r["sample"])
+        for obj in r["sample"]:
+            row = json.loads(obj)
+            assert set(row) == set(table(r["table_name"]).columns)
+
+
+def test_site_events_stream_equals_batch_load(spark):
+    folder = data_dir(ODD)
+    streamed = data_jobs.stream_site_events_ingest(spark, folder)
+    loaded = data_jobs.load_site_events(spark, folder)
+    assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, loaded.collect()))
+
+
+def test_active_minutes_and_scorecard_against_brute_force(spark):
+    import datetime as dt
+    from pulseboard.plans import member
+    folder = data_dir(ODD)
+    visits, members = read_table(spark, folder, "visits"), read_table(spark, folder, "members")
+    got = {r["user_id"]: r["total_minutos_ativos_30d"]
+           for r in member.member_gamification_stats(members, visits).collect()}
+    pdf = visits.toPandas().drop_duplicates("id")
+    bound = dt.datetime(2025, 12, 1)
+    sel = pdf[(pdf["type"] == "CHECKIN") & (pdf["status"] == "FINISHED")
+              & (pdf["created_at"] >= bound) & pdf["finished_at"].notna() & pdf["user_id"].notna()]
+    micros = (sel["finished_at"] - sel["created_at"]).dt.total_seconds() * 1_000_000
+    users = sel["user_id"].unique()
+    from decimal import ROUND_HALF_EVEN, Decimal
+    for uid in users:
+        exact = Decimal(int(round(micros[sel["user_id"] == uid].sum()))) / Decimal(60_000_000)
+        assert got[int(uid)] == int(exact.quantize(Decimal(1), rounding=ROUND_HALF_EVEN)), uid
+    assert all(v == 0 for k, v in got.items() if k not in {int(u) for u in users})
+    card = {r["user_id"]: r for r in member.member_scorecard(members, visits).collect()}
+    totals = Counter()
+    for r in member.member_activity(visits).collect():
+        totals[r["user_id"]] += r["checkins"]
+    for uid, r in card.items():
+        assert r["total_checkins_30d"] == totals.get(uid, 0)
+        assert abs(r["weekly_mean_checkins"] - totals.get(uid, 0) / 4.28) < 1e-9
+
+
+def test_campaign_participation_against_pandas(spark):
+    from pulseboard.gamification import campaigns
+    folder = data_dir("sf0.01")
+    staff, members = read_table(spark, folder, "company_staff"), read_table(spark, folder, "members")
+    camp, part = campaigns.enrol_in_campaigns(staff, members)
+    got = {(r["client_id"], r["name"]): r["total_participantes"]
+           for r in campaigns.campaign_participation(camp, part).collect()}
+    c, p = camp.toPandas(), part.toPandas()
+    merged = c.merge(p, left_on="id", right_on="campaign_id", how="left")
+    want = merged.groupby(["client_id_x", "name"])["user_id"].count().to_dict()
+    assert got == {(int(k[0]), k[1]): int(v) for k, v in want.items()}
