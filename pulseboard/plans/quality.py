@@ -108,16 +108,23 @@ def _json_ready(df: DataFrame, name: str) -> DataFrame:
 
 
 def _smallest_ids(df: DataFrame, k: int, total: int) -> list:
-    """The k smallest distinct ids, from a top-n pass (`orderBy(id).limit(n)` keeps n rows
-    per partition and merges them, with no full shuffle). Copies of an id can crowd the
-    top n, so n grows until k distinct ids are found or every row was taken."""
-    n = max(k, 1) * 4
-    while True:
-        rows = df.select("id").where(F.col("id").isNotNull()).orderBy("id").limit(n).collect()
-        ids = sorted({r["id"] for r in rows})
-        if len(ids) >= k or n >= total:
-            return ids[:k]
-        n *= 4
+    """The k smallest distinct ids.
+
+    First one top-n pass (`orderBy(id).limit(4k)` keeps 4k rows per task and merges
+    them, with no full shuffle). If copies of an id crowd those rows, the rest are found
+    by global minimum aggregations, one per missing id, so the driver never receives
+    more than 4k rows whatever the number of copies.
+    """
+    ids_col = df.select("id").where(F.col("id").isNotNull())
+    rows = ids_col.orderBy("id").limit(max(k, 1) * 4).collect()
+    ids = sorted({r["id"] for r in rows})[:k]
+    while len(ids) < k and len(rows) < total:
+        cond = F.col("id") > F.lit(ids[-1]) if ids else F.lit(True)
+        m = ids_col.where(cond).agg(F.min("id")).collect()[0][0]
+        if m is None:
+            break
+        ids.append(m)
+    return ids
 
 
 def table_inventory(spark: SparkSession, read: Reader, tables: Sequence[str] = REPORT_ORDER,
