@@ -42,18 +42,22 @@ def activity_calendar(visits: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: i
     """Per member with check-ins in the trailing window: one row for each of the `days`
     dates ending at `as_of`, with the day's check-ins and 0 for dates without any.
 
-    The calendar is generated per member with `sequence` and `explode` (no cross join),
-    then the day counts are joined on (user_id, day).
+    Each member's day counts (a few dozen dates at most: the window plus any later-dated
+    rows) are gathered into a map, and the calendar is generated from it with `sequence`
+    and `explode` after the last shuffle, so the 30 rows per member are never shuffled or
+    joined.
     """
     as_of = to_date_value(as_of)
     first = as_of - dt.timedelta(days=days - 1)
-    per_day = member_activity(visits, as_of, days, user_id)
-    in_scope = per_day.select("user_id").distinct()
-    calendar = in_scope.select(
-        "user_id", F.explode(F.sequence(F.lit(first), F.lit(as_of))).alias("day"))
-    shown = per_day.where((F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(as_of)))
-    return (calendar.join(shown, ["user_id", "day"], "left")
-            .select("user_id", "day", F.coalesce("checkins", F.lit(0)).cast("long").alias("checkins")))
+    per_member = (member_activity(visits, as_of, days, user_id)
+                  .groupBy("user_id")
+                  .agg(F.map_from_entries(F.collect_list(F.struct("day", "checkins")))
+                       .alias("_by_day")))
+    calendar = per_member.select(
+        "user_id", "_by_day", F.explode(F.sequence(F.lit(first), F.lit(as_of))).alias("day"))
+    return calendar.select(
+        "user_id", "day",
+        F.coalesce(F.try_element_at("_by_day", F.col("day")), F.lit(0)).cast("long").alias("checkins"))
 
 
 def active_minutes(visits: DataFrame, as_of: dt.date, days: int = 30,
