@@ -18,7 +18,7 @@ from pulseboard.gamification import campaigns as camp
 from pulseboard.plans import approx, lifecycle, quality
 from pulseboard.plans.store import load_into_store, read_store_table, store_counts
 from pulseboard.sources.io import (
-    mark_committed, output_root, publish_table, read_published, read_table,
+    mark_committed, output_root, publish_table, publish_tables, read_published, read_table,
 )
 from pulseboard.sources.schema import REPORT_ORDER, load_order, table
 from pulseboard.streaming import flows
@@ -256,8 +256,7 @@ def delete_members_cascade(spark: SparkSession, root: str) -> DataFrame:
         # All new tables go into one run folder, marked committed only after the last one
         # is written, so readers never see some tables deleted and others not.
         out = _fresh_dir(spark, "after_delete")
-        for name, df in new.items():
-            publish_table(df, out, name)
+        publish_tables(new, out)
         mark_committed(spark, out)
         log.info("member delete committed to %s", out)
     return report

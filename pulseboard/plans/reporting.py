@@ -15,7 +15,7 @@ from pulseboard.plans import client, partner, platform
 from pulseboard.plans.common import (
     attributed_paid_payments, bookings_by_partner, checkins, paid_payments,
 )
-from pulseboard.sources.io import publish_table, read_published
+from pulseboard.sources.io import publish_table, publish_tables, read_published
 
 
 def dau_by_day(visits: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def refresh_reporting_views(visits: DataFrame, payments: DataFrame, site_events:
                             root: str) -> DataFrame:
     """Publish the four reporting tables as new versions and report rows written.
 
-    Each table is computed and written on its own; a table becomes visible only when its
+    The four tables are written concurrently; each becomes visible only when its own
     write has committed, so a failure leaves every earlier version readable.
     """
     spark = visits.sparkSession
@@ -54,10 +54,8 @@ def refresh_reporting_views(visits: DataFrame, payments: DataFrame, site_events:
         "revenue_monthly": revenue_monthly(payments),
         "user_funnel": platform.conversion_funnel(site_events),
     }
-    counts = []
-    for name, df in tables.items():
-        path = publish_table(df, root, name)
-        counts.append((name, spark.read.parquet(path).count()))
+    paths = publish_tables(tables, root)
+    counts = [(name, spark.read.parquet(paths[name]).count()) for name in tables]
     return spark.createDataFrame(counts, "view string, row_count bigint")
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -103,6 +104,16 @@ def publish_table(df: DataFrame, root: str, name: str, *, partition_by: list[str
     return path
 
 
+def publish_tables(tables: dict[str, DataFrame], root: str, parallel: int = 4) -> dict[str, str]:
+    """Publish several independent tables, submitting up to `parallel` writes at once
+    (Spark runs concurrent jobs of one session side by side). Returns name -> path."""
+    if len(tables) <= 1 or parallel <= 1:
+        return {name: publish_table(df, root, name) for name, df in tables.items()}
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = {name: pool.submit(publish_table, df, root, name) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = latest_version(spark, root, name)
     if path is None:
