@@ -181,7 +181,7 @@ def load_all(spark: SparkSession, root: str, store: str, batch_id: str = "000000
 
 def load_all_tables(spark: SparkSession, root: str) -> DataFrame:
     """Load every table in foreign-key order into a new store; returns load counts."""
-    counts, _checks, _verdict = load_all(spark, root, _fresh_dir(spark, "loads"))
+    counts, _population, _verdict = load_all(spark, root, _fresh_dir(spark, "loads"))
     return counts
 
 
