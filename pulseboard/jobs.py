@@ -289,3 +289,9 @@ def visit_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Monthly sign-up cohorts and their share active in each later month."""
     return operations.cohort_retention(_r(spark, root, "members"), _r(spark, root, "visits"))
+
+
+def partner_revenue_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Each partner's paid revenue per payment day over all history."""
+    return platform.partner_revenue_per_day(
+        _r(spark, root, "payments"), _r(spark, root, "bookings"), _r(spark, root, "partner_slots"))
