@@ -84,17 +84,25 @@ def _sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
         + ", ".join(f"{p} long" for p in PARITY) + ", prefix array<long>")
 
 
-def _may_link(percent: int) -> Column:
-    """Whether rows x and y, which share an n-gram at 0-based places x.pos and y.pos of
-    their ordered sets, can reach the threshold."""
-    size = F.col("x.size") + F.col("y.size")
-    shared = F.ceil(size * percent / (100 + percent) - 1e-6)
-    places = (F.least("x.pos", "y.pos") + 1
-              + F.least(F.col("x.size") - F.col("x.pos"), F.col("y.size") - F.col("y.pos")) - 1)
+def _shared(percent: int) -> Column:
+    """The least number of common n-grams with which sets of x.size and y.size link."""
+    return F.ceil((F.col("x.size") + F.col("y.size")) * percent / (100 + percent) - 1e-6)
+
+
+def _can_reach(percent: int) -> Column:
+    """Length and position filter: whether rows x and y, which share an n-gram at 0-based
+    places x.pos and y.pos of their ordered sets, can link."""
+    before = F.least("x.pos", "y.pos") + 1
+    behind = F.least(F.col("x.size") - F.col("x.pos"), F.col("y.size") - F.col("y.pos")) - 1
+    return ((F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
+            & (before + behind >= _shared(percent)))
+
+
+def _differ_little(percent: int) -> Column:
+    """Suffix filter: whether the parity bits of x and y differ in few enough places."""
     differing = reduce(lambda a, b: a + b, (
         F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in PARITY))
-    return ((F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
-            & (places >= shared) & (differing <= size - 2 * shared))
+    return differing <= F.col("x.size") + F.col("y.size") - 2 * _shared(percent)
 
 
 def _links(texts: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -150,20 +158,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                           .join(classes, ["sum", "xor", "size"], "left")
                           .select("doc", "size", "rep"))
 
-    postings = sets.select("doc", F.posexplode("prefix").alias("pos", "gram"))
+    postings = sets.select("doc", "size", F.posexplode("prefix").alias("pos", "gram"))
     repeated = postings.groupBy("gram").count().where("count > 1").select("gram")
     reps = members.where("doc = rep").select("doc")
+    joined = materialize(postings.join(repeated, "gram").join(reps, "doc"))
     described = sets.select("doc", "size", *PARITY)
-    joined = materialize(postings.join(repeated, "gram").join(reps, "doc", "left_semi")
-                         .join(described, "doc"))
-
-    anchors = joined.groupBy("gram").agg(
-        F.min_by(F.struct(*[c for c in joined.columns if c != "gram"]), "doc").alias("y"))
-    anchors = anchors.select("gram", "y.*")
-    first = materialize(
-        joined.alias("x").join(anchors.alias("y"), "gram")
-        .where((F.col("x.doc") != F.col("y.doc")) & _may_link(percent))
-        .select(F.col("y.doc").alias("a"), F.col("x.doc").alias("b")).distinct())
+
+    anchors = joined.groupBy("gram").agg(F.min(F.struct("doc", "size", "pos")).alias("y")).select("gram", "y.*")
+    first = (joined.alias("x").join(anchors.alias("y"), "gram")
+             .where((F.col("x.doc") != F.col("y.doc")) & _can_reach(percent))
+             .select(F.col("y.doc").alias("a"), F.col("x.doc").alias("b")).distinct())
+    first = materialize(first.join(described.alias("x"), F.col("a") == F.col("x.doc"))
+                        .join(described.alias("y"), F.col("b") == F.col("y.doc"))
+                        .where(_differ_little(percent)).select("a", "b"))
     links = materialize(_links(texts, first, n, percent))
 
     parts = connected_components(links).withColumnsRenamed({"node": "doc"})
@@ -171,13 +178,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "component", F.coalesce("component", "doc"))
     mixed = known.groupBy("gram").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
-        F.min_by("component", "doc").alias("main")).where("low != high")
-    open_groups = materialize(known.join(mixed.select("gram", "main"), "gram"))
+        F.min(F.struct("doc", "component")).alias("main")).where("low != high")
+    open_groups = materialize(known.join(mixed.select("gram", F.col("main.component").alias("main")), "gram")
+                              .join(described.drop("size"), "doc"))
     apart = ((F.col("x.component") != F.col("y.component"))
              & ((F.col("y.component") == F.col("y.main")) | (F.col("x.doc") < F.col("y.doc"))))
     second = (open_groups.where("component != main").alias("x")
               .join(open_groups.alias("y"), (F.col("x.gram") == F.col("y.gram")) & apart
-                    & _may_link(percent))
+                    & _can_reach(percent) & _differ_little(percent))
               .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
               .distinct().join(first, ["a", "b"], "left_anti"))
     more = _links(texts, materialize(second), n, percent)
