@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulseboard.llm.sampling import hashed_sample
 from pulseboard.llm.words import word_hashes
 
 HASH_BITS = 18
@@ -112,13 +113,13 @@ def fit(features: list[np.ndarray], grades: np.ndarray, n_grades: int, steps: in
 
 def fit_on_sample(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   grade_col: str = "grade", n_grades: int = 3, sample_rows: int = SAMPLE_ROWS) -> OrdinalModel:
-    """Fit on the texts of up to `sample_rows` rated documents, the first by the hash of
-    their ids, leaving out texts over 20,000 characters. `ratings` has a row per rated
+    """Fit on the texts of about `sample_rows` rated documents, chosen by the hash of their
+    ids, leaving out texts over 20,000 characters. `ratings` has a row per rated
     document with a grade from 0 to `n_grades` - 1; null grades are left out. If nothing
     is rated, all weights are zero."""
-    chosen = (ratings.where(F.col(grade_col).isNotNull())
-              .select(F.col(id_col).alias("id"), F.col(grade_col).cast("int").alias("grade"))
-              .orderBy(F.xxhash64("id"), "id").limit(sample_rows))
+    rated = ratings.where(F.col(grade_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(grade_col).cast("int").alias("grade"))
+    chosen = hashed_sample(rated, "id", sample_rows)
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

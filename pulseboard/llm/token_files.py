@@ -25,9 +25,10 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pulseboard.llm.sampling import hashed_sample
 from pulseboard.llm.tokens import encoder
 
-SAMPLE_DOCS = 1000          # short documents that the dictionary is trained on
+SAMPLE_DOCS = 1000          # about so many documents, the short ones of which train the dictionary
 SAMPLE_CHARS = 4096         # what counts as short
 DICTIONARY_BYTES = 65_536
 SEGMENT_DOCS = 1000
@@ -43,17 +44,15 @@ def _serialised(ids: bytes, end_id: int, id_bytes: int) -> bytes:
 
 
 def _train(texts: DataFrame, tokenizer: str, end_id: int, id_bytes: int) -> bytes:
-    """A dictionary from up to 1,000 short documents, chosen by the hash of their ids.
-    Empty if there are too few to train on."""
+    """A dictionary from about 1,000 short documents. Empty if there are too few to train on."""
     def serialise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"ids": [_serialised(i, end_id, id_bytes)
                                         for i in encoder(tokenizer)(batch["text"])]})
 
-    sample = (texts.where(F.length("text") <= SAMPLE_CHARS)
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE_DOCS)
+    sample = (hashed_sample(texts, "doc_id", SAMPLE_DOCS).where(F.length("text") <= SAMPLE_CHARS)
               .mapInPandas(serialise, "ids binary").collect())
-    samples = [bytes(r["ids"]) for r in sample]
+    samples = sorted(bytes(r["ids"]) for r in sample)
     if sum(map(len, samples)) < 8 * DICTIONARY_BYTES // 4:
         return b""
     return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulseboard.llm.sampling import hashed_sample
+
 SAMPLE = 20_000
 KEY_CHARS = 200     # of a sampled key; split points need not be whole keys
 LAST = "\U0010ffff"
@@ -100,8 +102,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url
     found = pages.select(F.col(id_col).cast("long").alias("page"), host.alias("host"), path.alias("path"))
     salt = F.lpad(F.hex(F.xxhash64("page", "path")), 16, "0")
     found = found.withColumn("key", F.concat(_key("host"), F.lit("\0"), salt))
-    sample = sorted(r[0] for r in found.select(F.substring("key", 1, KEY_CHARS).alias("key"))
-                    .orderBy(F.xxhash64("key")).limit(SAMPLE).collect())
+    sample = sorted(r[0] for r in hashed_sample(found, "key", SAMPLE)
+                    .select(F.substring("key", 1, KEY_CHARS)).collect())
     points = [sample[len(sample) * i // ranges] for i in range(1, ranges)] if sample else []
 
     schema = "key string, is_page boolean, page long, host string, path string, verdict string, range int"
