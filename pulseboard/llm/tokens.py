@@ -11,9 +11,10 @@ import json
 import os
 import re
 from array import array
-from collections import ChainMap
+from itertools import islice
 
 MAX_WORDS = 1_000_000   # kept per process, about 200 MB
+GROUP_CHARS = 2_000_000 # of texts cut into words at a time
 
 # White space and the word behind it, or white space at the end.
 _piece = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+")
@@ -30,6 +31,15 @@ def _splits_at_spaces(rule: dict | None) -> bool:
                for p in parts)
 
 
+class _Words(dict):
+    """Ids by word; those of the texts at hand are found even if there is no room for them."""
+
+    fresh: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        return self.fresh[word]
+
+
 class Encoder:
     """Turns texts into token ids, given as the bytes of unsigned 32-bit integers.
 
@@ -42,33 +52,39 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.by_word = _splits_at_spaces(json.loads(self.tokenizer.to_str())["pre_tokenizer"])
-        self.known: dict[str, bytes] = {}
+        self.known = _Words()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
-    def __call__(self, texts) -> list[bytes]:
-        """The ids of each text; a null text is empty."""
-        texts = [t or "" for t in texts]
-        if not self.by_word:
-            return self._encode(texts)
-        whole = [i for i, t in enumerate(texts) if _rare_space.search(t)]
+    def _by_word(self, texts: list[str]) -> list[bytes]:
         cut = [_piece.findall(t) for t in texts]
         new: set[str] = set()
         for pieces in cut:
-            new |= set(pieces) - self.known.keys()
-        ids_of = dict(zip(new, self._encode(list(new))))
-        if len(self.known) + len(ids_of) <= MAX_WORDS:
-            self.known.update(ids_of)
-            ids_of = self.known
-        else:
-            ids_of = ChainMap(self.known, ids_of)
-        result = [b"".join(map(ids_of.__getitem__, pieces)) for pieces in cut]
+            new |= set(pieces).difference(self.known)
+        self.known.fresh = dict(zip(new, self._encode(list(new))))
+        self.known.update(islice(self.known.fresh.items(), max(0, MAX_WORDS - len(self.known))))
+        result = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        whole = [i for i, t in enumerate(texts) if _rare_space.search(t)]
         for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
             result[i] = ids
         return result
 
+    def __call__(self, texts) -> list[bytes]:
+        """The ids of each text; a null text is empty."""
+        encode = self._by_word if self.by_word else self._encode
+        result: list[bytes] = []
+        held: list[str] = []
+        size = 0
+        for text in texts:
+            held.append(text or "")
+            size += len(held[-1])
+            if size > GROUP_CHARS:
+                result += encode(held)
+                held, size = [], 0
+        return result + encode(held)
+
 
 _encoders: dict[str, Encoder] = {}
 
