@@ -60,9 +60,7 @@ class Encoder:
 
     def _by_word(self, texts: list[str]) -> list[bytes]:
         cut = [_piece.findall(t) for t in texts]
-        new: set[str] = set()
-        for pieces in cut:
-            new |= set(pieces).difference(self.known)
+        new = {p for pieces in cut for p in set(pieces) if p not in self.known}
         self.known.fresh = dict(zip(new, self._encode(list(new))))
         self.known.update(islice(self.known.fresh.items(), max(0, MAX_WORDS - len(self.known))))
         result = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
