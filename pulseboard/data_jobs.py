@@ -18,7 +18,8 @@ from pulseboard.gamification import campaigns as camp
 from pulseboard.plans import approx, lifecycle, quality
 from pulseboard.plans.store import load_into_store, read_store_table, store_counts
 from pulseboard.sources.io import (
-    mark_committed, output_root, publish_table, publish_tables, read_published, read_table,
+    mark_committed, new_version, output_root, publish_table, publish_tables, read_published,
+    read_table, table_path,
 )
 from pulseboard.sources.schema import REPORT_ORDER, load_order, table
 from pulseboard.streaming import flows
@@ -44,7 +45,9 @@ def data_population_check(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of every table and two key columns; unreadable tables are recorded."""
     checks = quality.data_population_check(spark, _reader(spark, root))
     verdict = quality.population_verdict(checks)
-    log.info("population check %s", "passed" if verdict else "FAILED")
+    publish_table(checks.withColumn("verdict", F.lit(verdict)), output_root(spark), "population_check")
+    log.log(logging.INFO if verdict else logging.WARNING, "population check %s",
+            "passed" if verdict else "FAILED")
     return checks
 
 
@@ -86,9 +89,10 @@ def unattributable_payments(spark: SparkSession, root: str) -> DataFrame:
 # --- loading -----------------------------------------------------------------
 
 def declare_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Declare the tables in the catalog and list their typed columns."""
+    """Declare the tables in the catalog with the types of their raw files; list the columns."""
     from pulseboard.sources.catalog import declare_tables as declare
-    return declare(spark, f"{output_root(spark)}/declared")
+    files = {name: spark.read.parquet(table_path(root, name)).schema for name in REPORT_ORDER}
+    return declare(spark, f"{output_root(spark)}/declared", files=files)
 
 
 def _load_one(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -159,12 +163,14 @@ def load_ad_spend(spark: SparkSession, root: str) -> DataFrame:
     return _load_one(spark, root, "ad_spend")
 
 
-def load_all(spark: SparkSession, root: str, store: str, batch_id: str = "000000000000"
+def load_all(spark: SparkSession, root: str, store: str, batch_id: str | None = None
              ) -> tuple[DataFrame, DataFrame, bool]:
     """Load every raw table into `store`, parents first, checking references against the
-    rows accepted into each parent. Rerunning with the same store and batch id resumes
-    after a failure and loads nothing twice. Returns (counts, population checks, verdict).
+    rows accepted into each parent. Rows that the store already holds are skipped, so a
+    rerun after a failure loads nothing twice. With a `batch_id` of its own, a batch that has
+    finished is not even read again. Returns (counts, population checks, verdict).
     """
+    batch_id = batch_id or f"load-{new_version()[2:]}"
     order = load_order()
     for name in order:
         parents = {p: read_store_table(spark, store, p)
@@ -191,8 +197,9 @@ def get_or_create_companies(spark: SparkSession, root: str) -> DataFrame:
     """Company ids for the cnpjs of the new batch, creating missing companies."""
     companies = _r(spark, root, "companies")
     mapping, created = lifecycle.get_or_create_companies(companies)
-    # The companies table gains the created rows as a new version.
-    publish_table(companies.unionByName(created), output_root(spark), "companies")
+    # The new version of the table holds the companies known before and the created ones.
+    known, _batch = lifecycle.known_and_new_companies(companies)
+    publish_table(known.unionByName(created), output_root(spark), "companies")
     return mapping
 
 
@@ -256,7 +263,8 @@ def delete_members_cascade(spark: SparkSession, root: str) -> DataFrame:
         # All new tables go into one run folder, marked committed only after the last one
         # is written, so readers never see some tables deleted and others not.
         out = _fresh_dir(spark, "after_delete")
-        publish_tables(new, out)
+        changed = {r["table_name"] for r in report.where("deleted + nulled > 0").collect()}
+        publish_tables({name: df for name, df in new.items() if name in changed}, out)
         mark_committed(spark, out)
         log.info("member delete committed to %s", out)
     return report

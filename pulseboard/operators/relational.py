@@ -78,15 +78,15 @@ def keys_not_null(keys: Sequence[str]) -> Column:
     return cond
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order_key: str = "id") -> DataFrame:
-    """Rows that have the smallest `order_key` among rows equal in `keys`.
+def since_latest_dates(rows: DataFrame, ts: str, days: int) -> DataFrame:
+    """The rows from the first of the latest `days` dates on which there are any.
 
-    Computed as a grouped minimum joined back on (keys, order_key) rather than a window,
-    so a key shared by a large fraction of rows is reduced by partial aggregation and its
-    rows are spread over the join's partitions by the order key.
+    Finding the dates needs no de-duplication, as copies share theirs, and the bound then
+    reaches the scan: the work that follows reads recent rows only.
     """
-    winners = df.groupBy(*keys).agg(F.min(order_key).alias(order_key))
-    return df.join(winners, [*keys, order_key], "left_semi")
+    dates = rows.select(F.to_date(ts).alias("day")).distinct().orderBy(F.desc("day")).limit(days)
+    first = dates.agg(F.min("day")).first()[0]
+    return rows.where(F.col(ts) >= F.lit(first).cast("timestamp_ntz")) if first else rows
 
 
 def dense_index(df: DataFrame, order_cols: Sequence[str], partitions: int,

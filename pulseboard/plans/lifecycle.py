@@ -55,14 +55,18 @@ def get_or_create(existing: DataFrame, batch: DataFrame, natural_key: str
     return mapping, created.select(*batch.columns)
 
 
+def known_and_new_companies(companies: DataFrame, cutoff: dt.date = dt.date(2025, 1, 1)
+                            ) -> tuple[DataFrame, DataFrame]:
+    """Companies created before `cutoff`, and the others (null creation time included)."""
+    before = F.coalesce(F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+    return companies.where(before), companies.where(~before)
+
+
 def get_or_create_companies(companies: DataFrame, cutoff: dt.date = dt.date(2025, 1, 1)
                             ) -> tuple[DataFrame, DataFrame]:
     """Company ids for the cnpjs of a batch: companies created before `cutoff` exist, the
     rest (null creation time included) are the new batch. See `get_or_create`."""
-    before = F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz")
-    existing = companies.where(before)
-    batch = companies.where(~before | F.col("created_at").isNull())
-    return get_or_create(existing, batch, "cnpj")
+    return get_or_create(*known_and_new_companies(companies, cutoff), "cnpj")
 
 
 def dormant_members(members: DataFrame, visits: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.functions.core import (
-    CHECKIN, DEFAULT_AS_OF, day_of, on_date, ratio, since, to_date_value, zero_dec,
+    CHECKIN, DEFAULT_AS_OF, PAID, day_of, on_date, ratio, since, to_date_value, zero_dec,
 )
-from pulseboard.operators.relational import latest_k_per_group, one_per_id
+from pulseboard.operators.relational import latest_k_per_group, one_per_id, since_latest_dates
 from pulseboard.plans.common import (
     bookings_by_partner, checkins, for_entity, paid_payments, payments_by_member,
     payments_by_partner,
@@ -41,7 +41,9 @@ def daily_active_users(visits: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days:
 
 def daily_checkins(visits: DataFrame, days: int = 30) -> DataFrame:
     """Platform check-ins per date, for the latest `days` dates that have check-ins."""
-    per_day = (checkins(visits, "created_at", where=F.col("created_at").isNotNull())
+    found = since_latest_dates(visits.where((F.col("type") == CHECKIN) & F.col("created_at").isNotNull()),
+                               "created_at", days)
+    per_day = (checkins(found, "created_at")
                .groupBy(day_of("created_at").alias("day"))
                .agg(F.count(F.lit(1)).alias("total_checkins")))
     return per_day.orderBy(F.desc("day")).limit(days)
@@ -65,8 +67,9 @@ def daily_revenue(payments: DataFrame, days: int = 30) -> DataFrame:
 
     No attribution join is made, so payments without a booking count here too.
     """
-    per_day = (paid_payments(payments, "amount_due", "created_at",
-                             where=F.col("created_at").isNotNull())
+    found = since_latest_dates(payments.where((F.col("status") == PAID) & F.col("created_at").isNotNull()),
+                               "created_at", days)
+    per_day = (paid_payments(found, "amount_due", "created_at")
                .groupBy(day_of("created_at").alias("day"))
                .agg(F.sum("amount_due").alias("total_revenue")))
     return per_day.orderBy(F.desc("day")).limit(days)
@@ -104,8 +107,8 @@ def daily_revenue_by_partner(payments: DataFrame, bookings: DataFrame, slots: Da
 
 def daily_reservations(bookings: DataFrame, days: int = 30) -> DataFrame:
     """Platform bookings per creation date for the latest `days` dates with bookings."""
-    per_day = (one_per_id(bookings.select("id", "created_at")
-                          .where(F.col("created_at").isNotNull()), "bookings")
+    found = since_latest_dates(bookings.where(F.col("created_at").isNotNull()), "created_at", days)
+    per_day = (one_per_id(found.select("id", "created_at"), "bookings")
                .groupBy(day_of("created_at").alias("day"))
                .agg(F.count(F.lit(1)).alias("total_reservations")))
     return per_day.orderBy(F.desc("day")).limit(days)

@@ -29,8 +29,7 @@ Reader = Callable[[str], DataFrame]
 
 
 def _error_text(exc: BaseException) -> str:
-    text = str(exc).strip().splitlines()
-    return text[0][:500] if text else type(exc).__name__
+    return str(exc).strip() or type(exc).__name__
 
 
 def data_population_check(spark: SparkSession, read: Reader,

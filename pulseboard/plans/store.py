@@ -63,15 +63,15 @@ def read_quarantine(spark: SparkSession, store: str, name: str) -> DataFrame | N
     return spark.read.parquet(*paths) if paths else None
 
 
+def is_loaded(spark: SparkSession, store: str, name: str, batch_id: str) -> bool:
+    """Whether this batch has finished."""
+    return _first_committed(spark, f"{store}/_counts/{name}/batch={batch_id}") is not None
+
+
 def load_into_store(spark: SparkSession, store: str, name: str, raw: DataFrame, batch_id: str,
-                    parents: dict[str, DataFrame] | None = None, check_target: bool = True
-                    ) -> DataFrame:
+                    parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Validate `raw` against the store's current table and append the accepted rows.
 
-    With `check_target` off the caller guarantees that no id of `raw` is stored yet and
-    the table has no conflict key (a stream de-duplicating ids in its state store), so the
-    stored table is not read.
-
     Returns the batch's counts row. If this batch already finished, nothing is written
     and the recorded counts are returned; if its rows committed but its counts did not,
     the committed rows are kept and only the counts are recorded.
@@ -85,7 +85,7 @@ def load_into_store(spark: SparkSession, store: str, name: str, raw: DataFrame,
     if path is None:
         path = f"{batch_dir}/a={uuid.uuid4().hex}"
         # Nothing stored yet means nothing to conflict with: skip the target joins.
-        stored = check_target and bool(_outcome_paths(spark, store, name, ACCEPTED))
+        stored = bool(_outcome_paths(spark, store, name, ACCEPTED))
         target = read_store_table(spark, store, name) if stored else None
         labelled = validate_batch(raw, name, target, parents).labelled
         labelled.write.mode("errorifexists").partitionBy(OUTCOME).parquet(path)

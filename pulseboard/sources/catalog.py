@@ -7,6 +7,7 @@ registry's schema. Declaring again leaves existing tables and their rows untouch
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from pulseboard.sources.schema import REPORT_ORDER, table
 
@@ -14,21 +15,26 @@ DATABASE = "marketplace"
 
 
 def declare_tables(spark: SparkSession, location: str, database: str = DATABASE,
-                   names=REPORT_ORDER) -> DataFrame:
+                   names=REPORT_ORDER, files: dict[str, StructType] | None = None) -> DataFrame:
     """Create the database and any missing table; return the declared columns.
 
     One row per column, in file order: table_name, ordinal (1-based), column_name,
-    data_type (Spark type name) and nullable (false for id and not-null columns).
+    data_type (Spark type name) and nullable (false for id and not-null columns). With
+    `files`, the schemas of the tables' raw files, columns and types come from there, and a
+    column that the registry does not know is nullable.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     rows = []
     for name in names:
-        spec = table(name)
+        declared = table(name).schema
+        required = {f.name for f in declared.fields if not f.nullable}
+        schema = StructType([StructField(f.name, f.dataType, f.name not in required)
+                             for f in (files or {}).get(name, declared).fields])
         full = f"{database}.{name}"
         if not spark.catalog.tableExists(full):
             spark.catalog.createTable(full, path=f"{location.rstrip('/')}/{name}",
-                                      source="parquet", schema=spec.schema)
-        for i, f in enumerate(spec.schema.fields, start=1):
+                                      source="parquet", schema=schema)
+        for i, f in enumerate(schema.fields, start=1):
             rows.append((name, i, f.name, f.dataType.simpleString(), f.nullable))
     return spark.createDataFrame(
         rows, "table_name string, ordinal int, column_name string, data_type string, "

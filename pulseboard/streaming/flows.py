@@ -22,13 +22,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.functions.core import CHECKIN, PAID, day_of, midnight
+from pulseboard.functions.core import CHECKIN, PAID, day_of
 from pulseboard.plans.common import payments_by_partner
 from pulseboard.plans.platform import FUNNEL_STEPS
-from pulseboard.plans.store import load_into_store, read_store_table
+from pulseboard.plans.store import is_loaded, load_into_store, read_store_table
 from pulseboard.sources.io import is_file
 from pulseboard.sources.schema import table
-from pulseboard.streaming.incremental import RunningTotal, merge_batch, read_totals
+from pulseboard.streaming.incremental import RunningTotal, last_batch, merge_batch, read_totals
 
 CHECKINS_PER_PARTNER_DAY = RunningTotal(units=("id",), groups=("partner_id", "day"),
                                         value="total_checkins")
@@ -65,6 +65,12 @@ def run_stream(spark: SparkSession, source: str, name: str, checkpoint: str,
     query.awaitTermination()
 
 
+def consume(batch: DataFrame) -> None:
+    """Evaluate a batch that was merged before the stream stopped. The stream's state must
+    move past it as well, or the next start fails."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 # --- unit rows of each running metric ----------------------------------------
 
 def checkin_units(visits: DataFrame) -> DataFrame:
@@ -119,14 +125,15 @@ def ingest_stream(spark: SparkSession, source: str, name: str, store: str,
                   parents: dict[str, DataFrame], max_files: int | None = None) -> DataFrame:
     """Stream raw rows of table `name` into the store with the table's load rules.
 
-    Repeated ids are dropped by the stream's de-duplication state, so a batch is checked
-    against the stored table only when the table has a conflict key to enforce.
+    Every batch is checked against the stored table, which may hold rows that other loads
+    brought. Its batch ids are its own.
     """
-    needs_target = table(name).conflict_key is not None
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_into_store(spark, store, name, batch, f"{batch_id:012d}", parents,
-                        check_target=needs_target)
+        stream_id = f"stream-{batch_id:012d}"
+        if is_loaded(spark, store, name, stream_id):
+            consume(batch)
+        else:
+            load_into_store(spark, store, name, batch, stream_id, parents)
 
     run_stream(spark, source, name, f"{store}/_streams/{name}", handle, max_files,
                prepare=lambda s: s.dropDuplicates(["id"]))
@@ -142,7 +149,8 @@ def running_total_stream(spark: SparkSession, source: str, name: str, state: str
     key before the batch is merged into the totals.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, state, spec, batch, batch_id, check_seen=False)
+        if not merge_batch(spark, state, spec, batch, batch_id, check_seen=False):
+            consume(batch)
 
     run_stream(spark, source, name, f"{state}/_stream", handle, max_files,
                prepare=lambda s: units(s).dropDuplicates(list(spec.units)))
@@ -153,22 +161,26 @@ def upsert_daily_revenue(payments: DataFrame, bookings: DataFrame, slots: DataFr
                          state: str, batch_days: int = 91) -> DataFrame:
     """Merge payments into per-(partner, day) paid revenue in arrival batches.
 
-    Batches are consecutive `batch_days` spans of `updated_at` (arrival time); a batch
-    already merged is skipped, so the job can be rerun after a stop. The final table is
-    the same whatever the batch size.
+    Batches are consecutive `batch_days` spans of `updated_at` (arrival time). The state
+    keeps the latest arrival merged, and a run takes every payment from there on; those
+    of that very moment are taken again and dropped by their ids. So the job can be rerun
+    after a stop or when more payments have arrived, and the final table is the same
+    whatever the batch size.
     """
     spark = payments.sparkSession
-    span = payments.agg(F.min("updated_at").alias("lo"), F.max("updated_at").alias("hi")).collect()[0]
-    if span["lo"] is not None:
-        start = span["lo"].date()
-        n = (span["hi"].date() - start).days // batch_days + 1
-        for k in range(n):
-            lo = start + dt.timedelta(days=k * batch_days)
-            hi = lo + dt.timedelta(days=batch_days)
-            part = payments.where((F.col("updated_at") >= midnight(lo))
-                                  & (F.col("updated_at") < midnight(hi)))
-            merge_batch(spark, state, REVENUE_PER_PARTNER_DAY,
-                        revenue_units(part, bookings, slots), k)
+    number, mark = last_batch(spark, state) or (-1, None)
+    if mark is not None:
+        payments = payments.where(F.col("updated_at") >= F.lit(mark).cast("timestamp_ntz"))
+    span = payments.agg(F.min("updated_at").alias("lo"), F.max("updated_at").alias("hi")).first()
+    lo = span["lo"]
+    while lo is not None and lo <= span["hi"]:
+        hi = dt.datetime.combine(lo.date(), dt.time()) + dt.timedelta(days=batch_days)
+        part = payments.where((F.col("updated_at") >= F.lit(lo).cast("timestamp_ntz"))
+                              & (F.col("updated_at") < F.lit(hi).cast("timestamp_ntz")))
+        number += 1
+        merge_batch(spark, state, REVENUE_PER_PARTNER_DAY, revenue_units(part, bookings, slots),
+                    number, mark=min(hi, span["hi"]))
+        lo = hi
     out = read_totals(spark, state, REVENUE_PER_PARTNER_DAY)
     if out is None:
         return spark.createDataFrame([], "partner_id bigint, day date, total_revenue decimal(20,2)")

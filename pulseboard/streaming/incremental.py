@@ -70,6 +70,16 @@ def read_totals(spark: SparkSession, state: str, spec: RunningTotal) -> DataFram
     return spark.read.parquet(f"{versions[-1][1]}/totals")
 
 
+def last_batch(spark: SparkSession, state: str) -> tuple[int, object] | None:
+    """The number and the mark of the last committed batch (None before the first)."""
+    versions = _versions(spark, state)
+    if not versions:
+        return None
+    number, path = versions[-1]
+    mark = f"{path}/mark"
+    return number, spark.read.parquet(mark).first()["mark"] if path_exists(spark, mark) else None
+
+
 def _read_seen(spark: SparkSession, state: str, schema: StructType) -> DataFrame:
     """The seen-unit table, read with its known schema (a batch without new units writes
     no data files, so the schema cannot be inferred from them)."""
@@ -101,13 +111,14 @@ def _null_safe_anti(df: DataFrame, seen: DataFrame, cols: Sequence[str]) -> Data
 
 
 def merge_batch(spark: SparkSession, state: str, spec: RunningTotal, batch: DataFrame,
-                batch_no: int, check_seen: bool = True) -> bool:
+                batch_no: int, check_seen: bool = True, mark: object = None) -> bool:
     """Merge one batch of unit rows (units + groups + value columns) into the state.
 
     Returns False when this batch number had already committed (nothing is done).
     Batches must be merged in increasing batch number. With `check_seen` off, the caller
     guarantees that no unit of the batch was merged before (a stream that de-duplicates
-    in its state store), and the batch is not compared with earlier units.
+    in its state store), and the batch is not compared with earlier units. `mark` is kept
+    with the batch: how far the caller has read its source (see `last_batch`).
     """
     if any(n == batch_no for n, _p in _versions(spark, state)):
         return False
@@ -132,5 +143,7 @@ def merge_batch(spark: SparkSession, state: str, spec: RunningTotal, batch: Data
         previous.unionByName(increments)
         .groupBy(*spec.groups).agg(F.sum(spec.value).cast(spec.value_type).alias(spec.value)))
     totals.write.mode("errorifexists").parquet(f"{path}/totals")
+    if mark is not None:
+        spark.createDataFrame([(mark,)], "mark timestamp_ntz").write.parquet(f"{path}/mark")
     mark_committed(spark, path, MARKER)
     return True

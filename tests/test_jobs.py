@@ -370,3 +370,51 @@ def test_campaign_participation_against_pandas(spark):
     merged = c.merge(p, left_on="id", right_on="campaign_id", how="left")
     want = merged.groupby(["client_id_x", "name"])["user_id"].count().to_dict()
     assert got == {(int(k[0]), k[1]): int(v) for k, v in want.items()}
+
+
+def test_upsert_daily_revenue_takes_later_arrivals(spark, scratch):
+    import datetime as dt
+    folder = data_dir("sf0.001")
+    p, b, s = (read_table(spark, folder, n) for n in ("payments", "bookings", "partner_slots"))
+    early = p.where(F.col("updated_at") < F.lit(dt.date(2025, 11, 15)).cast("timestamp_ntz"))
+    flows.upsert_daily_revenue(early, b, s, f"{scratch}/state")
+    merged = flows.upsert_daily_revenue(p, b, s, f"{scratch}/state")
+    expected = jobs.partner_revenue_per_day(spark, folder).select("partner_id", "day", "total_revenue")
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_streaming_into_a_filled_store_adds_only_new_rows(spark, scratch):
+    folder = data_dir("sf0.001")
+    visits = read_table(spark, folder, "visits")
+    parents = {n: read_table(spark, folder, n) for n in ("members", "partners")}
+    load_into_store(spark, scratch, "visits", visits.where("id % 2 = 0"), "000000000000", parents)
+    found = flows.ingest_stream(spark, f"{folder}/visits.parquet", "visits", scratch, parents)
+    assert sorted(r["id"] for r in found.collect()) == sorted(
+        r["id"] for r in data_jobs.load_visits(spark, folder).collect())
+
+
+def test_stream_restarts_after_a_stop_between_merge_and_commit(spark, scratch):
+    """Without its last commit file, a stream replays a batch that was merged already."""
+    import pathlib
+    folder = data_dir("sf0.001")
+    _write_chunks(spark, "visits", _arrival_chunks(spark, folder, "visits", 2)[:1], f"{scratch}/src", 0)
+    args = (spark, f"{scratch}/src/*", "visits", f"{scratch}/state", flows.CHECKINS_PER_PARTNER_DAY,
+            flows.checkin_units)
+    first = sorted(flows.running_total_stream(*args).collect())
+    commits = pathlib.Path(f"{scratch}/state/_stream/commits")
+    last = max((f for f in commits.iterdir() if f.name.isdigit()), key=lambda f: int(f.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+    assert sorted(flows.running_total_stream(*args).collect()) == first
+
+
+def test_published_companies_hold_each_created_one_once(spark):
+    from pulseboard.sources.io import output_root, read_published
+    folder = data_dir("sf0.1")
+    created = [r["cnpj"] for r in data_jobs.get_or_create_companies(spark, folder).where("created").collect()]
+    table_now = read_published(spark, output_root(spark), "companies")
+    counts = Counter(r["cnpj"] for r in table_now.collect())
+    assert created and all(counts[c] == 1 for c in created)
+    known, _new = lifecycle.known_and_new_companies(table_now)
+    _mapping, again = lifecycle.get_or_create_companies(table_now)
+    assert sorted(map(str, known.unionByName(again).collect())) == sorted(map(str, table_now.collect()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.core import round_half_even_ratio, since
 from pulseboard.operators.relational import (
-    dense_index, first_per_key, latest_k_per_group, share_of_total, to_series,
+    dense_index, latest_k_per_group, share_of_total, to_series,
 )
 from pulseboard.operators.tables import index_by_key
 from pulseboard.plans.lifecycle import sample_exact
@@ -61,14 +61,6 @@ def test_to_series_orders_labels_and_values_together(spark):
     assert r["values"] == [3.0, 2.0, 1.0]
 
 
-def test_first_per_key_keeps_smallest_id_under_a_hot_key(spark):
-    rows = [(i, "hot" if i % 3 else f"k{i}") for i in range(1, 301)]
-    df = spark.createDataFrame(rows, "id long, k string")
-    out = first_per_key(df, ["k"]).collect()
-    got = {r["k"]: r["id"] for r in out}
-    assert got["hot"] == 1 and len(got) == 1 + 100
-
-
 def test_dense_index_is_dense_and_ordered_across_partitions(spark):
     # Clustered keys with far outliers: partitions must still be balanced and ordered.
     ids = [7, 3, 100, 55, 56, 999, 1000, 4, 250, 10 ** 15, 10 ** 15 + 3, -(10 ** 12)]
