@@ -61,7 +61,12 @@ class Encoder:
     def _by_word(self, texts: list[str]) -> list[bytes]:
         cut = [_piece.findall(t) for t in texts]
         new = {p for pieces in cut for p in set(pieces) if p not in self.known}
-        self.known.fresh = dict(zip(new, self._encode(list(new))))
+        # A sign behind a letter is a token of its own: "word," has the ids of "word" and ",".
+        stems = {p: p[:-1] for p in new if p[-1] in ".," and p[-2:-1].isalpha()}
+        alone = [p for p in {stems.get(p, p) for p in new} | {".", ","} if p not in self.known]
+        self.known.fresh = dict(zip(alone, self._encode(alone)))
+        ids_of = self.known.__getitem__
+        self.known.fresh |= {p: ids_of(stem) + ids_of(p[-1]) for p, stem in stems.items()}
         self.known.update(islice(self.known.fresh.items(), max(0, MAX_WORDS - len(self.known))))
         result = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
         whole = [i for i, t in enumerate(texts) if _rare_space.search(t)]
