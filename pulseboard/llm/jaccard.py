@@ -105,19 +105,23 @@ def _differ_little(percent: int) -> Column:
     return differing <= F.col("x.size") + F.col("y.size") - 2 * _shared(percent)
 
 
+def _perhaps_in(ids: DataFrame) -> Callable[[str], Column]:
+    """A test for long columns that holds for every value in the column `doc` of `ids`, and
+    by chance for a few others. It spares most texts a shuffle."""
+    def hashed(doc: pd.Series) -> np.ndarray:
+        return mix(doc.to_numpy(np.int64).view(np.uint64))
+
+    used = ids.sparkSession.sparkContext.broadcast(_frequency_levels(ids, lambda b: hashed(b["doc"])))
+    return F.pandas_udf(lambda doc: pd.Series(
+        used.value[hashed(doc) >> np.uint64(64 - CELL_BITS)] > 0), "boolean")
+
+
 def _links(texts: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts really reach the threshold.
 
     Only texts whose id falls into a cell used by the pairs are shuffled to them.
     """
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc"))
-    used = texts.sparkSession.sparkContext.broadcast(_frequency_levels(
-        ids, lambda batch: mix(batch["doc"].to_numpy(np.int64).view(np.uint64))))
-
-    @F.pandas_udf("boolean")
-    def is_used(doc: pd.Series) -> pd.Series:
-        cells = mix(doc.to_numpy(np.int64).view(np.uint64)) >> np.uint64(64 - CELL_BITS)
-        return pd.Series(used.value[cells] > 0)
+    is_used = _perhaps_in(pairs.select(F.explode(F.array("a", "b")).alias("doc")))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, a = None, None
@@ -158,9 +162,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                           .join(classes, ["sum", "xor", "size"], "left")
                           .select("doc", "size", "rep"))
 
-    postings = sets.select("doc", "size", F.posexplode("prefix").alias("pos", "gram"))
+    postings = sets.select("doc", F.posexplode("prefix").alias("pos", "gram"))
     repeated = postings.groupBy("gram").count().where("count > 1").select("gram")
-    reps = members.where("doc = rep").select("doc")
+    reps = members.where("doc = rep").select("doc", "size")
     joined = materialize(postings.join(repeated, "gram").join(reps, "doc"))
     described = sets.select("doc", "size", *PARITY)
 
@@ -200,5 +204,9 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   n: int = 5, percent: int = 80) -> DataFrame:
     """`docs` without near duplicates: of each group, the document with the smallest id
     stays. All columns are kept; documents without words all stay."""
-    kept = near_duplicates(docs, id_col, text_col, n, percent).where("doc_id = component_id")
-    return docs.join(kept.select(F.col("doc_id").alias(id_col)), id_col, "left_semi")
+    groups = near_duplicates(docs, id_col, text_col, n, percent)
+    copies = materialize(groups.where("doc_id != component_id").select(F.col("doc_id").alias("doc")))
+    perhaps = _perhaps_in(copies)(F.col(id_col).cast("long"))
+    return docs.where(~perhaps).unionByName(
+        docs.where(perhaps).join(copies.select(F.col("doc").alias(id_col)), id_col, "left_anti")
+        .select(*docs.columns))
