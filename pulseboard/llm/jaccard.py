@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.llm.components import connected_components
-from pulseboard.llm.tally import tally
+from pulseboard.llm.tally import BATCH_ROWS, tally
 from pulseboard.llm.words import mix, windows, word_hashes
 from pulseboard.sources.io import materialize
 
@@ -64,7 +64,7 @@ def _sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
     levels = spark.sparkContext.broadcast(_frequency_levels(texts.select("text"), grams))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (b.iloc[i:i + BATCH_ROWS] for b in batches for i in range(0, len(b), BATCH_ROWS)):
             rows = []
             for doc, words in zip(batch["doc"], _lowered(batch["text"])):
                 s = _shingles(words, n)

@@ -15,6 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 PARTS = 64
+BATCH_ROWS = 1000       # turned into cells at a time
 
 
 def tally(rows: DataFrame, cells_of: Callable[[pd.DataFrame], np.ndarray], size: int,
@@ -33,7 +34,8 @@ def tally(rows: DataFrame, cells_of: Callable[[pd.DataFrame], np.ndarray], size:
         counts, seen = np.zeros(size, np.uint32), False
         for batch in batches:
             seen = True
-            np.add.at(counts, cells_of(batch), np.uint32(1))
+            for first in range(0, len(batch), BATCH_ROWS):
+                np.add.at(counts, cells_of(batch.iloc[first:first + BATCH_ROWS]), np.uint32(1))
         if seen:
             pack = zstandard.ZstdCompressor(level=1).compress
             yield pd.DataFrame({"part": range(PARTS),
