@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.gamification import campaigns as camp
-from pulseboard.plans import approx, lifecycle, quality
+from pulseboard.plans import accounts, approx, lifecycle, quality
 from pulseboard.plans.store import load_into_store, read_store_table, store_counts
 from pulseboard.sources.io import (
-    mark_committed, new_version, output_root, publish_table, publish_tables, read_published,
+    mark_committed, new_version, output_root, publish_current, publish_table, publish_tables, read_published,
     read_table, table_path,
 )
-from pulseboard.sources.schema import REPORT_ORDER, load_order, table
+from pulseboard.sources.schema import APP_TABLES, REPORT_ORDER, load_order, table
 from pulseboard.streaming import flows
 
 log = logging.getLogger("pulseboard")
@@ -245,11 +245,15 @@ def enrol_in_campaigns(spark: SparkSession, root: str) -> DataFrame:
         "campaign_id")
 
 
-def campaign_participation(spark: SparkSession, root: str) -> DataFrame:
-    """Participants per campaign name for each client."""
-    campaigns, participation = camp.enrol_in_campaigns(
-        _r(spark, root, "company_staff"), _r(spark, root, "members"))
-    return camp.campaign_participation(campaigns, participation)
+def merge_duplicate_members(spark: SparkSession, root: str) -> DataFrame:
+    """Merge members who signed up twice and move what they did to the account that is kept.
+
+    Writes a whole new set of tables, which `current_tables` finds once all are complete.
+    """
+    tables = {n: _r(spark, root, n) for n in (*REPORT_ORDER, *APP_TABLES)}
+    report, new = accounts.merge_members(tables)
+    publish_current({**tables, **new}, output_root(spark))
+    return report
 
 
 def delete_members_cascade(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 # Status and type values that the metrics compare exactly (case and spaces matter).
 PAID = "PAID"
+CONFIRMED = "CONFIRMED"
+CANCELED = "CANCELED"
 CHECKIN = "CHECKIN"
 FINISHED = "FINISHED"
 NPS_PARTNER = "NPS_PARTNER"

@@ -3,7 +3,10 @@
 A campaign is created for every client with active collaborators, and each collaborator
 joins it with a fixed probability decided by a seeded hash of (user, client), so the
 enrolment is repeatable and independent of partitioning. Participation and mission
-completions are then counted per name with zeros kept.
+completions are counted per name with zeros kept.
+
+Campaigns and missions are rows of `challenges`; what members did is in `achievements`. An
+achievement that was sent again under a new id counts once.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulseboard.operators.relational import one_per_id
 from pulseboard.operators.tables import index_by_key
 from pulseboard.plans.lifecycle import active_collaborators
 
@@ -18,6 +22,51 @@ from pulseboard.plans.lifecycle import active_collaborators
 CAMPAIGN_NAME = "Campanha de Saúde Trimestral"
 
 
+def missions(challenges: DataFrame) -> DataFrame:
+    """(id, name) of the missions that are open to all members."""
+    return challenges.where(F.col("kind") == "MISSION").select("id", "name")
+
+
+def client_campaigns(challenges: DataFrame) -> DataFrame:
+    """(id, client_id, name) of the campaigns that belong to a client."""
+    return (challenges.where((F.col("kind") == "CAMPAIGN") & F.col("client_id").isNotNull())
+            .select("id", "client_id", "name"))
+
+
+def _achieved(achievements: DataFrame, challenge: str) -> DataFrame:
+    return (achievements.where(F.col("user_id").isNotNull() & F.col("challenge_id").isNotNull())
+            .select("user_id", F.col("challenge_id").alias(challenge)).distinct())
+
+
+def completions(achievements: DataFrame) -> DataFrame:
+    """(user_id, mission_id): each member's completed challenges."""
+    return _achieved(achievements, "mission_id")
+
+
+def participants(achievements: DataFrame) -> DataFrame:
+    """(user_id, campaign_id): each member's joined challenges."""
+    return _achieved(achievements, "campaign_id")
+
+
+def stamps(achievements: DataFrame) -> DataFrame:
+    """(user_id), one row per stamp earned."""
+    return (achievements.where(F.col("user_id").isNotNull() & F.col("stamp_id").isNotNull())
+            .select("user_id", "stamp_id", "achieved_at").distinct().select("user_id"))
+
+
+def ranks(achievements: DataFrame) -> DataFrame:
+    """(user_id, points) of the highest level each member reached; levels are never lost."""
+    return (achievements.where(F.col("user_id").isNotNull() & F.col("level").isNotNull())
+            .groupBy("user_id").agg(F.max("level_points").alias("points")))
+
+
+def measurements(health_readings: DataFrame) -> DataFrame:
+    """(user_id, name, value, recorded_at) of every health reading, each id once."""
+    return one_per_id(health_readings.select("id", "user_id", "health_point", "value", "recorded_at"),
+                      "health_readings").select(
+        "user_id", F.col("health_point").alias("name"), "value", "recorded_at")
+
+
 def _uniform(seed: int, *cols: str):
     """A value in [0, 1) from a seeded 64-bit hash of `cols` (uniform over the keys)."""
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])

@@ -3,16 +3,28 @@
 These are the entry points a scheduler calls. Each reads the tables it needs with their
 declared schemas and returns the job's result as a lazy DataFrame; jobs whose purpose is
 to publish a table also write it (see `pulseboard.sources.io.publish_table`) before
-returning what they wrote.
+returning what they wrote. Jobs that take `**params` accept the parameters of the plan they
+run: the reporting date `as_of`, the number of `days`, or the id of one partner, client or
+member.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pulseboard.plans import client, member, operations, partner, platform, reporting
+from pulseboard.functions.core import to_date_value
+from pulseboard.gamification import campaigns
+from pulseboard.plans import (
+    attendance, churn, client, dashboard, history, member, operations, partner, platform, reporting,
+)
 from pulseboard.sources.io import output_root, read_table
 
+log = logging.getLogger("pulseboard")
+
 
 def _r(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
@@ -20,41 +32,41 @@ def _r(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 # --- platform ---------------------------------------------------------------
 
-def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+def daily_active_users(spark: SparkSession, root: str, **params) -> DataFrame:
     """Distinct visiting members per day over the last 30 days, newest first."""
-    return platform.daily_active_users(_r(spark, root, "visits"))
+    return platform.daily_active_users(_r(spark, root, "visits"), **params)
 
 
-def daily_checkins(spark: SparkSession, root: str) -> DataFrame:
+def daily_checkins(spark: SparkSession, root: str, **params) -> DataFrame:
     """Platform check-ins per day for the latest 30 days that have any."""
-    return platform.daily_checkins(_r(spark, root, "visits"))
+    return platform.daily_checkins(_r(spark, root, "visits"), **params)
 
 
-def daily_checkins_by_partner(spark: SparkSession, root: str) -> DataFrame:
+def daily_checkins_by_partner(spark: SparkSession, root: str, **params) -> DataFrame:
     """Each partner's check-ins per day over its latest 30 days with check-ins."""
-    return platform.daily_checkins_by_partner(_r(spark, root, "visits"))
+    return platform.daily_checkins_by_partner(_r(spark, root, "visits"), **params)
 
 
-def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+def daily_revenue(spark: SparkSession, root: str, **params) -> DataFrame:
     """Platform paid revenue per payment day for the latest 30 days with revenue."""
-    return platform.daily_revenue(_r(spark, root, "payments"))
+    return platform.daily_revenue(_r(spark, root, "payments"), **params)
 
 
-def daily_revenue_by_partner(spark: SparkSession, root: str) -> DataFrame:
+def daily_revenue_by_partner(spark: SparkSession, root: str, **params) -> DataFrame:
     """Each partner's paid revenue per day over its latest 30 days with revenue."""
     return platform.daily_revenue_by_partner(
-        _r(spark, root, "payments"), _r(spark, root, "bookings"), _r(spark, root, "partner_slots"))
+        _r(spark, root, "payments"), _r(spark, root, "bookings"), _r(spark, root, "partner_slots"), **params)
 
 
-def daily_reservations(spark: SparkSession, root: str) -> DataFrame:
+def daily_reservations(spark: SparkSession, root: str, **params) -> DataFrame:
     """Platform bookings per creation day for the latest 30 days with bookings."""
-    return platform.daily_reservations(_r(spark, root, "bookings"))
+    return platform.daily_reservations(_r(spark, root, "bookings"), **params)
 
 
-def daily_reservations_by_partner(spark: SparkSession, root: str) -> DataFrame:
+def daily_reservations_by_partner(spark: SparkSession, root: str, **params) -> DataFrame:
     """Each partner's bookings per creation day over its latest 30 such days."""
     return platform.daily_reservations_by_partner(
-        _r(spark, root, "bookings"), _r(spark, root, "partner_slots"))
+        _r(spark, root, "bookings"), _r(spark, root, "partner_slots"), **params)
 
 
 def platform_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -78,20 +90,20 @@ def new_members_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return platform.new_members(_r(spark, root, "members"), "hour")
 
 
-def active_users(spark: SparkSession, root: str) -> DataFrame:
+def active_users(spark: SparkSession, root: str, **params) -> DataFrame:
     """Distinct visiting members over the last 1, 7 and 30 days."""
-    return platform.active_users(_r(spark, root, "visits"))
+    return platform.active_users(_r(spark, root, "visits"), **params)
 
 
-def retention_d1_d7_d30(spark: SparkSession, root: str) -> DataFrame:
+def retention_d1_d7_d30(spark: SparkSession, root: str, **params) -> DataFrame:
     """Day-1, day-7 and day-30 sign-up cohorts and how many of them visited today."""
-    return platform.retention(_r(spark, root, "members"), _r(spark, root, "visits"))
+    return platform.retention(_r(spark, root, "members"), _r(spark, root, "visits"), **params)
 
 
-def revenue_by_zip(spark: SparkSession, root: str) -> DataFrame:
+def revenue_by_zip(spark: SparkSession, root: str, **params) -> DataFrame:
     """The ten postcodes with the most all-time paid revenue."""
     return platform.revenue_by_zip(
-        _r(spark, root, "payments"), _r(spark, root, "bookings"), _r(spark, root, "members"))
+        _r(spark, root, "payments"), _r(spark, root, "bookings"), _r(spark, root, "members"), **params)
 
 
 def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -99,15 +111,15 @@ def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
     return platform.conversion_funnel(_r(spark, root, "site_events"))
 
 
-def ltv_cac(spark: SparkSession, root: str) -> DataFrame:
+def ltv_cac(spark: SparkSession, root: str, **params) -> DataFrame:
     """Lifetime revenue per member and recent ad spend per recently signed-up member."""
     return platform.ltv_cac(
-        _r(spark, root, "payments"), _r(spark, root, "members"), _r(spark, root, "ad_spend"))
+        _r(spark, root, "payments"), _r(spark, root, "members"), _r(spark, root, "ad_spend"), **params)
 
 
-def active_days_histogram(spark: SparkSession, root: str) -> DataFrame:
+def active_days_histogram(spark: SparkSession, root: str, **params) -> DataFrame:
     """Members by number of distinct check-in days in the last 7 days."""
-    return platform.active_days_histogram(_r(spark, root, "visits"))
+    return platform.active_days_histogram(_r(spark, root, "visits"), **params)
 
 
 # --- partner ----------------------------------------------------------------
@@ -117,27 +129,27 @@ def list_partners(spark: SparkSession, root: str) -> DataFrame:
     return partner.list_partners(_r(spark, root, "partners"))
 
 
-def reservation_status(spark: SparkSession, root: str) -> DataFrame:
+def reservation_status(spark: SparkSession, root: str, **params) -> DataFrame:
     """Each partner's all-time bookings per status."""
-    return partner.reservation_status(_r(spark, root, "bookings"), _r(spark, root, "partner_slots"))
+    return partner.reservation_status(_r(spark, root, "bookings"), _r(spark, root, "partner_slots"), **params)
 
 
-def reservation_status_share(spark: SparkSession, root: str) -> DataFrame:
+def reservation_status_share(spark: SparkSession, root: str, **params) -> DataFrame:
     """Each booking status's share of its partner's bookings."""
     return partner.reservation_status_share(
-        _r(spark, root, "bookings"), _r(spark, root, "partner_slots"))
+        _r(spark, root, "bookings"), _r(spark, root, "partner_slots"), **params)
 
 
-def occupation_by_hour(spark: SparkSession, root: str) -> DataFrame:
+def occupation_by_hour(spark: SparkSession, root: str, **params) -> DataFrame:
     """Each partner's all-time bookings per class hour."""
-    return partner.occupation_by_hour(_r(spark, root, "bookings"), _r(spark, root, "partner_slots"))
+    return partner.occupation_by_hour(_r(spark, root, "bookings"), _r(spark, root, "partner_slots"), **params)
 
 
-def partner_overview(spark: SparkSession, root: str) -> DataFrame:
+def partner_overview(spark: SparkSession, root: str, **params) -> DataFrame:
     """Each partner's mean rating and paid transfers of the last 30 days."""
     return partner.partner_overview(
         _r(spark, root, "partners"), _r(spark, root, "feedback"), _r(spark, root, "payments"),
-        _r(spark, root, "bookings"), _r(spark, root, "partner_slots"))
+        _r(spark, root, "bookings"), _r(spark, root, "partner_slots"), **params)
 
 
 # --- corporate clients ------------------------------------------------------
@@ -147,65 +159,94 @@ def list_clients(spark: SparkSession, root: str) -> DataFrame:
     return client.list_clients(_r(spark, root, "companies"))
 
 
-def client_engagement(spark: SparkSession, root: str) -> DataFrame:
+def client_engagement(spark: SparkSession, root: str, **params) -> DataFrame:
     """Each client's collaborators, those active in 30 days, and the uptake percentage."""
     return client.client_engagement(
-        _r(spark, root, "companies"), _r(spark, root, "company_staff"), _r(spark, root, "visits"))
+        _r(spark, root, "companies"), _r(spark, root, "company_staff"), _r(spark, root, "visits"), **params)
 
 
-def cost_per_collaborator(spark: SparkSession, root: str) -> DataFrame:
+def cost_per_collaborator(spark: SparkSession, root: str, **params) -> DataFrame:
     """Each client's collaborators' all-time paid revenue per recently active collaborator."""
     return client.cost_per_collaborator(
         _r(spark, root, "companies"), _r(spark, root, "company_staff"),
         _r(spark, root, "payments"), _r(spark, root, "bookings"), _r(spark, root, "members"),
-        _r(spark, root, "visits"))
+        _r(spark, root, "visits"), **params)
 
 
-def risk_score_variation(spark: SparkSession, root: str) -> DataFrame:
+def risk_score_variation(spark: SparkSession, root: str, **params) -> DataFrame:
     """Each client's mean earliest and latest risk score over the last 35 days."""
     return client.risk_score_variation(
         _r(spark, root, "companies"), _r(spark, root, "company_staff"),
-        _r(spark, root, "risk_scores"))
+        _r(spark, root, "risk_scores"), **params)
 
 
-def risk_score_delta(spark: SparkSession, root: str) -> DataFrame:
+def risk_score_delta(spark: SparkSession, root: str, **params) -> DataFrame:
     """Each client's change of mean risk score over the last 35 days."""
     return client.risk_score_delta(
         _r(spark, root, "companies"), _r(spark, root, "company_staff"),
-        _r(spark, root, "risk_scores"))
+        _r(spark, root, "risk_scores"), **params)
 
 
-def engagement_split(spark: SparkSession, root: str) -> DataFrame:
+def engagement_split(spark: SparkSession, root: str, **params) -> DataFrame:
     """Active and inactive collaborators of each client with any."""
     return client.engagement_split(
-        _r(spark, root, "companies"), _r(spark, root, "company_staff"), _r(spark, root, "visits"))
+        _r(spark, root, "companies"), _r(spark, root, "company_staff"), _r(spark, root, "visits"), **params)
 
 
 # --- members ----------------------------------------------------------------
 
-def list_members(spark: SparkSession, root: str) -> DataFrame:
+def list_members(spark: SparkSession, root: str, **params) -> DataFrame:
     """The first 100 active members by name."""
-    return member.list_members(_r(spark, root, "members"))
+    return member.list_members(_r(spark, root, "members"), **params)
 
 
-def member_activity(spark: SparkSession, root: str) -> DataFrame:
+def member_activity(spark: SparkSession, root: str, **params) -> DataFrame:
     """Each member's check-ins per day over the last 30 days."""
-    return member.member_activity(_r(spark, root, "visits"))
+    return member.member_activity(_r(spark, root, "visits"), **params)
 
 
-def activity_calendar(spark: SparkSession, root: str) -> DataFrame:
+def activity_calendar(spark: SparkSession, root: str, **params) -> DataFrame:
     """A zero-filled 30-day check-in calendar for each recently active member."""
-    return member.activity_calendar(_r(spark, root, "visits"))
+    return member.activity_calendar(_r(spark, root, "visits"), **params)
+
 
+def _progress(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    achievements = _r(spark, root, "achievements")
+    return {"stamps": campaigns.stamps(achievements), "ranks": campaigns.ranks(achievements),
+            "health": campaigns.measurements(_r(spark, root, "health_readings"))}
 
-def member_gamification_stats(spark: SparkSession, root: str) -> DataFrame:
+
+def member_gamification_stats(spark: SparkSession, root: str, **params) -> DataFrame:
     """Each member's stamps, rank points, active minutes and calories."""
-    return member.member_gamification_stats(_r(spark, root, "members"), _r(spark, root, "visits"))
+    return member.member_gamification_stats(
+        _r(spark, root, "members"), _r(spark, root, "visits"), **_progress(spark, root), **params)
 
 
-def member_scorecard(spark: SparkSession, root: str) -> DataFrame:
+def member_scorecard(spark: SparkSession, root: str, **params) -> DataFrame:
     """Each member's recent check-ins, weekly mean and gamification totals."""
-    return member.member_scorecard(_r(spark, root, "members"), _r(spark, root, "visits"))
+    return member.member_scorecard(
+        _r(spark, root, "members"), _r(spark, root, "visits"), **_progress(spark, root), **params)
+
+
+def mission_completions(spark: SparkSession, root: str) -> DataFrame:
+    """Members who completed each mission, by its name."""
+    return campaigns.mission_completions(campaigns.missions(_r(spark, root, "challenges")),
+                                         campaigns.completions(_r(spark, root, "achievements")))
+
+
+def campaign_participation(spark: SparkSession, root: str) -> DataFrame:
+    """Participants of each client's campaigns, by their name."""
+    return campaigns.campaign_participation(campaigns.client_campaigns(_r(spark, root, "challenges")),
+                                            campaigns.participants(_r(spark, root, "achievements")))
+
+
+def member_churn_scores(spark: SparkSession, root: str, **params) -> DataFrame:
+    """How likely each member is to stay away; how well that ranked them is published too."""
+    scores = reporting.publish_and_read(churn.member_churn_scores(_r(spark, root, "visits"), **params),
+                                        output_root(spark), "member_churn_scores")
+    quality = reporting.publish_and_read(churn.ranking_quality(scores), output_root(spark), "churn_ranking_quality")
+    log.info("churn ranking: %s", quality.first())
+    return scores
 
 
 # --- reporting tables and scorecards (published) ----------------------------
@@ -268,6 +309,26 @@ def client_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return reporting.publish_and_read(df, output_root(spark), "client_scorecard")
 
 
+def publish_dashboard(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Publish every chart series of the dashboard as one table."""
+    names = ("visits", "payments", "bookings", "partner_slots", "members", "site_events", "companies",
+             "company_staff", "challenges", "achievements")
+    series = dashboard.dashboard_series({n: _r(spark, root, n) for n in names}, **params)
+    return reporting.publish_and_read(series, output_root(spark), "dashboard")
+
+
+def backfill_platform_kpis(spark: SparkSession, root: str, first: dt.date | str = dt.date(2025, 1, 1),
+                           last: dt.date | str = dt.date(2025, 12, 31)) -> DataFrame:
+    """Write the platform's key figures of every date from `first` to `last`.
+
+    The table keeps its other dates. The rows of this range are returned.
+    """
+    kpis = history.platform_kpis(_r(spark, root, "visits"), _r(spark, root, "payments"),
+                                 _r(spark, root, "members"), _r(spark, root, "ad_spend"), first, last)
+    table = reporting.replace_dates(kpis, output_root(spark), "platform_kpis", first, last)
+    return table.where(F.col("day").between(F.lit(to_date_value(first)), F.lit(to_date_value(last))))
+
+
 # --- operational reports ------------------------------------------------------
 
 def partner_monthly_settlement(spark: SparkSession, root: str) -> DataFrame:
@@ -291,7 +352,24 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return operations.cohort_retention(_r(spark, root, "members"), _r(spark, root, "visits"))
 
 
-def partner_revenue_per_day(spark: SparkSession, root: str) -> DataFrame:
+def partner_revenue_per_day(spark: SparkSession, root: str, **params) -> DataFrame:
     """Each partner's paid revenue per payment day over all history."""
     return platform.partner_revenue_per_day(
+        _r(spark, root, "payments"), _r(spark, root, "bookings"), _r(spark, root, "partner_slots"), **params)
+
+
+def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Paid payments to check before partners are paid out, with the reason."""
+    return operations.reconcile_payments(
         _r(spark, root, "payments"), _r(spark, root, "bookings"), _r(spark, root, "partner_slots"))
+
+
+def booking_attendance(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the member of each booking really checked in."""
+    return attendance.booking_attendance(
+        _r(spark, root, "bookings"), _r(spark, root, "partner_slots"), _r(spark, root, "visits"))
+
+
+def class_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """How full each class was on each date."""
+    return attendance.class_occupancy(_r(spark, root, "bookings"), _r(spark, root, "partner_slots"))

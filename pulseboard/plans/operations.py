@@ -2,6 +2,7 @@
 
 - Monthly partner settlement: what each partner earned in a month and how it splits
   between the platform and the partner, the statement behind each payout.
+- Payments to reconcile: repeated charges, canceled bookings and shares that do not add up.
 - Candidate duplicate accounts: members whose e-mails match once spaces and case are
   ignored, the usual sign of a second sign-up.
 - Visit arrival lateness: how long after the event visits reach the tables, per day, the
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseboard.functions.core import day_of
+from pulseboard.functions.core import CANCELED, PAID, day_of
 from pulseboard.operators.relational import one_per_id
 from pulseboard.plans.common import paid_payments, payments_by_partner
 
@@ -39,6 +40,32 @@ def partner_monthly_settlement(payments: DataFrame, bookings: DataFrame, slots:
                         (F.col("gross_revenue") - F.col("platform_share")).cast("decimal(20,2)")))
 
 
+def reconcile_payments(payments: DataFrame, bookings: DataFrame, slots: DataFrame) -> DataFrame:
+    """One row per paid payment and reason to check it before partners are paid out:
+
+    - repeated_charge: its booking was already paid by a payment with a smaller id
+    - canceled_booking: its booking was canceled
+    - missing_share: the platform's or the partner's share is not known
+    - wrong_share: the two shares do not add up to the amount
+
+    `partner_id` is the partner of the booked slot, null if there is none.
+    """
+    paid = paid_payments(payments, "amount_due", "value_obtained", "transferred_value", "user_scheduling_id")
+    first = (payments.where((F.col("status") == PAID) & F.col("user_scheduling_id").isNotNull())
+             .groupBy("user_scheduling_id").agg(F.min("id").alias("_first")))
+    booked = (one_per_id(bookings.select("id", "status", "partner_schedule_id"), "bookings")
+              .join(slots.select(F.col("id").alias("partner_schedule_id"), "partner_id"), "partner_schedule_id", "left")
+              .select(F.col("id").alias("user_scheduling_id"), F.col("status").alias("_booking"), "partner_id"))
+    shares = F.col("value_obtained") + F.col("transferred_value")
+    issues = F.array_compact(F.array(
+        F.when(F.col("_first") < F.col("id"), "repeated_charge"),
+        F.when(F.col("_booking") == CANCELED, "canceled_booking"),
+        F.when(shares.isNull(), "missing_share"),
+        F.when(shares != F.col("amount_due"), "wrong_share")))
+    return (paid.join(first, "user_scheduling_id", "left").join(booked, "user_scheduling_id", "left")
+            .select(F.col("id").alias("payment_id"), F.explode(issues).alias("issue"), "partner_id", "amount_due"))
+
+
 def duplicate_member_accounts(members: DataFrame) -> DataFrame:
     """One row per member whose e-mail, trimmed and lower-cased, is shared with another
     member: the normalized e-mail, the member id, the smallest id of the group (the

@@ -15,7 +15,7 @@ from pulseboard.plans import client, partner, platform
 from pulseboard.plans.common import (
     attributed_paid_payments, bookings_by_partner, checkins, paid_payments,
 )
-from pulseboard.sources.io import publish_table, publish_tables, read_published
+from pulseboard.sources.io import latest_version, publish_table, publish_tables, read_published
 
 
 def dau_by_day(visits: DataFrame) -> DataFrame:
@@ -146,6 +146,17 @@ def client_scorecard(companies: DataFrame, company_staff: DataFrame, visits: Dat
                        "new_score", "delta"))
 
 
+def replace_dates(rows: DataFrame, root: str, name: str, first: dt.date | str, last: dt.date | str
+                  ) -> DataFrame:
+    """Publish `rows`, which have a `day`, in place of the dates from `first` to `last` of
+    table `name`; its other dates stay. The table has one row per date, so it is small."""
+    spark = rows.sparkSession
+    if latest_version(spark, root, name):
+        in_range = F.col("day").between(F.lit(to_date_value(first)), F.lit(to_date_value(last)))
+        rows = rows.unionByName(read_published(spark, root, name).where(~in_range))
+    return publish_and_read(rows.coalesce(1), root, name)
+
+
 def publish_and_read(df: DataFrame, root: str, name: str) -> DataFrame:
     """Publish `df` as a new version of table `name` and return the committed table."""
     spark: SparkSession = df.sparkSession

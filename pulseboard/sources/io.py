@@ -146,6 +146,27 @@ def is_committed(spark: SparkSession, folder: str, marker: str = "_COMMITTED") -
     return path_exists(spark, f"{folder.rstrip('/')}/{marker}")
 
 
+def publish_current(tables: dict[str, DataFrame], out: str, parallel: int = 4) -> str:
+    """Write a whole set of tables as the current one and return its folder.
+
+    Readers switch to all of its tables together, once the last one is complete.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    folder = f"{out.rstrip('/')}/current_tables/{new_version()}"
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        list(pool.map(lambda item: item[1].write.parquet(table_path(folder, item[0])), tables.items()))
+    mark_committed(spark, folder)
+    return folder
+
+
+def current_tables(spark: SparkSession, out: str, first: str) -> str:
+    """The folder of the newest complete set of tables under `out`; `first`, where jobs have
+    not changed the tables yet."""
+    base = f"{out.rstrip('/')}/current_tables"
+    return next((f"{base}/{v}" for v in reversed(list_dir(spark, base)) if is_committed(spark, f"{base}/{v}")),
+                first)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and cut its lineage when several branches of a job reuse it.
 

@@ -238,6 +238,33 @@ AD_SPEND = Table(
     defaults={"created_at": NOW},
 )
 
+HEALTH_READINGS = Table(
+    "health_readings",
+    "id bigint, user_id bigint, health_point string, unit string, value decimal(10,2), "
+    "recorded_at timestamp_ntz, created_at timestamp_ntz",
+    references=(Reference("user_id", "members", "cascade"),),
+    repeats_ids=True,
+)
+
+CHALLENGES = Table(
+    "challenges",
+    "id bigint, kind string, client_id bigint, name string, description string, "
+    "points_reward int, start_date date, end_date date, active boolean, created_at timestamp_ntz",
+    references=(Reference("client_id", "companies", "cascade"),),
+)
+
+ACHIEVEMENTS = Table(
+    "achievements",
+    "id bigint, user_id bigint, stamp_id bigint, challenge_id bigint, level string, "
+    "level_points int, achieved_at timestamp_ntz",
+    references=(Reference("user_id", "members", "cascade"),
+                Reference("challenge_id", "challenges", "cascade")),
+    repeats_ids=True,
+)
+
+# Tables that the member app maintains itself: reports read them, no job loads them.
+APP_TABLES: dict[str, Table] = {t.name: t for t in (HEALTH_READINGS, CHALLENGES, ACHIEVEMENTS)}
+
 # Tables in load order: every parent comes before the tables that refer to it.
 TABLES: dict[str, Table] = {
     t.name: t
@@ -253,9 +280,9 @@ REPORT_ORDER = ("members", "partners", "partner_slots", "bookings", "payments",
 
 def table(name: str) -> Table:
     try:
-        return TABLES[name]
+        return TABLES[name] if name in TABLES else APP_TABLES[name]
     except KeyError:
-        raise KeyError(f"unknown table {name!r}; known: {sorted(TABLES)}") from None
+        raise KeyError(f"unknown table {name!r}; known: {sorted([*TABLES, *APP_TABLES])}") from None
 
 
 def load_order() -> list[str]:

@@ -9,7 +9,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ("members", "partners", "partner_slots", "bookings", "payments", "visits", "feedback",
-          "risk_scores", "companies", "company_staff", "site_events", "ad_spend")
+          "risk_scores", "companies", "company_staff", "site_events", "ad_spend",
+          "health_readings", "challenges", "achievements")
 
 
 def duck(folder: str, sql: str):

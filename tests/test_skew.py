@@ -9,7 +9,7 @@ from conftest import data_dir
 from pulseboard import data_jobs, jobs
 from pulseboard.plans import sql
 from pulseboard.sources.io import read_table
-from pulseboard.sources.schema import REPORT_ORDER
+from pulseboard.sources.schema import APP_TABLES, REPORT_ORDER
 
 JOBS = ["daily_checkins_by_partner", "daily_revenue_by_partner", "dau_by_day",
         "partner_daily_activity", "reservation_status", "occupation_by_hour",
@@ -20,7 +20,7 @@ JOBS = ["daily_checkins_by_partner", "daily_revenue_by_partner", "dau_by_day",
 def skewed_folder(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("skewed-tables"))
     src = data_dir("odd")
-    for name in REPORT_ORDER:
+    for name in (*REPORT_ORDER, *APP_TABLES):
         df = read_table(spark, src, name)
         if name == "visits":
             # Copies of every visit moved to partner 1 under new ids: partner 1 holds most rows.
