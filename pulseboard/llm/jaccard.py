@@ -84,6 +84,44 @@ def _sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
         + ", ".join(f"{p} long" for p in PARITY) + ", prefix array<long>")
 
 
+def _repeated(postings: DataFrame) -> DataFrame:
+    """The rows (doc, pos, gram) whose gram other rows have too, with `many`: whether these
+    may be more than one.
+
+    Most n-grams occur once. Sorting finds them with a single shuffle, and a frequent one
+    spreads over several partitions. Where a partition begins or ends, the neighbours are
+    not known, so rows there stay and count as many.
+    """
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first, before, waiting = None, None, None       # two rows of context, two that need the next ones
+
+        def label(rows: pd.DataFrame, start: int, stop: int) -> pd.DataFrame:
+            gram = rows["gram"].to_numpy()
+            pairs, triples = gram[1:] == gram[:-1], gram[2:] == gram[:-2]
+            many = gram == first
+            for k in range(3):
+                many[k:len(gram) - 2 + k] |= triples
+            some = many.copy()
+            for k in range(2):
+                some[k:len(gram) - 1 + k] |= pairs
+            return rows.assign(many=many)[start:stop][some[start:stop]]
+
+        for batch in batches:
+            if not len(batch):
+                continue
+            if first is None:
+                first, before, waiting = batch["gram"].iloc[0], batch[:0], batch[:0]
+            rows = pd.concat([before, waiting, batch], ignore_index=True)
+            end = max(len(before), len(rows) - 2)
+            yield label(rows, len(before), end)
+            before, waiting = rows[max(0, end - 2):end], rows[end:]
+        if first is not None:
+            yield waiting.assign(many=True)
+
+    return (postings.repartitionByRange("gram", "doc").sortWithinPartitions("gram", "doc")
+            .mapInPandas(scan, "doc long, pos int, gram long, many boolean"))
+
+
 def _shared(percent: int) -> Column:
     """The least number of common n-grams with which sets of x.size and y.size link."""
     return F.ceil((F.col("x.size") + F.col("y.size")) * percent / (100 + percent) - 1e-6)
@@ -163,9 +201,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                           .select("doc", "size", "rep"))
 
     postings = sets.select("doc", F.posexplode("prefix").alias("pos", "gram"))
-    repeated = postings.groupBy("gram").count().where("count > 1").select("gram")
     reps = members.where("doc = rep").select("doc", "size")
-    joined = materialize(postings.join(repeated, "gram").join(reps, "doc"))
+    joined = materialize(_repeated(postings).join(reps, "doc"))
     described = sets.select("doc", "size", *PARITY)
 
     anchors = joined.groupBy("gram").agg(F.min(F.struct("doc", "size", "pos")).alias("y")).select("gram", "y.*")
@@ -178,7 +215,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = materialize(_links(texts, first, n, percent))
 
     parts = connected_components(links).withColumnsRenamed({"node": "doc"})
-    known = joined.join(parts, "doc", "left").withColumn(
+    # Where only two documents share an n-gram, their pair has been compared.
+    known = joined.where("many").join(parts, "doc", "left").withColumn(
         "component", F.coalesce("component", "doc"))
     mixed = known.groupBy("gram").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),

@@ -193,3 +193,18 @@ def test_mix_meets_its_targets(spark, docs, empty):
 def test_excess_over_the_limit_is_shared_again(spark):
     rows = spark.createDataFrame([("a", 10, 1), ("b", 1, 2), ("c", 1, 3)], "source string, source_size long, weight int")
     assert {r["source"]: r["target"] for r in mixing.targets(rows).collect()} == {"a": 6.0, "b": 3.0, "c": 3.0}
+
+
+def test_repeated_ngrams_are_all_found(spark):
+    rows = [(doc, 0, gram) for gram in range(400) for doc in range((1, 1, 2, 3, 900)[gram % 5] if gram < 50 else gram % 4)]
+    postings = spark.createDataFrame(rows, "doc long, pos int, gram long").repartition(7)
+    count = collections.Counter(gram for _, _, gram in rows)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        found = jaccard._repeated(postings).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {(r.doc, r.gram) for r in found} >= {(doc, gram) for doc, _, gram in rows if count[gram] > 1}
+    assert all(r.many for r in found if count[r.gram] > 2)
+    assert len(found) == len({(r.doc, r.gram) for r in found})
+    assert sum(count[r.gram] == 1 for r in found) <= 2 * 8
