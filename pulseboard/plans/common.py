@@ -64,6 +64,23 @@ def bookings_by_partner(bookings: DataFrame, slots: DataFrame, *cols: str,
     return b.join(s, "partner_schedule_id")
 
 
+def bookings_per_partner(bookings: DataFrame, slots: DataFrame, name: str, by: Column | None = None,
+                         slot_col: str | None = None) -> DataFrame:
+    """Bookings counted as `name` per partner and either `by` or a column of the slot.
+
+    They are counted per slot first: the join then carries few rows, and a busy partner's
+    bookings never meet in one task. Copies of a booking are equal in every column.
+    """
+    per_slot = [] if by is None else [by]
+    counted = (bookings.where(F.col("partner_schedule_id").isNotNull())
+               .select("id", "partner_schedule_id", *per_slot).distinct().drop("id"))
+    counted = counted.groupBy(*counted.columns).agg(F.count(F.lit(1)).alias("_n"))
+    slot = slots.select(F.col("id").alias("partner_schedule_id"), "partner_id", *([slot_col] if slot_col else []))
+    joined = counted.join(slot, "partner_schedule_id").drop("partner_schedule_id")
+    keys = ["partner_id", *[c for c in joined.columns if c not in ("partner_id", "_n")]]
+    return joined.groupBy(*keys).agg(F.sum("_n").alias(name))
+
+
 def payments_by_partner(paid: DataFrame, bookings: DataFrame, slots: DataFrame) -> DataFrame:
     """Attach to each payment the partner of its booking's slot.
 

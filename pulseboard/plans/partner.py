@@ -17,7 +17,7 @@ from pulseboard.functions.core import (
 )
 from pulseboard.operators.relational import share_of_total
 from pulseboard.plans.common import (
-    attributed_paid_payments, bookings_by_partner, entity_spine, for_entity, name_order,
+    attributed_paid_payments, bookings_per_partner, entity_spine, for_entity, name_order,
 )
 
 
@@ -30,8 +30,7 @@ def list_partners(partners: DataFrame, collation: str | None = None) -> DataFram
 def reservation_status(bookings: DataFrame, slots: DataFrame, partner_id: int | None = None
                        ) -> DataFrame:
     """All-time bookings per (partner, status as stored); a null status is its own group."""
-    return (bookings_by_partner(bookings, for_entity(slots, "partner_id", partner_id), "status")
-            .groupBy("partner_id", "status").agg(F.count(F.lit(1)).alias("total")))
+    return bookings_per_partner(bookings, for_entity(slots, "partner_id", partner_id), "total", F.col("status"))
 
 
 def reservation_status_share(bookings: DataFrame, slots: DataFrame,
@@ -44,9 +43,7 @@ def occupation_by_hour(bookings: DataFrame, slots: DataFrame, partner_id: int |
                        ) -> DataFrame:
     """All-time bookings per (partner, class hour of the booked slot), cancellations included."""
     s = for_entity(slots, "partner_id", partner_id).where(F.col("hour").isNotNull())
-    b = bookings_by_partner(bookings, s, slot_cols=("hour",))
-    return (b.groupBy("partner_id", "hour").agg(F.count(F.lit(1)).alias("total_reservas"))
-             .orderBy("hour", "partner_id"))
+    return bookings_per_partner(bookings, s, "total_reservas", slot_col="hour").orderBy("hour", "partner_id")
 
 
 def partner_ratings(feedback: DataFrame, partner_id: int | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pulseboard.functions.core import (
 )
 from pulseboard.operators.relational import latest_k_per_group, one_per_id, since_latest_dates
 from pulseboard.plans.common import (
-    bookings_by_partner, checkins, for_entity, paid_payments, payments_by_member,
+    bookings_per_partner, checkins, for_entity, paid_payments, payments_by_member,
     payments_by_partner,
 )
 
@@ -117,10 +117,9 @@ def daily_reservations(bookings: DataFrame, days: int = 30) -> DataFrame:
 def daily_reservations_by_partner(bookings: DataFrame, slots: DataFrame, days: int = 30,
                                   partner_id: int | None = None) -> DataFrame:
     """Per partner, bookings per creation date over its latest `days` dates with bookings."""
-    per_day = (bookings_by_partner(bookings.where(F.col("created_at").isNotNull()),
-                                   for_entity(slots, "partner_id", partner_id), "created_at")
-               .groupBy("partner_id", day_of("created_at").alias("day"))
-               .agg(F.count(F.lit(1)).alias("total_reservations")))
+    per_day = bookings_per_partner(
+        bookings.where(F.col("created_at").isNotNull()), for_entity(slots, "partner_id", partner_id),
+        "total_reservations", day_of("created_at").alias("day"))
     return latest_k_per_group(per_day, ["partner_id"], F.desc("day"), days)
 
 

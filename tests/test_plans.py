@@ -49,3 +49,8 @@ def test_scan_reads_only_needed_columns(spark):
     text = formatted(spark, df)
     assert "ReadSchema: struct<id:bigint,status:string,amount_due:decimal(10,2)," \
            "created_at:timestamp_ntz>" in text, text
+
+
+def test_bookings_are_counted_by_hashing(spark):
+    plan = jobs.reservation_status(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
