@@ -54,16 +54,6 @@ def checkins(visits: DataFrame, *cols: str, where: Column | None = None) -> Data
     return one_per_id(visits.where(cond).select(*keep), "visits")
 
 
-def bookings_by_partner(bookings: DataFrame, slots: DataFrame, *cols: str,
-                        slot_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Bookings (one per id) with the partner of their slot; bookings without a slot drop."""
-    keep = list(dict.fromkeys(["id", "partner_schedule_id", *cols]))
-    b = one_per_id(bookings.select(*keep).where(F.col("partner_schedule_id").isNotNull()),
-                   "bookings")
-    s = slots.select(F.col("id").alias("partner_schedule_id"), "partner_id", *slot_cols)
-    return b.join(s, "partner_schedule_id")
-
-
 def bookings_per_partner(bookings: DataFrame, slots: DataFrame, name: str, by: Column | None = None,
                          slot_col: str | None = None) -> DataFrame:
     """Bookings counted as `name` per partner and either `by` or a column of the slot.

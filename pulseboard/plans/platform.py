@@ -18,7 +18,6 @@ from pulseboard.functions.core import (
 from pulseboard.operators.relational import latest_k_per_group, one_per_id, since_latest_dates
 from pulseboard.plans.common import (
     bookings_per_partner, checkins, for_entity, paid_payments, payments_by_member,
-    payments_by_partner,
 )
 
 # Sign-up funnel steps: (step, event name, label shown, counted key).
@@ -82,15 +81,21 @@ def partner_revenue_per_day(payments: DataFrame, bookings: DataFrame, slots: Dat
 
     `attributed` may carry already attributed paid payments to share with other jobs.
     """
-    if attributed is None:
-        paid = paid_payments(payments, "amount_due", "created_at", "user_scheduling_id",
-                             where=F.col("created_at").isNotNull()
-                             & F.col("user_scheduling_id").isNotNull())
-        attributed = payments_by_partner(paid, bookings,
-                                         for_entity(slots, "partner_id", partner_id))
-    return (attributed.where(F.col("created_at").isNotNull())
-            .groupBy("partner_id", day_of("created_at").alias("day"))
-            .agg(F.sum("amount_due").alias("total_revenue")))
+    day = day_of("created_at").alias("day")
+    if attributed is not None:
+        return (attributed.where(F.col("created_at").isNotNull())
+                .groupBy("partner_id", day).agg(F.sum("amount_due").alias("total_revenue")))
+    # Summed per slot first, so that few rows meet the slots and no partner's payments meet in one task.
+    paid = paid_payments(payments, "amount_due", "created_at", "user_scheduling_id",
+                         where=F.col("created_at").isNotNull() & F.col("user_scheduling_id").isNotNull())
+    booked = (bookings.where(F.col("partner_schedule_id").isNotNull())
+              .select(F.col("id").alias("user_scheduling_id"), "partner_schedule_id").distinct())
+    per_slot = (paid.join(booked, "user_scheduling_id").groupBy("partner_schedule_id", day)
+                .agg(F.sum("amount_due").alias("_sum")))
+    partner_of = for_entity(slots, "partner_id", partner_id).select(
+        F.col("id").alias("partner_schedule_id"), "partner_id")
+    return (per_slot.join(partner_of, "partner_schedule_id").groupBy("partner_id", "day")
+            .agg(F.sum("_sum").cast("decimal(20,2)").alias("total_revenue")))
 
 
 def daily_revenue_by_partner(payments: DataFrame, bookings: DataFrame, slots: DataFrame,

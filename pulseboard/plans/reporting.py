@@ -13,7 +13,7 @@ from pulseboard.functions.core import DEFAULT_AS_OF, day_of, to_date_value, zero
 from pulseboard.operators.relational import to_series
 from pulseboard.plans import client, partner, platform
 from pulseboard.plans.common import (
-    attributed_paid_payments, bookings_by_partner, checkins, paid_payments,
+    attributed_paid_payments, bookings_per_partner, checkins, paid_payments,
 )
 from pulseboard.sources.io import latest_version, publish_table, publish_tables, read_published
 
@@ -70,10 +70,8 @@ def partner_daily_activity(visits: DataFrame, bookings: DataFrame, payments: Dat
                   where=F.col("partner_id").isNotNull() & F.col("created_at").isNotNull())
          .groupBy("partner_id", day_of("created_at").alias("day"))
          .agg(F.count(F.lit(1)).alias("checkins")))
-    r = (bookings_by_partner(bookings.where(F.col("created_at").isNotNull()), slots,
-                             "created_at")
-         .groupBy("partner_id", day_of("created_at").alias("day"))
-         .agg(F.count(F.lit(1)).alias("reservations")))
+    r = bookings_per_partner(bookings.where(F.col("created_at").isNotNull()), slots, "reservations",
+                             day_of("created_at").alias("day"))
     v = platform.partner_revenue_per_day(payments, bookings, slots) \
         .withColumnRenamed("total_revenue", "revenue")
     z = zero_dec(20, 2)
