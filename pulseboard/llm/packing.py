@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from pulseboard.llm.tokens import encoder
 
+KNOWN_WORDS = 200_000   # whose ids a process keeps; packing often runs where earlier steps hold memory
+
 
 def piece_lengths(n: int, longest: int) -> list[int]:
     """`n` as a sum of `longest` (a power of two) as often as it fits and smaller powers
@@ -36,7 +38,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     open. Repeated rows are packed each; an empty table gives no rows.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = encoder(tokenizer), end_id.to_bytes(4, "little")
+        encode, end = encoder(tokenizer, KNOWN_WORDS), end_id.to_bytes(4, "little")
         for batch in batches:
             for first in range(0, len(batch), 1000):
                 part = batch.iloc[first:first + 1000]

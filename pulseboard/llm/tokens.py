@@ -46,13 +46,14 @@ class Encoder:
     Strings that look like special tokens are ordinary text, and none are added.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, max_words: int = MAX_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")    # Spark runs the tasks
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.by_word = _splits_at_spaces(json.loads(self.tokenizer.to_str())["pre_tokenizer"])
         self.known = _Words()
+        self.max_words = max_words
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -67,7 +68,7 @@ class Encoder:
         self.known.fresh = dict(zip(alone, self._encode(alone)))
         ids_of = self.known.__getitem__
         self.known.fresh |= {p: ids_of(stem) + ids_of(p[-1]) for p, stem in stems.items()}
-        self.known.update(islice(self.known.fresh.items(), max(0, MAX_WORDS - len(self.known))))
+        self.known.update(islice(self.known.fresh.items(), max(0, self.max_words - len(self.known))))
         result = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
         whole = [i for i, t in enumerate(texts) if _rare_space.search(t)]
         for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
@@ -89,11 +90,12 @@ class Encoder:
         return result + encode(held)
 
 
-_encoders: dict[str, Encoder] = {}
+_encoders: dict[tuple[str, int], Encoder] = {}
 
 
-def encoder(path: str) -> Encoder:
-    """The encoder for a tokenizer file, loaded once per Python process."""
-    if path not in _encoders:
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
+def encoder(path: str, max_words: int = MAX_WORDS) -> Encoder:
+    """The encoder for a tokenizer file, loaded once per Python process. It remembers the
+    ids of up to `max_words` words; fewer take less memory and more time."""
+    if (path, max_words) not in _encoders:
+        _encoders[path, max_words] = Encoder(path, max_words)
+    return _encoders[path, max_words]
