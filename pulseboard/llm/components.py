@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pulseboard.sources.io import materialize
 
 
-def _follow(parents: DataFrame) -> DataFrame:
+def follow(parents: DataFrame) -> DataFrame:
     """(node, root) from (node, parent): jump pointers until none changes."""
     while True:
         up = parents.select(F.col("node").alias("parent"), F.col("parent").alias("_next"))
@@ -37,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).distinct())
     labels = None
     while not links.isEmpty():
-        roots = _follow(links.groupBy("node").agg(F.min("to").alias("parent")))
+        roots = follow(links.groupBy("node").agg(F.min("to").alias("parent")))
         hooked = roots.select("node", F.col("root").alias("component"))
         if labels is None:
             labels = hooked
