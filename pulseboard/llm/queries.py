@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.llm import jaccard, mixing, ordinal, packing, pii, quality, token_files, topk, urls
+from pulseboard.llm import (
+    alignment, exact, jaccard, mixing, ordinal, packing, pii, quality, token_files, topk, urls,
+)
 from pulseboard.sources.io import output_root, table_path
 
 QUERY_EVERY = 50
@@ -82,3 +84,20 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix with the sources weighted 1, 2, 3 in turn takes from each document."""
     return mixing.mix(_read(spark, root, "documents"))
+
+
+def mark_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The copy that stays for every document, with the checksum of its text."""
+    docs = _read(spark, root, "documents").withColumn("text_sha256", exact.text_sha256("text"))
+    return exact.mark_copies(docs, keep=["text_sha256"])
+
+
+def align_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common the links
+    between them are in the corpus."""
+    found = alignment.align(_read(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"),
+                            _tokenizer("piece_bpe_32k.model"))
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = alignment.stored(found.withColumn("groups_sha256", groups).drop("groups"))
+    return alignment.score_links(aligned, alignment.count_links(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

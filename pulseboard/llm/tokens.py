@@ -1,8 +1,8 @@
-"""Token ids of many texts with a tokenizer of the `tokenizers` library.
+"""Token ids of many texts with the `tokenizers` and `sentencepiece` libraries.
 
-A byte-pair tokenizer spends most of its time on words it has seen before. Where its split
-rule never joins a word with what stands before the white space in front of it, the ids of
-a text are those of its words one after the other, so they are kept per word.
+A byte-pair tokenizer spends most of its time on words it has seen before. Where no token
+reaches from a word over the space behind it, the ids of a text are those of its words, one
+after the other, so they are kept per word.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from itertools import islice
 MAX_WORDS = 1_000_000   # kept per process, about 200 MB
 GROUP_CHARS = 2_000_000 # of texts cut into words at a time
 
-# White space and the word behind it, or white space at the end.
-_piece = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+")
-# Rarer kinds of white space, next to which the split rule may look further.
-_rare_space = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+# A space behind other white space, with which it may form a token, and one that it may not.
+_run = re.compile(r"[ \n\t\r] ")
+_gap = re.compile(r"(?<=[^ \n\t\r]) ")
+# Rarer kinds of white space, next to which a split rule may look further.
+_rare_space = "[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
 def _splits_at_spaces(rule: dict | None) -> bool:
@@ -31,53 +32,49 @@ def _splits_at_spaces(rule: dict | None) -> bool:
                for p in parts)
 
 
-class _Words(dict):
-    """Ids by word; those of the texts at hand are found even if there is no room for them."""
+class _ByWord:
+    """Ids of texts, each the bytes of unsigned 32-bit integers, put together from words.
 
-    fresh: dict[str, bytes] = {}
-
-    def __missing__(self, word: str) -> bytes:
-        return self.fresh[word]
-
-
-class Encoder:
-    """Turns texts into token ids, given as the bytes of unsigned 32-bit integers.
-
-    Strings that look like special tokens are ordinary text, and none are added.
+    Subclasses say how to encode strings as they stand, which texts to encode whole, and
+    whether a sign behind a letter is always a token of its own.
     """
 
-    def __init__(self, path: str, max_words: int = MAX_WORDS):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")    # Spark runs the tasks
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.by_word = _splits_at_spaces(json.loads(self.tokenizer.to_str())["pre_tokenizer"])
-        self.known = _Words()
+    whole: re.Pattern | None = None
+    splits_signs = False
+    before = ""         # what stands before a text
+
+    def __init__(self, max_words: int):
         self.max_words = max_words
+        self.starts: dict[str, bytes] = {}      # ids of a text's first word
+        self.known: dict[str, bytes] = {}       # ids of a word and the space before it
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
-
-    def _by_word(self, texts: list[str]) -> list[bytes]:
-        cut = [_piece.findall(t) for t in texts]
-        new = {p for pieces in cut for p in set(pieces) if p not in self.known}
-        # A sign behind a letter is a token of its own: "word," has the ids of "word" and ",".
-        stems = {p: p[:-1] for p in new if p[-1] in ".," and p[-2:-1].isalpha()}
-        alone = [p for p in {stems.get(p, p) for p in new} | {".", ","} if p not in self.known]
-        self.known.fresh = dict(zip(alone, self._encode(alone)))
-        ids_of = self.known.__getitem__
-        self.known.fresh |= {p: ids_of(stem) + ids_of(p[-1]) for p, stem in stems.items()}
-        self.known.update(islice(self.known.fresh.items(), max(0, self.max_words - len(self.known))))
-        result = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
-        whole = [i for i, t in enumerate(texts) if _rare_space.search(t)]
-        for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
+        raise NotImplementedError
+
+    def _learn(self, words: set[str], known: dict[str, bytes], before: str) -> dict[str, bytes]:
+        """`known`, or a copy of what is needed where it has no more room, with all `words`."""
+        new = words.difference(known)
+        stems = {w: w[:-1] for w in new if w[-1:] in (".", ",") and w[-2:-1].isalpha()} if self.splits_signs else {}
+        alone = [w for w in {stems.get(w, w) for w in new} if w not in known]
+        fresh = dict(zip(alone, self._encode([before + w for w in alone])))
+        if stems:
+            signs = dict(zip(".,", self._encode([".", ","])))
+            fresh |= {w: (fresh if stem in fresh else known)[stem] + signs[w[-1]] for w, stem in stems.items()}
+        known.update(islice(fresh.items(), max(0, self.max_words - len(known))))
+        return known if len(known) < self.max_words else {w: (fresh if w in fresh else known)[w] for w in words}
+
+    def _group(self, texts: list[str]) -> list[bytes]:
+        cut = [_gap.split(t) if t[:1] == " " or _run.search(t) else t.split(" ") for t in texts]
+        starts = self._learn({words[0] for words in cut}, self.starts, self.before)
+        known = self._learn(set().union(*(words[1:] for words in cut)), self.known, " ")
+        result = [starts[words[0]] + b"".join(map(known.__getitem__, islice(words, 1, None))) for words in cut]
+        whole = [i for i, t in enumerate(texts) if self.whole and self.whole.search(t)]
+        for i, ids in zip(whole, self._encode([self.before + texts[i] for i in whole])):
             result[i] = ids
         return result
 
     def __call__(self, texts) -> list[bytes]:
         """The ids of each text; a null text is empty."""
-        encode = self._by_word if self.by_word else self._encode
         result: list[bytes] = []
         held: list[str] = []
         size = 0
@@ -85,17 +82,62 @@ class Encoder:
             held.append(text or "")
             size += len(held[-1])
             if size > GROUP_CHARS:
-                result += encode(held)
+                result += self._group(held)
                 held, size = [], 0
-        return result + encode(held)
+        return result + self._group(held)
 
 
-_encoders: dict[tuple[str, int], Encoder] = {}
+class Encoder(_ByWord):
+    """A tokenizer file of the `tokenizers` library. No special tokens are added; where a
+    text holds the string of one, it gets that token, or with `special` off, is plain text.
+    `before` is put in front of each text."""
 
+    splits_signs = True
 
-def encoder(path: str, max_words: int = MAX_WORDS) -> Encoder:
+    def __init__(self, path: str, max_words: int = MAX_WORDS, special: bool = True, before: str = ""):
+        super().__init__(max_words)
+        self.before = before
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")    # Spark runs the tasks
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = not special
+        config = json.loads(self.tokenizer.to_str())
+        added = [re.escape(t["content"]) for t in config["added_tokens"] if special or not t["special"]]
+        self.whole = re.compile("|".join([_rare_space, *added] if _splits_at_spaces(config["pre_tokenizer"]) else [""]))
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+_encoders: dict[tuple, Encoder] = {}
+
+
+def encoder(path: str, max_words: int = MAX_WORDS, special: bool = True) -> Encoder:
     """The encoder for a tokenizer file, loaded once per Python process. It remembers the
     ids of up to `max_words` words; fewer take less memory and more time."""
-    if (path, max_words) not in _encoders:
-        _encoders[path, max_words] = Encoder(path, max_words)
-    return _encoders[path, max_words]
+    key = (path, max_words, special)
+    if key not in _encoders:
+        _encoders[key] = Encoder(*key)
+    return _encoders[key]
+
+
+class PieceEncoder(_ByWord):
+    """A `sentencepiece` model that puts a space before each text and has no token with a
+    space behind other characters. Strings of control tokens are plain text."""
+
+    before = " "
+
+    def __init__(self, path: str, max_words: int = MAX_WORDS):
+        super().__init__(max_words)
+        import sentencepiece
+        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.space = self.model.piece_to_id("▁")
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        # The model puts the space before each of them itself.
+        found = self.model.encode([t[1:] for t in texts], num_threads=1)
+        return [array("I", ids or [self.space]).tobytes() for ids in found]
+
+    def __call__(self, texts) -> list[bytes]:
+        texts = list(texts)
+        return [ids if text else b"" for text, ids in zip(texts, super().__call__(texts))]
