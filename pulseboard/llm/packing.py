@@ -14,9 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseboard.llm.tokens import encoder
-
-KNOWN_WORDS = 200_000   # whose ids a process keeps; packing often runs where earlier steps hold memory
+from pulseboard.llm.tokens import MAX_WORDS, encoder
 
 
 def piece_lengths(n: int, longest: int) -> list[int]:
@@ -27,18 +25,19 @@ def piece_lengths(n: int, longest: int) -> list[int]:
 
 
 def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
-         longest: int = 2048, end_id: int = 1) -> DataFrame:
+         longest: int = 2048, end_id: int = 1, known_words: int = MAX_WORDS) -> DataFrame:
     """One row per sequence: doc_id, start (its place in the document's tokens), length,
     input_ids (unsigned 32-bit little-endian integers), doc_tokens, sequence_id, offset.
 
-    `length` is a power of two, at most `longest`, and is the bucket to batch by; write
-    with `partitionBy("length")` to keep buckets apart. `offset` is always 0, as a
+    `length` is a power of two, at most `longest`, and is the bucket to batch by: in each
+    partition, sequences of one length follow each other, the longest first. `offset` is always 0, as a
     sequence holds one piece. `end_id` is added to each document, so that a null or empty
     text gives one sequence of one token. `tokenizer` is a file that all workers can
-    open. Repeated rows are packed each; an empty table gives no rows.
+    open, and each process keeps the ids of up to `known_words` words. Repeated rows are
+    packed each; an empty table gives no rows.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = encoder(tokenizer, KNOWN_WORDS), end_id.to_bytes(4, "little")
+        encode, end = encoder(tokenizer, known_words), end_id.to_bytes(4, "little")
         for batch in batches:
             for first in range(0, len(batch), 1000):
                 part = batch.iloc[first:first + 1000]
@@ -55,4 +54,4 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     pieces = texts.mapInPandas(
         cut, "doc_id long, start long, length long, input_ids binary, doc_tokens long")
     return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(),
-                               "offset": F.lit(0).cast("long")})
+                               "offset": F.lit(0).cast("long")}).sortWithinPartitions(F.desc("length"))

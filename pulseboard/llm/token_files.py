@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from pulseboard.llm.sampling import hashed_sample
 from pulseboard.llm.tokens import encoder
 
-SAMPLE_DOCS = 1000          # about so many documents, the short ones of which train the dictionary
-SAMPLE_CHARS = 4096         # what counts as short
+SAMPLE_DOCS = 1000          # about so many documents train the dictionary,
+SAMPLE_CHARS = 4096         # each with a passage of up to this length
 DICTIONARY_BYTES = 65_536
 SEGMENT_DOCS = 1000
 SEGMENT_BYTES = 8 << 20
@@ -44,18 +44,22 @@ def _serialised(ids: bytes, end_id: int, id_bytes: int) -> bytes:
 
 
 def _train(texts: DataFrame, tokenizer: str, end_id: int, id_bytes: int) -> bytes:
-    """A dictionary from about 1,000 short documents. Empty if there are too few to train on."""
+    """A dictionary from passages of about 1,000 documents. Where there is too little to
+    train on, it is made of the passages themselves; it is empty only without any."""
     def serialise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"ids": [_serialised(i, end_id, id_bytes)
                                         for i in encoder(tokenizer)(batch["text"])]})
 
-    sample = (hashed_sample(texts, "doc_id", SAMPLE_DOCS).where(F.length("text") <= SAMPLE_CHARS)
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
+    passage = F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text")
+    sample = (hashed_sample(texts, "doc_id", SAMPLE_DOCS).select(passage)
               .mapInPandas(serialise, "ids binary").collect())
     samples = sorted(bytes(r["ids"]) for r in sample)
-    if sum(map(len, samples)) < 8 * DICTIONARY_BYTES // 4:
-        return b""
-    return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+    except (zstandard.ZstdError, ValueError):
+        return b"".join(samples)[-DICTIONARY_BYTES:]
 
 
 def _frames(texts: DataFrame, tokenizer: str, dictionary: bytes, bounds: list[int], end_id: int,
@@ -117,7 +121,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id_col: str
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bounds = texts.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.1 / ranges)
     frames = _frames(texts, tokenizer, dictionary, [int(b) for b in bounds], end_id, id_bytes)
-    (frames.repartition("range").sortWithinPartitions("range", "doc_id")
+    (frames.repartitionById(ranges, "range").sortWithinPartitions("doc_id")
      .mapInPandas(_segments(digest, id_bytes), SEGMENT)
      .write.option("compression", "none").parquet(f"{folder}/segments"))
 

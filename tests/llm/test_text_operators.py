@@ -8,9 +8,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pulseboard.llm import jaccard, mixing, packing, pii, quality, token_files, words
-from pulseboard.llm.tokens import Encoder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, size string, rep string"
@@ -28,7 +29,7 @@ def docs(spark):
     near = base.replace(base.split()[60], "changed")
     texts = [base, near, base, base.upper(), prose(2, 90), None, "", " \n\t ", "one two", "One TWO",
              "x" * 3000, prose(3, 30) + "\n" + prose(3, 30) + "\n" + prose(3, 30), prose(4, 60_000),
-             "a\xa0b  c \u2003d\r\n e", "né ñ $$ ## <|>"]
+             "a\xa0b  c \u2003d\r\n e", "né ñ $$ ## <|>", "one <|endoftext|> two"]
     rows = [(i, t, ["en", None, "fr"][i % 3], ["a", "b", None, ""][i % 4], "x", "y") for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, DOCS).repartition(3)
 
@@ -142,7 +143,7 @@ def tokenizer(request):
 
 
 def plain_ids(tokenizer, text):
-    found = Encoder(tokenizer).tokenizer.encode(text or "", add_special_tokens=False)
+    found = Tokenizer.from_file(tokenizer).encode(text or "", add_special_tokens=False)
     return np.array([*found.ids, 1], np.uint32).tobytes()
 
 
@@ -171,6 +172,25 @@ def test_token_files_round_trip(spark, docs, empty, tokenizer, scratch):
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_a_few_dense_texts_share_a_dictionary(spark, tokenizer, scratch):
+    """Too few to train on, and hard to compress."""
+    dense = ["".join(map(chr, np.random.default_rng(i).integers(0x4e00, 0x9fff, 4000))) for i in range(5)]
+    token_files.write_token_files(spark.createDataFrame(list(enumerate(dense)), "doc_id long, text string"),
+                                  f"{scratch}/files", tokenizer)
+    found = token_files.read_token_files(spark, f"{scratch}/files").collect()
+    assert {r["doc_id"]: bytes(r["ids"]) for r in found} == {i: plain_ids(tokenizer, t) for i, t in enumerate(dense)}
+    assert len(spark.read.parquet(f"{scratch}/files/dictionary").first()["dictionary"]) > 10_000
+
+
+def test_files_follow_the_order_of_ids(spark, scratch):
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = spark.range(5000).selectExpr("id * 7919 % 5000 as doc_id", "'word ' || id as text")
+    token_files.write_token_files(rows, f"{scratch}/files", tokenizer)
+    files = spark.read.parquet(f"{scratch}/files/segments").groupBy(F.input_file_name().alias("file")).agg(
+        F.min("first_id").alias("first"), F.max("last_id").alias("last")).orderBy("file").collect()
+    assert len(files) > 1 and all(a["last"] < b["first"] for a, b in zip(files, files[1:]))
+
+
 def test_mix_meets_its_targets(spark, docs, empty):
     found = mixing.mix(docs).collect()
     size = {i: len(WORD.findall(t or "")) for i, t in texts_of(docs).items()}
