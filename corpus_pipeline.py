@@ -17,6 +17,7 @@ from pulseboard.llm import jaccard, mixing, packing, pii, quality
 from pulseboard.sources.io import output_root, table_path
 
 TOKENIZER = "byte_bpe_50k.json"
+KNOWN_WORDS = 200_000   # whose ids packing keeps per process, next to what earlier stages hold there
 
 
 def _sized(docs: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token sequences of power-of-two lengths, none of which crosses documents."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), known_words=KNOWN_WORDS)
 
 
 STAGES = [
