@@ -27,7 +27,7 @@ from pulseboard.sources.io import materialize
 LETTERS = "A-Za-zÀ-ÿ"
 MARK = "$"
 SLICE_CHARS = 1_000_000     # of a text cut into words at a time
-HELD_WORDS = 500_000        # counted by a task before it passes them on
+HELD_WORDS = 200_000        # counted by a task before it passes them on
 
 
 def count_words(docs: DataFrame, text_col: str = "text", min_length: int = 5) -> DataFrame:
