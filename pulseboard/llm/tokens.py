@@ -23,13 +23,20 @@ _gap = re.compile(r"(?<=[^ \n\t\r]) ")
 _rare_space = "[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
-def _splits_at_spaces(rule: dict | None) -> bool:
+def _parts(rule: dict | None, kind: str) -> list[dict]:
+    """The steps of a tokenizer's rule."""
+    return (rule or {}).get(kind, [rule or {}])
+
+
+def _drops_spaces(splits: list[dict]) -> bool:
+    return any(s.get("type") == "Split" and s["behavior"] == "Removed" and s["invert"] for s in splits)
+
+
+def _splits_at_spaces(splits: list[dict]) -> bool:
     """Whether the split rule is one of the usual word patterns (in which only the space
     before a word can belong to it) or drops white space."""
-    parts = (rule or {}).get("pretokenizers", [rule or {}])
-    return any(p.get("type") == "ByteLevel" and p["use_regex"] and not p["add_prefix_space"]
-               or p.get("type") == "Split" and p["behavior"] == "Removed" and p["invert"]
-               for p in parts)
+    return _drops_spaces(splits) or any(
+        s.get("type") == "ByteLevel" and s["use_regex"] and not s["add_prefix_space"] for s in splits)
 
 
 class _ByWord:
@@ -63,8 +70,12 @@ class _ByWord:
         known.update(islice(fresh.items(), max(0, self.max_words - len(known))))
         return known if len(known) < self.max_words else {w: (fresh if w in fresh else known)[w] for w in words}
 
+    def _cut(self, text: str) -> list[str]:
+        """What comes before the first space, and the words that follow a space."""
+        return _gap.split(text) if text[:1] == " " or _run.search(text) else text.split(" ")
+
     def _group(self, texts: list[str]) -> list[bytes]:
-        cut = [_gap.split(t) if t[:1] == " " or _run.search(t) else t.split(" ") for t in texts]
+        cut = [self._cut(t) for t in texts]
         starts = self._learn({words[0] for words in cut}, self.starts, self.before)
         known = self._learn(set().union(*(words[1:] for words in cut)), self.known, " ")
         result = [starts[words[0]] + b"".join(map(known.__getitem__, islice(words, 1, None))) for words in cut]
@@ -103,7 +114,15 @@ class Encoder(_ByWord):
         self.tokenizer.encode_special_tokens = not special
         config = json.loads(self.tokenizer.to_str())
         added = [re.escape(t["content"]) for t in config["added_tokens"] if special or not t["special"]]
-        self.whole = re.compile("|".join([_rare_space, *added] if _splits_at_spaces(config["pre_tokenizer"]) else [""]))
+        splits = _parts(config["pre_tokenizer"], "pretokenizers")
+        self.whole = re.compile("|".join([_rare_space, *added] if _splits_at_spaces(splits) else [""]))
+        self.ignores_space = _drops_spaces(splits)
+        self.ignores_case = {"type": "Lowercase"} in _parts(config["normalizer"], "normalizers")
+
+    def _cut(self, text: str) -> list[str]:
+        if not self.ignores_space:
+            return super()._cut(text)
+        return ["", *(text.encode().lower().decode() if self.ignores_case else text).split()]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
