@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pulseboard.functions.core import to_date_value
 from pulseboard.gamification import campaigns
 from pulseboard.plans import (
-    attendance, churn, client, dashboard, history, member, operations, partner, platform, reporting,
+    actives, attendance, churn, client, dashboard, history, member, operations, partner, platform, properties,
+    reporting,
 )
-from pulseboard.sources.io import output_root, read_table
+from pulseboard.sources.io import output_root, read_table, table_path
 
 log = logging.getLogger("pulseboard")
 
@@ -373,3 +374,21 @@ def booking_attendance(spark: SparkSession, root: str) -> DataFrame:
 def class_occupancy(spark: SparkSession, root: str) -> DataFrame:
     """How full each class was on each date."""
     return attendance.class_occupancy(_r(spark, root, "bookings"), _r(spark, root, "partner_slots"))
+
+
+# --- events and ranges of dates ------------------------------------------------
+
+def profile_event_properties(spark: SparkSession, root: str) -> DataFrame:
+    """Which JSON properties each type of event carries, and with which types of value."""
+    return properties.profile_properties(spark.read.parquet(table_path(root, "events")).select("event_type", "props"))
+
+
+def active_members_any_range(spark: SparkSession, root: str, first_month: dt.date | str = "2025-01-01",
+                             last_month: dt.date | str = "2025-12-01") -> DataFrame:
+    """Exact active members of every run of whole months, per partner and for the platform,
+    from the table of daily bitmaps, which is written first."""
+    out = output_root(spark)
+    actives.update_bitmaps(_r(spark, root, "visits"), out)
+    ranges = actives.month_ranges(to_date_value(first_month), to_date_value(last_month))
+    return actives.count_active(spark, out, ranges).select(
+        "partner_id", F.col("first").alias("first_month"), F.trunc("last", "month").alias("last_month"), "active_members")

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ("members", "partners", "partner_slots", "bookings", "payments", "visits", "feedback",
           "risk_scores", "companies", "company_staff", "site_events", "ad_spend",
-          "health_readings", "challenges", "achievements")
+          "health_readings", "challenges", "achievements", "events")
 
 
 def duck(folder: str, sql: str):
