@@ -5,8 +5,9 @@ Each load of a batch writes one labelled set of rows,
 pass: the accepted rows are the table, the rejected rows (with their reason) are the
 quarantine. An attempt is visible once Spark's commit marker `_SUCCESS` exists, and only
 the first committed attempt of a batch counts, so a load interrupted mid-write is ignored
-and redone in a new attempt folder (nothing is overwritten or deleted). Each finished
-batch records its counts in `<store>/_counts/<table>/batch=<id>/a=<attempt>/`. Loading the
+and redone in a new attempt folder (nothing is overwritten or deleted). Tables of events are
+partitioned by their day as well, so that a new batch is compared with the stored rows of its
+own days only, and its cost does not grow with the history. Each finished batch records its counts in `<store>/_counts/<table>/batch=<id>/a=<attempt>/`. Loading the
 same batch id again is a no-op, so a rerun after a failure resumes where it stopped
 without loading any row twice.
 """
@@ -16,13 +17,16 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
+from pulseboard.operators.tables import conform
 from pulseboard.plans.load import ACCEPTED, OUTCOME, REJECTED, validate_batch
 from pulseboard.sources.io import empty_table, list_dir, path_exists
 from pulseboard.sources.schema import table
 
+DAY = "stored_day"
 COUNTS_SCHEMA = ("table_name string, rows_read bigint, accepted bigint, rejected bigint, "
                  "skipped bigint")
 
@@ -49,12 +53,28 @@ def _outcome_paths(spark: SparkSession, store: str, name: str, outcome: str) ->
     return [p for p in paths if path_exists(spark, p)]
 
 
-def read_store_table(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """The committed rows of `name` in the store (an empty typed frame if none)."""
+def read_store_table(spark: SparkSession, store: str, name: str, days: list | None = None) -> DataFrame:
+    """The committed rows of `name` in the store (an empty typed frame if none). With `days`,
+    only rows of these days, of which null is one; other partitions are not read."""
     paths = _outcome_paths(spark, store, name, ACCEPTED)
+    spec = table(name)
     if not paths:
         return empty_table(spark, name)
-    return spark.read.schema(table(name).schema).parquet(*paths)
+    if not spec.day_column:
+        return spark.read.schema(spec.schema).parquet(*paths)
+    rows = (spark.read.schema(StructType([*spec.schema, StructField(DAY, DateType())]))
+            .option("basePath", f"{store}/{name}").parquet(*paths))
+    if days is not None:
+        rows = rows.where(F.col(DAY).isin([d for d in days if d is not None]) | (F.lit(None in days) & F.col(DAY).isNull()))
+    return rows.select(*spec.columns)
+
+
+def _days(raw: DataFrame, name: str) -> list | None:
+    """The days of a batch's rows; null for tables that are not kept by day."""
+    column = table(name).day_column
+    if column is None:
+        return None
+    return [r[0] for r in conform(raw, name).select(F.to_date(column)).distinct().collect()]
 
 
 def read_quarantine(spark: SparkSession, store: str, name: str) -> DataFrame | None:
@@ -63,11 +83,6 @@ def read_quarantine(spark: SparkSession, store: str, name: str) -> DataFrame | N
     return spark.read.parquet(*paths) if paths else None
 
 
-def is_loaded(spark: SparkSession, store: str, name: str, batch_id: str) -> bool:
-    """Whether this batch has finished."""
-    return _first_committed(spark, f"{store}/_counts/{name}/batch={batch_id}") is not None
-
-
 def load_into_store(spark: SparkSession, store: str, name: str, raw: DataFrame, batch_id: str,
                     parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Validate `raw` against the store's current table and append the accepted rows.
@@ -86,12 +101,18 @@ def load_into_store(spark: SparkSession, store: str, name: str, raw: DataFrame,
         path = f"{batch_dir}/a={uuid.uuid4().hex}"
         # Nothing stored yet means nothing to conflict with: skip the target joins.
         stored = bool(_outcome_paths(spark, store, name, ACCEPTED))
-        target = read_store_table(spark, store, name) if stored else None
+        target = read_store_table(spark, store, name, _days(raw, name)) if stored else None
         labelled = validate_batch(raw, name, target, parents).labelled
-        labelled.write.mode("errorifexists").partitionBy(OUTCOME).parquet(path)
-    by_outcome = {r[OUTCOME]: r["n"] for r in
-                  spark.read.parquet(path).groupBy(OUTCOME).agg(F.count(F.lit(1)).alias("n"))
-                  .collect()}
+        by, column = [OUTCOME], table(name).day_column
+        if column:
+            by.append(DAY)
+            labelled = labelled.withColumn(DAY, F.to_date(column)).hint("rebalance", DAY)
+        written = Observation()
+        labelled = labelled.observe(written, *[F.count_if(F.col(OUTCOME) == o).alias(o) for o in (ACCEPTED, REJECTED)])
+        labelled.write.mode("errorifexists").partitionBy(*by).parquet(path)
+        by_outcome = written.get
+    else:
+        by_outcome = {r[OUTCOME]: r["count"] for r in spark.read.parquet(path).groupBy(OUTCOME).count().collect()}
     accepted, rejected = by_outcome.get(ACCEPTED, 0), by_outcome.get(REJECTED, 0)
     read = raw.count()
     counts = spark.createDataFrame([(name, read, accepted, rejected, read - accepted - rejected)],

@@ -57,6 +57,9 @@ class Table:
     references: tuple[Reference, ...] = ()
     # True when the id column may repeat, and rows sharing an id are exact copies.
     repeats_ids: bool = False
+    # The time or date column by whose days stored rows are kept apart. Rows that could
+    # conflict (copies of an id, equal conflict keys) always share it.
+    day_column: str | None = None
     # Column defaults applied when a loaded batch omits the column; NOW is the load time.
     defaults: dict[str, object] = field(default_factory=dict)
 
@@ -128,6 +131,7 @@ BOOKINGS = Table(
     conflict_key=("user_id", "scheduled_at", "hour", "minute"),
     references=(Reference("user_id", "members", "cascade"),),
     repeats_ids=True,
+    day_column="scheduled_at",
     defaults={"active": True, "created_at": NOW, "updated_at": NOW},
 )
 
@@ -142,6 +146,7 @@ VISITS = Table(
     references=(Reference("user_id", "members", "cascade"),
                 Reference("partner_id", "partners", "restrict")),
     repeats_ids=True,
+    day_column="created_at",
     defaults={"active": True, "created_at": NOW, "updated_at": NOW},
 )
 
@@ -162,6 +167,7 @@ PAYMENTS = Table(
                 Reference("user_time_id", "visits", "set_null"),
                 Reference("user_scheduling_id", "bookings", "set_null")),
     repeats_ids=True,
+    day_column="created_at",
     defaults={"active": True, "transferred_value": "0.00", "value_obtained": "0.00",
               "created_at": NOW, "updated_at": NOW},
 )
@@ -175,6 +181,7 @@ FEEDBACK = Table(
     max_length={"feedback_type": 50},
     unique_keys=(("id",),),
     references=(Reference("user_id", "members", "cascade"),),
+    day_column="submitted_at",
     defaults={"submitted_at": NOW, "created_at": NOW, "updated_at": NOW},
 )
 
@@ -187,6 +194,7 @@ RISK_SCORES = Table(
     unique_keys=(("id",), ("user_id", "calculated_at")),
     conflict_key=("user_id", "calculated_at"),
     references=(Reference("user_id", "members", "cascade"),),
+    day_column="calculated_at",
     defaults={"created_at": NOW},
 )
 
@@ -222,6 +230,7 @@ SITE_EVENTS = Table(
     unique_keys=(("id",),),
     references=(Reference("user_id", "members", "set_null"),),
     repeats_ids=True,
+    day_column="created_at",
     defaults={"created_at": NOW},
 )
 
@@ -235,6 +244,7 @@ AD_SPEND = Table(
     # The spend date alone is the key: one report per date, later reports of a date conflict.
     conflict_key=("date",),
     repeats_ids=True,
+    day_column="date",
     defaults={"created_at": NOW},
 )
 

@@ -1,17 +1,14 @@
 """Streaming ingestion and running metrics over the marketplace event tables.
 
 Every flow reads its source with Structured Streaming (`readStream` with the declared
-schema), removes repeats with the stream's own de-duplication (`dropDuplicates` on the
-unit key, kept in the state store, so each micro-batch only looks up its own keys), and
-handles each micro-batch in `foreachBatch`. The stream's checkpoint records the consumed
-source files and the de-duplication state; the batch handlers are idempotent per batch id
-(see `pulseboard.plans.store` and `pulseboard.streaming.incremental`), so a restart that
-replays the last batch neither loses nor double-counts rows.
-
-No watermark is used: late rows must still count, and a watermark on event time would
-drop them (a few device clocks run days ahead). The de-duplication state therefore keeps
-every key; the RocksDB state store (see `pulseboard.session`) holds it on local disk of
-the executors and checkpoints it incrementally.
+schema) and handles each micro-batch in `foreachBatch`. The stream's checkpoint records the
+consumed source files; the batch handlers are idempotent per batch id (see
+`pulseboard.plans.store` and `pulseboard.streaming.incremental`), so a restart that replays the
+last batch neither loses nor double-counts rows.
+
+Repeats may come days after the first delivery, and late rows must still count, so neither a
+watermark nor the stream's own de-duplication would do: its state would keep every key for
+ever. Instead a batch is compared with what is stored of the same days.
 """
 
 from __future__ import annotations
@@ -25,7 +22,7 @@ from pyspark.sql import functions as F
 from pulseboard.functions.core import CHECKIN, PAID, day_of
 from pulseboard.plans.common import payments_by_partner
 from pulseboard.plans.platform import FUNNEL_STEPS
-from pulseboard.plans.store import is_loaded, load_into_store, read_store_table
+from pulseboard.plans.store import load_into_store, read_store_table
 from pulseboard.sources.io import is_file
 from pulseboard.sources.schema import table
 from pulseboard.streaming.incremental import RunningTotal, last_batch, merge_batch, read_totals
@@ -39,13 +36,8 @@ REVENUE_PER_PARTNER_DAY = RunningTotal(units=("id",), groups=("partner_id", "day
 
 
 def run_stream(spark: SparkSession, source: str, name: str, checkpoint: str,
-               handler: Callable[[DataFrame, int], None], max_files: int | None = None,
-               prepare: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Consume everything available in `source` now, one micro-batch at a time, then stop.
-
-    `prepare` transforms the stream before the batch handler (filters, projections and the
-    stateful de-duplication).
-    """
+               handler: Callable[[DataFrame, int], None], max_files: int | None = None) -> None:
+    """Consume everything available in `source` now, one micro-batch at a time, then stop."""
     reader = spark.readStream.schema(table(name).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -54,10 +46,7 @@ def run_stream(spark: SparkSession, source: str, name: str, checkpoint: str,
         # file path the file source would use the file itself as the partition base.
         folder, file_name = source.rstrip("/").rsplit("/", 1)
         source = f"{folder}/{{{file_name}}}"
-    stream = reader.parquet(source)
-    if prepare is not None:
-        stream = prepare(stream)
-    query = (stream.writeStream
+    query = (reader.parquet(source).writeStream
              .foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
@@ -65,12 +54,6 @@ def run_stream(spark: SparkSession, source: str, name: str, checkpoint: str,
     query.awaitTermination()
 
 
-def consume(batch: DataFrame) -> None:
-    """Evaluate a batch that was merged before the stream stopped. The stream's state must
-    move past it as well, or the next start fails."""
-    batch.write.format("noop").mode("overwrite").save()
-
-
 # --- unit rows of each running metric ----------------------------------------
 
 def checkin_units(visits: DataFrame) -> DataFrame:
@@ -129,14 +112,9 @@ def ingest_stream(spark: SparkSession, source: str, name: str, store: str,
     brought. Its batch ids are its own.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stream_id = f"stream-{batch_id:012d}"
-        if is_loaded(spark, store, name, stream_id):
-            consume(batch)
-        else:
-            load_into_store(spark, store, name, batch, stream_id, parents)
-
-    run_stream(spark, source, name, f"{store}/_streams/{name}", handle, max_files,
-               prepare=lambda s: s.dropDuplicates(["id"]))
+        load_into_store(spark, store, name, batch, f"stream-{batch_id:012d}", parents)
+
+    run_stream(spark, source, name, f"{store}/_streams/{name}", handle, max_files)
     return read_store_table(spark, store, name)
 
 
@@ -145,15 +123,12 @@ def running_total_stream(spark: SparkSession, source: str, name: str, state: str
                          max_files: int | None = None) -> DataFrame | None:
     """Keep a running total current from a stream of rows of table `name`.
 
-    Each unit counts once: repeats are removed by the stream's de-duplication on the unit
-    key before the batch is merged into the totals.
+    Each unit counts once, however often and late it is delivered again.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not merge_batch(spark, state, spec, batch, batch_id, check_seen=False):
-            consume(batch)
+        merge_batch(spark, state, spec, units(batch), batch_id)
 
-    run_stream(spark, source, name, f"{state}/_stream", handle, max_files,
-               prepare=lambda s: units(s).dropDuplicates(list(spec.units)))
+    run_stream(spark, source, name, f"{state}/_stream", handle, max_files)
     return read_totals(spark, state, spec)
 
 

@@ -1,10 +1,9 @@
 """Running aggregates merged batch by batch, exact under repeats, late rows and restarts.
 
-State lives in a folder: numbered versions `batch-<n>-<attempt>/` hold the full running
-totals (`totals/`), and one table `seen/day=<day>/batch=<tag>/` holds the units first seen
-by each batch. A version counts only once its `_COMMITTED` marker exists, written after
-both parts, and seen units are read only for committed batch tags, so a batch
-interrupted mid-write is invisible and is simply processed again. Replaying a batch that
+State lives in a folder with one version per batch, `batch-<n>-<attempt>/`. It holds the
+units that the batch saw first (`seen/`) and the new totals of the days it touched
+(`totals/`). A version counts only once its `_COMMITTED` marker exists, written last, so a
+batch interrupted mid-write is invisible and is simply processed again. Replaying a batch that
 already committed is a no-op.
 
 A *unit* is what must count once (a payment id, a visit id, or a (day, member) pair for
@@ -12,9 +11,9 @@ distinct members). A batch's units are de-duplicated, anti-joined against the un
 before (null-safe), aggregated to the group keys and added to the previous totals. No row
 is dropped as late: a late unit simply updates its own group.
 
-Seen units are stored partitioned by their day. A unit's day never changes (repeats are
-exact copies), so a batch only reads the seen partitions of the days it contains: the
-work per batch follows the days it touches, not the length of the history.
+A unit's day never changes (repeats are exact copies), and units are stored in the order of
+their days. So a batch reads the seen units and the totals of its own days only, and writes
+these totals anew: its work follows the days it touches, not the length of the history.
 """
 
 from __future__ import annotations
@@ -25,13 +24,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from pulseboard.sources.io import list_dir, mark_committed, path_exists
 
 MARKER = "_COMMITTED"
 # Every running total is grouped by a day column, and a unit's day never changes.
 DAY = "day"
+BATCH = "batch"
 
 
 @dataclass(frozen=True)
@@ -57,17 +57,26 @@ def _versions(spark: SparkSession, state: str) -> list[tuple[int, str]]:
     return sorted(out.items())
 
 
-def _tag(version_path: str) -> str:
-    """The seen-table batch tag of a version folder `batch-<n>-<attempt>`."""
-    return "b" + version_path.rsplit("/", 1)[1][len("batch-"):]
+def _read_parts(spark: SparkSession, state: str, part: str, schema: StructType) -> DataFrame | None:
+    """What all committed batches wrote as `part`, with the number of the `batch`."""
+    paths = [f"{p}/{part}" for _n, p in _versions(spark, state)]
+    if not paths:
+        return None
+    # A batch without new units has no data files, so the schema is given.
+    return spark.read.schema(schema).parquet(*paths)
 
 
-def read_totals(spark: SparkSession, state: str, spec: RunningTotal) -> DataFrame | None:
-    """The running totals after the last committed batch (None before the first)."""
+def read_totals(spark: SparkSession, state: str, spec: RunningTotal, days: list | None = None) -> DataFrame | None:
+    """The running totals after the last committed batch (None before the first), of all days
+    or of `days`. Each day's are those of the last batch that touched it."""
     versions = _versions(spark, state)
     if not versions:
         return None
-    return spark.read.parquet(f"{versions[-1][1]}/totals")
+    found = spark.read.parquet(*[f"{p}/totals" for _n, p in versions])
+    if days is not None:
+        found = found.where(F.col(DAY).isin(days))
+    last = found.groupBy(DAY).agg(F.max(BATCH).alias(BATCH))
+    return found.join(last, [DAY, BATCH]).select(*spec.groups, spec.value)
 
 
 def last_batch(spark: SparkSession, state: str) -> tuple[int, object] | None:
@@ -80,27 +89,6 @@ def last_batch(spark: SparkSession, state: str) -> tuple[int, object] | None:
     return number, spark.read.parquet(mark).first()["mark"] if path_exists(spark, mark) else None
 
 
-def _read_seen(spark: SparkSession, state: str, schema: StructType) -> DataFrame:
-    """The seen-unit table, read with its known schema (a batch without new units writes
-    no data files, so the schema cannot be inferred from them)."""
-    full = StructType([*schema.fields, StructField("batch", StringType())])
-    if not path_exists(spark, f"{state}/seen"):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(f"{state}/seen")
-
-
-def _seen(spark: SparkSession, state: str, schema: StructType, units: Sequence[str],
-          days: list) -> DataFrame | None:
-    """Seen units of committed batches on the given days (both are partition columns,
-    so every other day and any uncommitted batch is skipped without being read)."""
-    tags = [_tag(p) for _n, p in _versions(spark, state)]
-    if not tags or not days:
-        return None
-    return (_read_seen(spark, state, schema)
-            .where(F.col(DAY).isin(days) & F.col("batch").isin(tags))
-            .select(*units))
-
-
 def _null_safe_anti(df: DataFrame, seen: DataFrame, cols: Sequence[str]) -> DataFrame:
     s = seen.select(*[F.col(c).alias(f"_s_{c}") for c in cols])
     cond: Column | None = None
@@ -111,38 +99,33 @@ def _null_safe_anti(df: DataFrame, seen: DataFrame, cols: Sequence[str]) -> Data
 
 
 def merge_batch(spark: SparkSession, state: str, spec: RunningTotal, batch: DataFrame,
-                batch_no: int, check_seen: bool = True, mark: object = None) -> bool:
+                batch_no: int, mark: object = None) -> bool:
     """Merge one batch of unit rows (units + groups + value columns) into the state.
 
     Returns False when this batch number had already committed (nothing is done).
-    Batches must be merged in increasing batch number. With `check_seen` off, the caller
-    guarantees that no unit of the batch was merged before (a stream that de-duplicates
-    in its state store), and the batch is not compared with earlier units. `mark` is kept
-    with the batch: how far the caller has read its source (see `last_batch`).
+    Batches must be merged in increasing batch number. `mark` is kept with the batch: how
+    far the caller has read its source (see `last_batch`).
     """
     if any(n == batch_no for n, _p in _versions(spark, state)):
         return False
     cols = list(dict.fromkeys([*spec.units, *spec.groups, spec.value]))
     fresh = batch.select(*cols).where(F.col(DAY).isNotNull()).dropDuplicates(list(spec.units))
-    if check_seen:
+    seen = _read_parts(spark, state, "seen", fresh.schema)
+    if seen is not None:
         days = [r[DAY] for r in fresh.select(DAY).distinct().collect()]
-        seen = _seen(spark, state, fresh.schema, spec.units, days)
-        if seen is not None:
-            fresh = _null_safe_anti(fresh, seen, spec.units)
+        fresh = _null_safe_anti(fresh, seen.where(F.col(DAY).isin(days)).select(*spec.units), spec.units)
     # The batch's new units are written first and read back, which cuts the lineage to
-    # the source and makes the increments below read stable, already-shuffled data.
+    # the source and makes the increments below read stable data, sorted by day.
     path = f"{state}/batch-{batch_no:012d}-{uuid.uuid4().hex[:12]}"
-    tag = _tag(path)
-    (fresh.withColumn("batch", F.lit(tag)).write.mode("append")
-          .partitionBy(DAY, "batch").parquet(f"{state}/seen"))
-    increments = (_read_seen(spark, state, fresh.schema).where(F.col("batch") == tag)
-                  .groupBy(*spec.groups)
-                  .agg(F.sum(spec.value).cast(spec.value_type).alias(spec.value)))
-    previous = read_totals(spark, state, spec)
-    totals = increments if previous is None else (
-        previous.unionByName(increments)
-        .groupBy(*spec.groups).agg(F.sum(spec.value).cast(spec.value_type).alias(spec.value)))
-    totals.write.mode("errorifexists").parquet(f"{path}/totals")
+    fresh.repartitionByRange(DAY, *spec.units).sortWithinPartitions(DAY).write.parquet(f"{path}/seen")
+    fresh = spark.read.schema(fresh.schema).parquet(f"{path}/seen")
+    value = F.sum(spec.value).cast(spec.value_type).alias(spec.value)
+    totals = fresh.groupBy(*spec.groups).agg(value)
+    if seen is not None:
+        touched = [r[DAY] for r in totals.select(DAY).distinct().collect()]
+        totals = (read_totals(spark, state, spec, touched).unionByName(totals)
+                  .groupBy(*spec.groups).agg(value))
+    totals.withColumn(BATCH, F.lit(batch_no).cast("bigint")).write.parquet(f"{path}/totals")
     if mark is not None:
         spark.createDataFrame([(mark,)], "mark timestamp_ntz").write.parquet(f"{path}/mark")
     mark_committed(spark, path, MARKER)

@@ -1,6 +1,7 @@
 """Checks of the jobs whose result SQL cannot state: brute-force loaders, error bands,
 laws of the maintenance jobs, restarts and batch-size independence."""
 
+import pathlib
 from collections import Counter
 
 import pandas as pd
@@ -418,3 +419,34 @@ def test_published_companies_hold_each_created_one_once(spark):
     known, _new = lifecycle.known_and_new_companies(table_now)
     _mapping, again = lifecycle.get_or_create_companies(table_now)
     assert sorted(map(str, known.unionByName(again).collect())) == sorted(map(str, table_now.collect()))
+
+
+def test_a_batch_is_compared_with_its_own_days_only(spark, scratch):
+    """A second batch finds its repeats without reading the other days of a filled store."""
+    visits = read_table(spark, data_dir("sf0.001"), "visits")
+    load_into_store(spark, scratch, "visits", visits, "0")
+    stored = read_store_table(spark, scratch, "visits")
+    day = visits.where("created_at IS NOT NULL").selectExpr("to_date(created_at) AS d").first()["d"]
+    same_day = read_store_table(spark, scratch, "visits", [day])
+    assert 0 < len(same_day.inputFiles()) < len(stored.inputFiles()) / 10
+    assert same_day.count() == stored.where(F.to_date("created_at") == day).count()
+    assert read_store_table(spark, scratch, "visits", [None]).count() == stored.where("created_at IS NULL").count()
+
+    late = visits.where(F.to_date("created_at") == day)
+    new = late.limit(3).withColumn("id", F.col("id") + 10**9)
+    counts = load_into_store(spark, scratch, "visits", late.unionByName(new), "1").first()
+    assert (counts["accepted"], counts["rejected"]) == (3, 0) and counts["skipped"] == late.count()
+
+
+def test_running_totals_rewrite_touched_days_only(spark, scratch):
+    day = "DATE '2025-01-01' + CAST(id % 50 AS INT)"
+    units = spark.range(1000).selectExpr("id", "id % 3 AS partner_id", f"{day} AS day", "1L AS total_checkins")
+    spec = flows.CHECKINS_PER_PARTNER_DAY
+    assert flows.merge_batch(spark, scratch, spec, units, 0)
+    late = units.where("id % 50 = 7").unionByName(units.where("id % 50 = 7").withColumn("id", F.col("id") + 5000))
+    assert flows.merge_batch(spark, scratch, spec, late, 1) and not flows.merge_batch(spark, scratch, spec, late, 1)
+    expected = units.unionByName(late).distinct().groupBy("partner_id", "day").agg(F.sum("total_checkins").alias("n"))
+    found = flows.read_totals(spark, scratch, spec)
+    assert sorted(map(tuple, found.select("partner_id", "day", "total_checkins").collect())) == sorted(map(tuple, expected.collect()))
+    second = sorted(pathlib.Path(scratch).glob("batch-*1-*"))[0]
+    assert spark.read.parquet(f"{second}/totals").select("day").distinct().count() == 1
