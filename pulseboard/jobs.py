@@ -22,6 +22,7 @@ from pulseboard.plans import (
     actives, attendance, churn, client, dashboard, history, member, operations, partner, platform, properties,
     reporting,
 )
+from pulseboard.sources.catalog import store_by_booking
 from pulseboard.sources.io import output_root, read_table, table_path
 
 log = logging.getLogger("pulseboard")
@@ -376,6 +377,13 @@ def class_occupancy(spark: SparkSession, root: str) -> DataFrame:
     return attendance.class_occupancy(_r(spark, root, "bookings"), _r(spark, root, "partner_slots"))
 
 
+def clustered_partner_revenue(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
+    """Store payments and bookings bucketed by booking, for all reports that join them, and give
+    each partner's paid revenue per day from there."""
+    stored = store_by_booking(_r(spark, root, "payments"), _r(spark, root, "bookings"), buckets)
+    return platform.partner_revenue_per_day(stored["payments"], stored["bookings"], _r(spark, root, "partner_slots"))
+
+
 # --- events and ranges of dates ------------------------------------------------
 
 def profile_event_properties(spark: SparkSession, root: str) -> DataFrame:

@@ -88,7 +88,7 @@ def cost_per_collaborator(companies: DataFrame, company_staff: DataFrame, paymen
     """
     as_of = to_date_value(as_of)
     paid = paid_payments(payments, "amount_due", "user_scheduling_id",
-                         where=F.col("user_scheduling_id").isNotNull())
+                         where=F.col("user_scheduling_id").isNotNull(), along="user_scheduling_id")
     member_ids = members.select(F.col("id").alias("user_id"))
     per_member = (payments_by_member(paid, bookings)
                   .groupBy("user_id").agg(F.sum("amount_due").alias("_rev"))

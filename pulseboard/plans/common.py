@@ -31,9 +31,12 @@ def entity_spine(entities: DataFrame, name: str, value: int | None, table: str |
     return spark.createDataFrame([(int(value),)], f"{name} bigint")
 
 
-def paid_payments(payments: DataFrame, *cols: str, where: Column | None = None) -> DataFrame:
+def paid_payments(payments: DataFrame, *cols: str, where: Column | None = None, along: str | None = None) -> DataFrame:
     """Payments with status exactly 'PAID' (and `where`), one row per id, projected to `cols`.
 
+    With `along`, one of `cols`, copies are found by this column and the id. As copies agree in
+    it, the result is the same, but a table bucketed by that column needs no shuffle.
+
     Filters run before the de-duplication: copies share every column, so a filter keeps or
     drops all copies of an id alike, and it then reaches the Parquet scan and shrinks the
     shuffle on the id.
@@ -42,7 +45,8 @@ def paid_payments(payments: DataFrame, *cols: str, where: Column | None = None)
     cond = F.col("status") == PAID
     if where is not None:
         cond = cond & where
-    return one_per_id(payments.where(cond).select(*keep), "payments")
+    paid = payments.where(cond).select(*keep)
+    return one_per_id(paid, "payments") if along is None else paid.dropDuplicates([along, "id"])
 
 
 def checkins(visits: DataFrame, *cols: str, where: Column | None = None) -> DataFrame:

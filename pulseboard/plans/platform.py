@@ -87,7 +87,8 @@ def partner_revenue_per_day(payments: DataFrame, bookings: DataFrame, slots: Dat
                 .groupBy("partner_id", day).agg(F.sum("amount_due").alias("total_revenue")))
     # Summed per slot first, so that few rows meet the slots and no partner's payments meet in one task.
     paid = paid_payments(payments, "amount_due", "created_at", "user_scheduling_id",
-                         where=F.col("created_at").isNotNull() & F.col("user_scheduling_id").isNotNull())
+                         where=F.col("created_at").isNotNull() & F.col("user_scheduling_id").isNotNull(),
+                         along="user_scheduling_id")
     booked = (bookings.where(F.col("partner_schedule_id").isNotNull())
               .select(F.col("id").alias("user_scheduling_id"), "partner_schedule_id").distinct())
     per_slot = (paid.join(booked, "user_scheduling_id").groupBy("partner_schedule_id", day)

@@ -15,6 +15,7 @@ from pulseboard.plans import client, partner, platform
 from pulseboard.plans.common import (
     attributed_paid_payments, bookings_per_partner, checkins, paid_payments,
 )
+from pulseboard.sources.catalog import show_as_view
 from pulseboard.sources.io import latest_version, publish_table, publish_tables, read_published
 
 
@@ -45,7 +46,8 @@ def refresh_reporting_views(visits: DataFrame, payments: DataFrame, site_events:
     """Publish the four reporting tables as new versions and report rows written.
 
     The four tables are written concurrently; each becomes visible only when its own
-    write has committed, so a failure leaves every earlier version readable.
+    write has committed, so a failure leaves every earlier version readable. Once all are
+    written, the views of the same names in the catalog's `reports` are pointed at them.
     """
     spark = visits.sparkSession
     tables = {
@@ -55,6 +57,8 @@ def refresh_reporting_views(visits: DataFrame, payments: DataFrame, site_events:
         "user_funnel": platform.conversion_funnel(site_events),
     }
     paths = publish_tables(tables, root)
+    for name, path in paths.items():
+        show_as_view(spark, name, f"parquet.`{path}`")
     counts = [(name, spark.read.parquet(paths[name]).count()) for name in tables]
     return spark.createDataFrame(counts, "view string, row_count bigint")
 

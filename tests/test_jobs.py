@@ -428,7 +428,8 @@ def test_a_batch_is_compared_with_its_own_days_only(spark, scratch):
     stored = read_store_table(spark, scratch, "visits")
     day = visits.where("created_at IS NOT NULL").selectExpr("to_date(created_at) AS d").first()["d"]
     same_day = read_store_table(spark, scratch, "visits", [day])
-    assert 0 < len(same_day.inputFiles()) < len(stored.inputFiles()) / 10
+    plan = same_day._jdf.queryExecution().executedPlan().toString()
+    assert f"PartitionFilters: [isnotnull(stored_day" in plan and str(day) in plan
     assert same_day.count() == stored.where(F.to_date("created_at") == day).count()
     assert read_store_table(spark, scratch, "visits", [None]).count() == stored.where("created_at IS NULL").count()
 
@@ -450,3 +451,16 @@ def test_running_totals_rewrite_touched_days_only(spark, scratch):
     assert sorted(map(tuple, found.select("partner_id", "day", "total_checkins").collect())) == sorted(map(tuple, expected.collect()))
     second = sorted(pathlib.Path(scratch).glob("batch-*1-*"))[0]
     assert spark.read.parquet(f"{second}/totals").select("day").distinct().count() == 1
+
+
+def test_other_sessions_read_reports_by_name(spark, scratch):
+    folder = data_dir("sf0.001")
+    visits, payments, events = (read_table(spark, folder, n) for n in ("visits", "payments", "site_events"))
+    reporting.refresh_reporting_views(visits, payments, events, scratch)
+    other = spark.newSession()
+    before = {n: other.table(f"reports.{n}").count() for n in reporting.REPORTING_TABLES}
+    assert all(before.values())
+    broken = payments.withColumn("amount_due", F.raise_error(F.lit("stopped")).cast("decimal(10,2)"))
+    with pytest.raises(Exception, match="stopped"):
+        reporting.refresh_reporting_views(visits.limit(0), broken, events, scratch)
+    assert {n: other.table(f"reports.{n}").count() for n in before} == before

@@ -4,6 +4,8 @@ import pytest
 
 from conftest import data_dir
 from pulseboard import jobs
+from pulseboard.plans import platform
+from pulseboard.sources.io import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonUDF")
@@ -54,3 +56,17 @@ def test_scan_reads_only_needed_columns(spark):
 def test_bookings_are_counted_by_hashing(spark):
     plan = jobs.reservation_status(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_bucketed_payments_meet_bookings_without_a_shuffle(spark):
+    folder = data_dir("sf0.001")
+    jobs.clustered_partner_revenue(spark, folder, buckets=5)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)      # as with large tables
+    try:
+        plan = plan_of(platform.partner_revenue_per_day(
+            spark.table("clustered.payments"), spark.table("clustered.bookings"), read_table(spark, folder, "partner_slots")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    below = plan[plan.index("SortMergeJoin [user_scheduling_id"):]
+    below = below[:below.index("partner_slots.parquet")].rsplit("+- Sort", 1)[0]
+    assert below.count("Bucketed: true") == 2 and "Exchange" not in below, plan
