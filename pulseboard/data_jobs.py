@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.gamification import campaigns as camp
-from pulseboard.plans import accounts, approx, lifecycle, quality
+from pulseboard.plans import accounts, approx, codes, lifecycle, quality
 from pulseboard.plans.store import load_into_store, read_store_table, store_counts
 from pulseboard.sources.io import (
     mark_committed, new_version, output_root, publish_current, publish_table, publish_tables, read_published,
@@ -256,6 +256,17 @@ def merge_duplicate_members(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def standardise_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Correct misspelt status and type codes and list what was corrected.
+
+    Writes a whole new set of tables, which `current_tables` finds once all are complete.
+    """
+    tables = {n: _r(spark, root, n) for n in (*REPORT_ORDER, *APP_TABLES)}
+    report, corrected = codes.standardise_codes(tables)
+    publish_current({**tables, **corrected}, output_root(spark))
+    return report
+
+
 def delete_members_cascade(spark: SparkSession, root: str) -> DataFrame:
     """Delete dormant members with every delete action; returns the per-table report."""
     names = ("members", "bookings", "visits", "payments", "feedback", "risk_scores",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.operators.relational import one_per_id
 from pulseboard.operators.tables import index_by_key
+from pulseboard.plans.common import for_entity
 from pulseboard.plans.lifecycle import active_collaborators
 
 # Name given to the campaign created for each client.
@@ -89,11 +90,13 @@ def enrol_in_campaigns(company_staff: DataFrame, members: DataFrame, rate: float
     return campaigns, participation
 
 
-def campaign_participation(campaigns: DataFrame, participation: DataFrame) -> DataFrame:
-    """Per client, participants per campaign name; campaigns without any show 0.
+def campaign_participation(campaigns: DataFrame, participation: DataFrame, client_id: int | None = None) -> DataFrame:
+    """Per client, or for one client, participants per campaign name; campaigns without any
+    show 0.
 
     Campaigns of one client sharing a name are merged, as the name is what is shown.
     """
+    campaigns = for_entity(campaigns, "client_id", client_id)
     counts = participation.groupBy("campaign_id").agg(F.count("user_id").alias("_n"))
     return (campaigns.join(counts, campaigns["id"] == counts["campaign_id"], "left")
             .groupBy("client_id", "name")

@@ -236,10 +236,10 @@ def mission_completions(spark: SparkSession, root: str) -> DataFrame:
                                          campaigns.completions(_r(spark, root, "achievements")))
 
 
-def campaign_participation(spark: SparkSession, root: str) -> DataFrame:
+def campaign_participation(spark: SparkSession, root: str, **params) -> DataFrame:
     """Participants of each client's campaigns, by their name."""
     return campaigns.campaign_participation(campaigns.client_campaigns(_r(spark, root, "challenges")),
-                                            campaigns.participants(_r(spark, root, "achievements")))
+                                            campaigns.participants(_r(spark, root, "achievements")), **params)
 
 
 def member_churn_scores(spark: SparkSession, root: str, **params) -> DataFrame:
@@ -294,20 +294,20 @@ def revenue_series_arrays(spark: SparkSession, root: str) -> DataFrame:
         _r(spark, root, "payments"), _r(spark, root, "bookings"), _r(spark, root, "partner_slots"))
 
 
-def partner_scorecard(spark: SparkSession, root: str) -> DataFrame:
+def partner_scorecard(spark: SparkSession, root: str, **params) -> DataFrame:
     """Publish one scorecard row per partner."""
     df = reporting.partner_scorecard(
         _r(spark, root, "partners"), _r(spark, root, "visits"), _r(spark, root, "payments"),
-        _r(spark, root, "bookings"), _r(spark, root, "partner_slots"), _r(spark, root, "feedback"))
+        _r(spark, root, "bookings"), _r(spark, root, "partner_slots"), _r(spark, root, "feedback"), **params)
     return reporting.publish_and_read(df, output_root(spark), "partner_scorecard")
 
 
-def client_scorecard(spark: SparkSession, root: str) -> DataFrame:
+def client_scorecard(spark: SparkSession, root: str, **params) -> DataFrame:
     """Publish one scorecard row per corporate client."""
     df = reporting.client_scorecard(
         _r(spark, root, "companies"), _r(spark, root, "company_staff"), _r(spark, root, "visits"),
         _r(spark, root, "payments"), _r(spark, root, "bookings"), _r(spark, root, "members"),
-        _r(spark, root, "risk_scores"))
+        _r(spark, root, "risk_scores"), **params)
     return reporting.publish_and_read(df, output_root(spark), "client_scorecard")
 
 

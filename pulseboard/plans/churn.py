@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.core import midnight, to_date_value
+from pulseboard.sources.io import materialize
 
 EARLIER_DATES = 3       # past dates to learn from, one horizon apart
 LATELY = 90             # days over which visits are counted
@@ -53,7 +54,8 @@ def member_churn_scores(visits: DataFrame, cutoff: dt.date | str = dt.date(2025,
     cutoff = to_date_value(cutoff)
     past = [cutoff - dt.timedelta(days=horizon * k) for k in range(1, EARLIER_DATES + 1)]
     known = _profiles(visits.where(F.col("created_at") < midnight(cutoff)), past, horizon)
-    groups = known.groupBy("away", "lately").agg(F.count(F.lit(1)).alias("n"), F.count_if("churned").alias("gone"))
+    groups = materialize(known.groupBy("away", "lately").agg(       # a few dozen rows
+        F.count(F.lit(1)).alias("n"), F.count_if("churned").alias("gone")))
     overall = groups.agg(F.coalesce(F.sum("gone") / F.sum("n"), F.lit(0.5)).alias("share"))
     share = overall.first()["share"]
     learned = groups.select("away", "lately", ((F.col("gone") + PRIOR_WEIGHT * F.lit(share))

@@ -69,10 +69,10 @@ def reconcile_payments(payments: DataFrame, bookings: DataFrame, slots: DataFram
 def duplicate_member_accounts(members: DataFrame) -> DataFrame:
     """One row per member whose e-mail, trimmed and lower-cased, is shared with another
     member: the normalized e-mail, the member id, the smallest id of the group (the
-    account to keep) and the group's size. Groups are counted, never collected."""
+    account to keep) and the group's size. Blank e-mails are nobody's. Groups are counted, never collected."""
     m = (one_per_id(members.select("id", "email"), "members")
-         .where(F.col("email").isNotNull())
-         .withColumn("normalized_email", F.lower(F.trim(F.col("email")))))
+         .withColumn("normalized_email", F.lower(F.trim(F.col("email"))))
+         .where(F.col("normalized_email") != ""))
     groups = (m.groupBy("normalized_email")
               .agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("accounts"))
               .where(F.col("accounts") > 1))

@@ -434,9 +434,9 @@ def test_a_batch_is_compared_with_its_own_days_only(spark, scratch):
     assert read_store_table(spark, scratch, "visits", [None]).count() == stored.where("created_at IS NULL").count()
 
     late = visits.where(F.to_date("created_at") == day)
-    new = late.limit(3).withColumn("id", F.col("id") + 10**9)
+    new = late.dropDuplicates(["id"]).withColumn("id", F.col("id") + 10**9)
     counts = load_into_store(spark, scratch, "visits", late.unionByName(new), "1").first()
-    assert (counts["accepted"], counts["rejected"]) == (3, 0) and counts["skipped"] == late.count()
+    assert (counts["accepted"], counts["rejected"]) == (new.count(), 0) and counts["skipped"] == late.count()
 
 
 def test_running_totals_rewrite_touched_days_only(spark, scratch):

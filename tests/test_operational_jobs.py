@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from pulseboard import __main__, data_jobs, jobs
-from pulseboard.plans import churn
+from pulseboard.plans import churn, codes, operations
 from pulseboard.sources.io import current_tables, output_root, read_published, read_table
 from pulseboard.sources.schema import APP_TABLES, TABLES
 
@@ -87,3 +87,22 @@ def test_a_job_runs_for_another_date_and_partner(spark, scratch):
     assert spark.read.parquet(f"{scratch}/dau").agg(F.min("day")).first()[0] == dt.date(2025, 5, 31)
     assert __main__.main(["daily_checkins_by_partner", folder, f"{scratch}/one", "--set", "partner_id=1"]) == 0
     assert spark.read.parquet(f"{scratch}/one").select("partner_id").distinct().collect() == [(1,)]
+
+
+def test_codes_stay_standardised_and_later_jobs_read_them(spark):
+    folder = data_dir("odd")
+    assert data_jobs.standardise_codes(spark, folder).count() > 5
+    corrected = current_tables(spark, output_root(spark), folder)
+    assert corrected != folder and data_jobs.standardise_codes(spark, corrected).count() == 0
+
+
+def test_only_outer_space_and_case_are_corrected(spark):
+    values = ["M\u00c9DIO", "\u2003m\u00e9dio\n", "medio", "me\u0301dio", "M\u00e9 dio", None, "M\u00e9dio"]
+    rows = spark.createDataFrame([(v,) for v in values], "risk_level string")
+    found = rows.select(codes.meant_code("risk_level", codes.CODES["risk_scores"]["risk_level"])).collect()
+    assert [r[0] for r in found] == ["M\u00e9dio", "M\u00e9dio", None, None, None, None, None]
+
+
+def test_blank_emails_are_nobodys(spark):
+    members = spark.createDataFrame([(1, " "), (2, ""), (3, "A@b "), (4, "a@b")], "id bigint, email string")
+    assert sorted(r["id"] for r in operations.duplicate_member_accounts(members).collect()) == [3, 4]
