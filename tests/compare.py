@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
 from collections import Counter
 
 import duckdb
@@ -13,11 +14,17 @@ TABLES = ("members", "partners", "partner_slots", "bookings", "payments", "visit
           "health_readings", "challenges", "achievements", "events")
 
 
-def duck(folder: str, sql: str):
+def connect(folder: str):
+    """A connection with a view of each table in `folder`."""
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    cur = con.execute(sql)
+        if os.path.exists(f"{folder}/{t}.parquet"):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+def duck(folder: str, sql: str):
+    cur = connect(folder).execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 
@@ -48,10 +55,7 @@ def duck_type(t: str) -> str:
 
 
 def duck_types(folder: str, sql: str) -> list[str]:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return [duck_type(str(r[1])) for r in con.execute(f"DESCRIBE {sql}").fetchall()]
+    return [duck_type(str(r[1])) for r in connect(folder).execute(f"DESCRIBE {sql}").fetchall()]
 
 
 def same_rows(spark_df, folder: str, sql: str) -> tuple[bool, str]:
