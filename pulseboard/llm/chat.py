@@ -6,7 +6,8 @@ and only the reply's text is trainable. Turns are written as
     <|role|>text<|end|>
 
 Strings in a text that a chat model could take for control marks get a backslash behind
-their first character; the same rule backwards restores the text exactly.
+their first character; the same rule backwards restores the text exactly. In a role, "|>" gets
+one too.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ BATCH_CHARS = 16_000_000
 _marks = r"\||/?s>|</?SYS>>|/?INST\]|/?start_of_turn>|/?end_of_turn>"
 _control = re.compile(rf"([<\[])(\\*)(?={_marks})")
 _escaped = re.compile(rf"([<\[])\\(\\*)(?={_marks})")
+_closing = re.compile(r"\|(\\*)(?=>)")
+_escaped_closing = re.compile(r"\|\\(\\*)(?=>)")
 _turn = re.compile(r"<\|(.*?)\|>(.*?)<\|end\|>", re.DOTALL)
 
 EXAMPLE = "conv_id long, example long, text string, loss_start long, loss_end long"
@@ -40,9 +43,17 @@ def unescape(text: str) -> str:
     return _escaped.sub(r"\1\2", text)
 
 
+def _head(role: str) -> str:
+    return f"<|{_closing.sub(r'|\\\1', escape(role))}|>"
+
+
+def _role(written: str) -> str:
+    return unescape(_escaped_closing.sub(r"|\1", written))
+
+
 def parse_turns(text: str) -> list[tuple[str, str]]:
     """The (role, text) of each turn in a formatted text."""
-    return [(unescape(role), unescape(said)) for role, said in _turn.findall(text)]
+    return [(_role(role), unescape(said)) for role, said in _turn.findall(text)]
 
 
 def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -60,7 +71,7 @@ def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if open_turns:
                     rows.append((conv, number, context, 0, 0))
                 conv, context, number, open_turns = next_conv, "", 0, False
-            head, said = f"<|{escape(role)}|>", escape(said)
+            head, said = _head(role), escape(said)
             start = len(context) + len(head)
             context = f"{context}{head}{said}{END}"
             open_turns = role != "assistant"

@@ -27,7 +27,6 @@ from pulseboard.llm.words import word_hashes
 HASH_BITS = 18
 SHAPES = 64             # further features: levels of the shape measures
 SAMPLE_ROWS = 10_000    # rated documents to fit on, chosen by the hash of their ids
-SAMPLE_CHARS = 20_000   # longer ones are left out of the sample
 LEAST_LEAN = 4.0        # standard errors by which a feature must move the share above a threshold
 
 # A-Z in lower case, ASCII signs as spaces: "Good!" and "good" are one word.
@@ -114,10 +113,10 @@ def fit(features: list[np.ndarray], grades: np.ndarray, n_grades: int, steps: in
 def fit_on_sample(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   grade_col: str = "grade", n_grades: int = 3, sample_rows: int = SAMPLE_ROWS) -> OrdinalModel:
     """Fit on the texts of about `sample_rows` rated documents, chosen by the hash of their
-    ids, leaving out texts over 20,000 characters. `ratings` has a row per rated
-    document with a grade from 0 to `n_grades` - 1; null grades are left out. If nothing
-    is rated, all weights are zero."""
-    rated = ratings.where(F.col(grade_col).isNotNull()).select(
+    ids, whatever their length; a text brings its distinct features, 2**18 at most, to the
+    driver. `ratings` has a row per rated document with a grade from 0 to `n_grades` - 1;
+    null and other grades are left out. If nothing is rated, all weights are zero."""
+    rated = ratings.where(F.col(grade_col).between(0, n_grades - 1)).select(
         F.col(id_col).alias("id"), F.col(grade_col).cast("int").alias("grade"))
     chosen = hashed_sample(rated, "id", sample_rows)
 
@@ -126,8 +125,7 @@ def fit_on_sample(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", t
             yield pd.DataFrame({"grade": batch["grade"], "features": [
                 f.astype(np.int32).tobytes() for f in _features(batch["text"])]})
 
-    texts = docs.where(F.length(text_col) <= SAMPLE_CHARS).select(
-        F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     rows = (texts.join(F.broadcast(chosen), "id")      # bounded by sample_rows
             .select("grade", "text").mapInPandas(number, "grade int, features binary").collect())
     if not rows:

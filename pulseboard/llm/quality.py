@@ -6,25 +6,32 @@ histograms, over eight character classes and over its common words. A document g
 the Jensen-Shannon distance to either is too large. Texts under a minimum length are left
 to the plain rules, as short histograms say little.
 
-The references count every document. Common words are those that fill a cell of a hashed
-word histogram with at least 0.4% of a language's words, which takes one pass over the
-corpus and a fixed amount of memory.
+The references count every document and cover every language. Common words are those that
+fill a cell of a hashed word histogram with at least 0.4% of a language's words, which
+takes one pass over the corpus; a language keeps at most 250 such cells, so its reference
+takes a few kilobytes. References are joined to the documents by language.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseboard.llm.tally import tally
 from pulseboard.llm.words import SPACES, windows, word_hashes
+from pulseboard.sources.io import materialize
 
-MAX_LANGUAGES = 1000     # the most frequent ones get references
 COMMON_SHARE = 0.004
 WORD_CELLS = 4096
 CLASSES = 8
+BATCH_ROWS = 1000               # texts counted at a time
+HELD_LANGUAGES = 256            # histograms a task holds before it sends them on
+BROADCAST_LANGUAGES = 2_000     # up to this many references, 5 KB each at most, are broadcast
+PIECE = 1 << 20                 # bytes of a text classified at a time
 SYMBOLS = b"#*$%&|<>"
 
 # Lower case, upper case, digits, white space, sentence punctuation, other ASCII signs,
@@ -44,35 +51,61 @@ COLUMNS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_r
 
 def _classes(texts: pd.Series) -> np.ndarray:
     """Characters per class, a row for each text."""
-    return np.array([np.bincount(_class_of[np.frombuffer(t or b"", np.uint8)], minlength=CLASSES)
-                     for t in texts]).reshape(-1, CLASSES)
+    counts = np.zeros((len(texts), CLASSES), np.int64)
+    for row, text in zip(counts, texts):
+        codes = np.frombuffer(text or b"", np.uint8)
+        for first in range(0, len(codes), PIECE):
+            row += np.bincount(_class_of[codes[first:first + PIECE]], minlength=CLASSES)
+    return counts
 
 
 def _word_cells(words: list[np.ndarray]) -> np.ndarray:
-    return (np.concatenate(words) if words else np.zeros(0, np.uint64)) >> np.uint64(52)
-
-
-def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                        ) -> dict[str | None, tuple[np.ndarray, np.ndarray]]:
-    """Per language: characters per class and words per hash cell, over all documents."""
-    found = (docs.groupBy(F.col(lang_col).cast("string").alias("lang")).count()
-             .orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect())
-    index = {row["lang"]: i for i, row in enumerate(found)}
-    span = WORD_CELLS + 64
-
-    def cells(batch: pd.DataFrame) -> np.ndarray:
-        place = np.array([span * index.get(x, len(index)) for x in batch["lang"]], np.int64)
-        words = word_hashes(batch["text"])
-        by_word = np.repeat(place, [len(w) for w in words]) + _word_cells(words).astype(np.int64)
-        classes = _classes(batch["text"])
-        by_class = (place[:, None] + WORD_CELLS + np.arange(CLASSES)).ravel()
-        return np.concatenate([by_word, np.repeat(by_class, classes.ravel())])
-
-    rows = docs.select(F.col(text_col).cast("binary").alias("text"),
-                       F.col(lang_col).cast("string").alias("lang"))
-    counts = tally(rows, cells, span * (len(index) + 1)).astype(np.float64).reshape(-1, span)
-    return {lang: (counts[i, WORD_CELLS:WORD_CELLS + CLASSES], counts[i, :WORD_CELLS])
-            for lang, i in index.items()}
+    return ((np.concatenate(words) if words else np.zeros(0, np.uint64)) >> np.uint64(52)).astype(np.int64)
+
+
+def _places(values: Iterable[str | None]) -> dict[str | None, list[int]]:
+    """The positions of each distinct value."""
+    places: dict[str | None, list[int]] = {}
+    for i, value in enumerate(values):
+        places.setdefault(value, []).append(i)
+    return places
+
+
+def _count_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(lang, cell, n): words per hash cell, followed by characters per class."""
+    held: dict[str | None, np.ndarray] = {}
+
+    def send() -> Iterator[pd.DataFrame]:
+        for lang, counts in held.items():
+            cells = np.flatnonzero(counts)
+            yield pd.DataFrame({"lang": [lang] * len(cells), "cell": cells, "n": counts[cells]})
+        held.clear()
+
+    for batch in batches:
+        for first in range(0, len(batch), BATCH_ROWS):
+            part = batch.iloc[first:first + BATCH_ROWS]
+            words, classes = word_hashes(part["text"]), _classes(part["text"])
+            for lang, rows in _places(part["lang"]).items():
+                counts = held.setdefault(lang, np.zeros(WORD_CELLS + CLASSES, np.int64))
+                counts[:WORD_CELLS] += np.bincount(_word_cells([words[r] for r in rows]), minlength=WORD_CELLS)
+                counts[WORD_CELLS:] += classes[rows].sum(axis=0)
+            if len(held) > HELD_LANGUAGES:
+                yield from send()
+    yield from send()
+
+
+def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """(lang, reference): for every language with a text, as JSON, its number of words and
+    the counts of its common cells and its character classes, over all documents."""
+    rows = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("binary").alias("text"))
+    counts = (rows.mapInPandas(_count_cells, "lang string, cell int, n long")
+              .groupBy("lang", "cell").agg(F.sum("n").alias("n")))
+    by_lang = counts.groupBy("lang").agg(
+        F.coalesce(F.sum(F.when(F.col("cell") < WORD_CELLS, F.col("n"))), F.lit(0)).alias("words"),
+        F.sort_array(F.collect_list(F.struct("cell", "n"))).alias("cells"))     # 4,104 at most
+    common = F.filter("cells", lambda c: (c["cell"] >= WORD_CELLS) | (c["n"] >= COMMON_SHARE * F.col("words")))
+    return by_lang.select("lang", F.to_json(F.struct(
+        "words", common["cell"].alias("cells"), common["n"].alias("counts"))).alias("reference"))
 
 
 def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -106,40 +139,49 @@ def _repeated_lines(text: bytes | None) -> int:
     return len(lines) - len(set(lines))
 
 
-def quality_rules(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", *,
-                  min_words: int = 50, max_char_distance: float = 0.3,
-                  max_word_distance: float = 0.4) -> Column:
-    """A struct column with the figures and the verdict `kept` for each text of `docs`.
+def _distances(words: list[np.ndarray], classes: np.ndarray, reference: str) -> tuple[np.ndarray, np.ndarray]:
+    """Distances of texts to the characters and to the common words of their language."""
+    known = json.loads(reference)
+    cells, counts = np.array(known["cells"], np.int64), np.array(known["counts"], np.int64)
+    common = cells < WORD_CELLS
+    by_class = np.zeros(CLASSES, np.int64)
+    by_class[cells[~common] - WORD_CELLS] = counts[~common]
+    # One column for each common cell, and the first for all other words.
+    column = np.zeros(WORD_CELLS, np.int64)
+    column[cells[common]] = np.arange(1, common.sum() + 1)
+    span = int(common.sum()) + 1
+    row = np.repeat(np.arange(len(words)), [len(w) for w in words])
+    found = np.bincount(row * span + column[_word_cells(words)], minlength=len(words) * span).reshape(-1, span)
+    target = np.concatenate([[known["words"] - counts[common].sum()], counts[common]])
+    return jensen_shannon(classes[:, :7], by_class[:7]), jensen_shannon(found, target)
+
+
+def with_quality(docs: DataFrame, into: str = "quality", text_col: str = "text", lang_col: str = "lang", *,
+                 min_words: int = 50, max_char_distance: float = 0.3,
+                 max_word_distance: float = 0.4) -> DataFrame:
+    """`docs` with a struct column `into` of the figures and the verdict `kept` for each text.
 
     Words are runs of characters other than the space and \\t \\n \\v \\f \\r. `base_failed`
     says that a text has under `min_words` words or that over half of them lie in 3-word
     runs found more than once; such texts are not kept. The others are kept if both
     distances to their language are within the limits. A null language counts as a
-    language of its own; one outside the most frequent 1,000 has no reference, distance
-    null, and passes. A null text has no words. Reads all of `docs` once for the
+    language of its own. A null text has no words; where a language has no other texts,
+    distances are null. Repeated rows are judged each. Reads all of `docs` once for the
     references when called.
     """
-    references = docs.sparkSession.sparkContext.broadcast(
-        language_references(docs, text_col, lang_col))
+    references = materialize(language_references(docs, text_col, lang_col)).select(
+        F.col("lang").alias("__reference_lang"), F.col("reference").alias("__reference"))
+    if references.count() <= BROADCAST_LANGUAGES:
+        references = F.broadcast(references)
 
-    def judge(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
+    def judge(texts: pd.Series, references: pd.Series) -> pd.DataFrame:
         words, classes = word_hashes(texts), _classes(texts)
         n = np.array([len(w) for w in words], np.int64)
         repeated = np.array([_repeated_words(w) for w in words], np.int64)
         chars, common = np.full(len(texts), np.nan), np.full(len(texts), np.nan)
-        for lang in set(langs) & references.value.keys():
-            rows = np.flatnonzero([x == lang for x in langs])
-            by_class, by_cell = references.value[lang]
-            frequent = np.flatnonzero(by_cell >= COMMON_SHARE * max(by_cell.sum(), 1))
-            column = np.zeros(WORD_CELLS, np.int64)
-            column[frequent] = np.arange(1, len(frequent) + 1)
-            span = len(frequent) + 1
-            cells = column[_word_cells([words[r] for r in rows]).astype(np.int64)]
-            counts = np.bincount(np.repeat(np.arange(len(rows)), n[rows]) * span + cells,
-                                 minlength=len(rows) * span).reshape(-1, span)
-            target = np.bincount(column, by_cell, minlength=span)
-            chars[rows] = jensen_shannon(classes[rows][:, :7], by_class[:7])
-            common[rows] = jensen_shannon(counts, target)
+        for reference, rows in _places(references).items():
+            if reference:
+                chars[rows], common[rows] = _distances([words[r] for r in rows], classes[rows], reference)
         failed = (n < min_words) | (100 * repeated > 50 * n)
         return pd.DataFrame({
             "n_words": n, "word_chars": classes.sum(axis=1) - classes[:, 3] - classes[:, 7],
@@ -150,10 +192,13 @@ def quality_rules(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
 
     # Declared nondeterministic so that a filter on `kept` does not compute it twice.
     udf = F.pandas_udf(judge, COLUMNS).asNondeterministic()
-    return udf(F.col(text_col).cast("binary"), F.col(lang_col).cast("string"))
+    same = F.col(lang_col).cast("string").eqNullSafe(F.col("__reference_lang"))
+    return (docs.join(references, same, "left")
+            .withColumn(into, udf(F.col(text_col).cast("binary"), "__reference"))
+            .drop("__reference_lang", "__reference"))
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", **limits) -> DataFrame:
     """The rows of `docs`, all columns unchanged, that the quality rules keep."""
-    verdict = quality_rules(docs, text_col, lang_col, **limits)
-    return docs.withColumn("__quality", verdict).where("__quality.kept").drop("__quality")
+    judged = with_quality(docs, "__quality", text_col, lang_col, **limits)
+    return judged.where("__quality.kept").drop("__quality")

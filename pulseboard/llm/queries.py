@@ -44,8 +44,8 @@ def encode_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality figures and verdict for every document."""
-    docs = _read(spark, root, "documents")
-    return docs.select("doc_id", quality.quality_rules(docs).alias("found")).select("doc_id", "found.*")
+    docs = _read(spark, root, "documents").select("doc_id", "text", "lang")
+    return quality.with_quality(docs, "found").select("doc_id", "found.*")
 
 
 def find_personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -30,6 +30,27 @@ def test_top_k_matches_brute_force(spark):
     assert topk.top_k(rows.limit(3), F.lit(True), 5).count() == 6
 
 
+def test_top_k_of_large_components_is_exact(spark):
+    """Inner products beyond 2**53 and beyond a long, and repeated query rows."""
+    r = np.random.default_rng(5)
+    size = [1.0, 1e5, 3e7, 1e12, 1e200]
+    vectors = [(r.normal(size=4) * size[i % 5]).tolist() for i in range(300)]
+    vectors[7] = [1e308, 0.0, 0.0, 0.0]     # infinite once scaled
+    vectors[0] = vectors[50] = [3e7, 3e7 + 0.25, -3e7, 1.0]
+    for i in range(100, 140):               # differ only far behind the first digits
+        vectors[i] = [3e7, 3e7, 3e7, float(i % 20)]
+    rows = spark.createDataFrame([(0, vectors[0]), *enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = topk.top_k(rows, F.col("vec_id") % 50 == 0, 5, shard_rows=40)
+    usable = {i: [int(np.floor(256 * x)) for x in v] for i, v in enumerate(vectors) if i != 7}
+    expected = []
+    for q in range(0, 300, 50):
+        scores = {i: max(-2**63, min(2**63 - 1, sum(a * b for a, b in zip(usable[q], v)))) for i, v in usable.items()}
+        hits = [i for i in [0, *usable] if i != q]
+        best = sorted((-scores[i], i) for i in hits)[:5]
+        expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_blocks_are_skipped():
     r = np.random.default_rng(1)
     vectors = np.repeat(np.eye(16) * 1000, 256, axis=0) + r.integers(0, 9, (4096, 16))
@@ -77,6 +98,13 @@ def test_chat_examples(spark):
     assert chat.check_chats(turns.limit(0)).count() == 0
 
 
+def test_roles_may_hold_marks(spark):
+    roles = ["a|>b", "|>", "<|x|>", "a|", "\\|\\>", "|\\>"]
+    turns = spark.createDataFrame([(1, i, r, "hi") for i, r in enumerate(roles)],
+                                  "conv_id long, turn long, role string, text string")
+    assert chat.parse_turns(chat.format_chats(turns).first()["text"]) == [(r, "hi") for r in roles]
+
+
 def test_escaping_is_reversible():
     for text in ("<|end|>", "<\\|end|>", "<\\\\</s>", "[INST][/INST]", "\\[INST]", "<<SYS>>", "a<b|c"):
         assert chat.unescape(chat.escape(text)) == text
@@ -110,5 +138,13 @@ def test_grades_of_unseen_texts(spark):
     rated = found.dropna()
     assert (rated["kept"] == (rated["grade"] == 2)).mean() > 0.95
     assert rated.groupby("grade")["expected_grade"].mean().is_monotonic_increasing
+    longer = docs.withColumn("text", F.repeat(F.concat("text", F.lit(" ")), 200))
+    model = ordinal.fit_on_sample(longer.drop("grade"), docs.where("doc_id < 600").select("doc_id", "grade"))
+    assert longer.where("doc_id < 600").agg(F.min(F.length("text"))).first()[0] > 40_000
+    assert model.weights.any()
+    odd = docs.where("doc_id < 600").select("doc_id", "grade").unionByName(
+        docs.limit(3).select("doc_id", F.lit(9).alias("grade")))
+    assert ordinal.fit_on_sample(docs.drop("grade"), odd).weights.any()
+    assert docs.limit(0).select(ordinal.grade(docs, model)).count() == 0
     unrated = ordinal.fit_on_sample(docs.drop("grade"), docs.where("grade > 5").select("doc_id", "grade"))
     assert not unrated.weights.any()

@@ -2,6 +2,7 @@
 All texts are made up for these tests."""
 
 import collections
+import math
 import hashlib
 import os
 import re
@@ -84,7 +85,7 @@ def test_near_duplicates_joined_only_through_others(spark):
 
 
 def test_quality_figures(docs, empty):
-    found = docs.select("doc_id", quality.quality_rules(docs).alias("q")).select("doc_id", "q.*").collect()
+    found = quality.with_quality(docs, "q").select("doc_id", "q.*").collect()
     texts = texts_of(docs)
     assert len(found) == len(texts)
     for r in found:
@@ -97,7 +98,7 @@ def test_quality_figures(docs, empty):
         assert r["n_symbols"] == len(re.findall("[#*$%&|<>]", text))
         assert r["n_dup_lines"] == len(lines) - len(set(lines))
         assert r["base_failed"] == (len(w) < 50 or 100 * len(covered) > 50 * len(w))
-    assert empty.select(quality.quality_rules(empty)).count() == 0
+    assert quality.with_quality(empty).count() == 0
     assert quality.keep_good(docs).columns == docs.columns
 
 
@@ -108,6 +109,43 @@ def test_quality_drops_texts_unlike_their_language(spark):
     assert {r["doc_id"] for r in quality.keep_good(docs).collect()} == set(range(60))
 
 
+def distance(p: collections.Counter, q: collections.Counter) -> float:
+    def entropy(c):
+        return -sum(v / sum(c.values()) * math.log2(v / sum(c.values())) for v in c.values() if v)
+    middle = collections.Counter({k: p[k] / sum(p.values()) + q[k] / sum(q.values()) for k in p | q})
+    return math.sqrt(max(0, entropy(middle) - (entropy(p) + entropy(q)) / 2))
+
+
+def test_distances_match_plain_counts(spark, monkeypatch):
+    """Every language has a reference, however many there are, broadcast or not."""
+    rows = [(i, prose(i % 700, 40 + i % 30) + " the a" * (i % 9), None if i % 1500 == 7 else f"l{i % 1500}")
+            for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    chars, cells = collections.defaultdict(collections.Counter), collections.defaultdict(collections.Counter)
+    own = {}
+    for i, text, lang in rows:
+        own[i] = (collections.Counter("space" if c == " " else "lower" for c in text),
+                  collections.Counter((words.word_hashes([text.encode()])[0] >> np.uint64(52)).tolist()))
+        chars[lang] += own[i][0]
+        cells[lang] += own[i][1]
+
+    def common(counts, lang):
+        total = sum(cells[lang].values())
+        return sum((collections.Counter({c if cells[lang][c] >= 0.004 * total else "rare": n})
+                    for c, n in counts.items()), collections.Counter())
+
+    for limit in (2000, 10):
+        monkeypatch.setattr(quality, "BROADCAST_LANGUAGES", limit)
+        found = quality.with_quality(docs, "q").select("doc_id", "lang", "q.*").collect()
+        assert len(found) == len(rows)
+        for r in found:
+            mine, lang = own[r["doc_id"]], r["lang"]
+            assert r["char_distance"] == pytest.approx(distance(mine[0], chars[lang]), abs=1e-6)
+            assert r["word_distance"] == pytest.approx(
+                distance(common(mine[1], lang), common(cells[lang], lang)), abs=1e-6)
+            assert r["kept"] == (not r["base_failed"] and r["char_distance"] <= 0.3 and r["word_distance"] <= 0.4)
+
+
 @pytest.mark.parametrize("text, spans", [
     ("write to jo@example.com.", ["email:9:23"]),
     ("write to jo at example dot com now", ["email:9:30"]),
