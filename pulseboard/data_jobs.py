@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseboard import jobs
 from pulseboard.gamification import campaigns as camp
 from pulseboard.plans import accounts, approx, codes, lifecycle, quality
 from pulseboard.plans.store import load_into_store, read_store_table, store_counts
@@ -256,6 +257,21 @@ def merge_duplicate_members(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def clean_up_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Merge members who signed up twice, deactivate those who never visited, and publish the
+    client scorecards of the result.
+
+    The new tables become current together, with `account_changes` beside them, which lists
+    the merged and deactivated accounts.
+    """
+    tables = {n: _r(spark, root, n) for n in (*REPORT_ORDER, *APP_TABLES)}
+    changes, new = accounts.clean_up(tables)
+    current = publish_current({**tables, **new, "account_changes": changes}, output_root(spark))
+    jobs.client_scorecard(spark, current)
+    return accounts.members_after_clean_up(_r(spark, current, "members"), _r(spark, current, "visits"),
+                                           spark.read.parquet(table_path(current, "account_changes")))
+
+
 def standardise_codes(spark: SparkSession, root: str) -> DataFrame:
     """Correct misspelt status and type codes and list what was corrected.
 

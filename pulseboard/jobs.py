@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pulseboard.functions.core import to_date_value
 from pulseboard.gamification import campaigns
 from pulseboard.plans import (
-    actives, attendance, churn, client, dashboard, history, member, operations, partner, platform, properties,
-    reporting,
+    actives, attendance, churn, client, dashboard, history, indicators, member, operations, partner, platform,
+    properties, reporting,
 )
 from pulseboard.sources.catalog import store_by_booking
 from pulseboard.sources.io import output_root, read_table, table_path
@@ -311,6 +311,13 @@ def client_scorecard(spark: SparkSession, root: str, **params) -> DataFrame:
     return reporting.publish_and_read(df, output_root(spark), "client_scorecard")
 
 
+def consolidate_client_indicators(spark: SparkSession, root: str, first_month: str = "2025-01",
+                                  last_month: str = "2025-12") -> DataFrame:
+    """Every figure of the client scorecard at the end of each month, kept as a table."""
+    names = ("companies", "company_staff", "visits", "payments", "bookings", "members", "risk_scores")
+    return indicators.consolidate({n: _r(spark, root, n) for n in names}, output_root(spark), first_month, last_month)
+
+
 def publish_dashboard(spark: SparkSession, root: str, **params) -> DataFrame:
     """Publish every chart series of the dashboard as one table."""
     names = ("visits", "payments", "bookings", "partner_slots", "members", "site_events", "companies",
@@ -349,6 +356,11 @@ def visit_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
     return operations.visit_arrival_lateness(_r(spark, root, "visits"))
 
 
+def simultaneous_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Members who were at two partners at once, to look at before partners are paid."""
+    return attendance.simultaneous_visits(_r(spark, root, "visits"))
+
+
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Monthly sign-up cohorts and their share active in each later month."""
     return operations.cohort_retention(_r(spark, root, "members"), _r(spark, root, "visits"))

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulseboard.plans.lifecycle import dormant_members, update_where_in
 from pulseboard.sources.io import materialize
 from pulseboard.sources.schema import table
 
@@ -44,3 +45,33 @@ def merge_members(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str,
     report = merged.join(counts, "removed_id", "left").select(
         "removed_id", "kept_id", F.coalesce("_rows", F.lit(0)).alias("moved_rows"))
     return report, new
+
+
+def clean_up(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Merge repeated sign-ups, then deactivate the remaining members who never visited under
+    any of their accounts.
+
+    Takes the tables of `merge_members` and returns (changes, new tables). `changes` has a row
+    per member `user_id` that was merged into `kept_id`, with the rows moved there, or that
+    was deactivated. Cleaning up the new tables again changes nothing.
+    """
+    merged, new = merge_members(tables)
+    members = new["members"]
+    dormant = materialize(dormant_members(members, new["visits"]))
+    new["members"] = update_where_in(members, dormant, {"active": False})
+    stopped = members.where(F.coalesce("active", F.lit(True))).join(dormant, "id", "left_semi")
+    changes = merged.select(F.col("removed_id").alias("user_id"), F.lit("merged").alias("change"), "kept_id",
+                            "moved_rows").unionByName(
+        stopped.select(F.col("id").alias("user_id"), F.lit("deactivated").alias("change")), allowMissingColumns=True)
+    return changes, new
+
+
+def members_after_clean_up(members: DataFrame, visits: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per member of the cleaned tables: the active flag, the accounts it now stands for,
+    itself included, and its visits, each id counted once."""
+    others = (changes.where("change = 'merged'").groupBy(F.col("kept_id").alias("id"))
+              .agg(F.count(F.lit(1)).alias("_others")))
+    seen = visits.groupBy(F.col("user_id").alias("id")).agg(F.countDistinct(visits["id"]).alias("_visits"))
+    return members.join(others, "id", "left").join(seen, "id", "left").select(
+        F.col("id").alias("user_id"), "active", (F.coalesce("_others", F.lit(0)) + 1).alias("accounts"),
+        F.coalesce("_visits", F.lit(0)).alias("visits"))
