@@ -9,7 +9,8 @@ to the plain rules, as short histograms say little.
 The references count every document and cover every language. Common words are those that
 fill a cell of a hashed word histogram with at least 0.4% of a language's words, which
 takes one pass over the corpus; a language keeps at most 250 such cells, so its reference
-takes a few kilobytes. References are joined to the documents by language.
+takes a few kilobytes. Up to 2,000 references are sent to every worker; more are joined to
+the documents by language.
 """
 
 from __future__ import annotations
@@ -169,17 +170,24 @@ def with_quality(docs: DataFrame, into: str = "quality", text_col: str = "text",
     distances are null. Repeated rows are judged each. Reads all of `docs` once for the
     references when called.
     """
-    references = materialize(language_references(docs, text_col, lang_col)).select(
-        F.col("lang").alias("__reference_lang"), F.col("reference").alias("__reference"))
+    references = materialize(language_references(docs, text_col, lang_col))
+    lang = F.col(lang_col).cast("string")
     if references.count() <= BROADCAST_LANGUAGES:
-        references = F.broadcast(references)
-
-    def judge(texts: pd.Series, references: pd.Series) -> pd.DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(dict(map(tuple, references.collect())))
+        rows, key = docs, lang
+    else:
+        shared = None
+        rows = docs.join(references.select(F.col("lang").alias("__lang"), F.col("reference").alias("__reference")),
+                         lang.eqNullSafe(F.col("__lang")), "left")
+        key = F.col("__reference")
+
+    def judge(texts: pd.Series, keys: pd.Series) -> pd.DataFrame:
         words, classes = word_hashes(texts), _classes(texts)
         n = np.array([len(w) for w in words], np.int64)
         repeated = np.array([_repeated_words(w) for w in words], np.int64)
         chars, common = np.full(len(texts), np.nan), np.full(len(texts), np.nan)
-        for reference, rows in _places(references).items():
+        for key, rows in _places(keys).items():
+            reference = shared.value.get(key) if shared else key
             if reference:
                 chars[rows], common[rows] = _distances([words[r] for r in rows], classes[rows], reference)
         failed = (n < min_words) | (100 * repeated > 50 * n)
@@ -192,10 +200,7 @@ def with_quality(docs: DataFrame, into: str = "quality", text_col: str = "text",
 
     # Declared nondeterministic so that a filter on `kept` does not compute it twice.
     udf = F.pandas_udf(judge, COLUMNS).asNondeterministic()
-    same = F.col(lang_col).cast("string").eqNullSafe(F.col("__reference_lang"))
-    return (docs.join(references, same, "left")
-            .withColumn(into, udf(F.col(text_col).cast("binary"), "__reference"))
-            .drop("__reference_lang", "__reference"))
+    return rows.withColumn(into, udf(F.col(text_col).cast("binary"), key)).drop("__lang", "__reference")
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", **limits) -> DataFrame:
