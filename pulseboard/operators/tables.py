@@ -44,13 +44,20 @@ def conform(batch: DataFrame, name: str, load_time: dt.datetime | None = None) -
     return batch.select(*cols)
 
 
-def flag_present(df: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """`df` with a boolean `flag`: whether its non-null `keys` occur in `other`."""
+def flag_present(df: DataFrame, other: DataFrame, keys: Sequence[str], flag: str,
+                 order: str = "id") -> DataFrame:
+    """`df` with a boolean `flag`: whether its non-null `keys` occur in `other`.
+
+    Rows without a key match nothing. They are dealt out by their `order` column, as equal
+    (null) keys would bring all of them to one task."""
     keys = list(keys)
+    dealt = f"{flag}_dealt"
+    by_key = F.xxhash64(*keys)
     present = (other.select(*keys).where(keys_not_null(keys)).distinct()
-               .withColumn(flag, F.lit(True)))
-    return (df.join(present, keys, "left")
-              .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+               .withColumns({dealt: by_key, flag: F.lit(True)}))
+    rows = df.withColumn(dealt, F.when(keys_not_null(keys), by_key).otherwise(F.xxhash64(order)))
+    return (rows.join(present, [*keys, dealt], "left").drop(dealt)
+                .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
 def flag_first(df: DataFrame, candidates: Column, keys: Sequence[str], flag: str,
@@ -77,7 +84,7 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     """
     cols = batch.columns
     keys = list(keys)
-    flagged = flag_present(batch, target, keys, "_taken")
+    flagged = flag_present(batch, target, keys, "_taken", order)
     flagged = flag_first(flagged, ~F.col("_taken"), keys, "_first", order)
     ok = ~keys_not_null(keys) | (~F.col("_taken") & F.col("_first"))
     return flagged.where(ok).select(*cols), flagged.where(~ok).select(*cols)

@@ -47,3 +47,22 @@ def test_skewed_tables_match_sql(spark, skewed_folder, name):
     job = getattr(jobs, name, None) or getattr(data_jobs, name)
     ok, detail = same_rows(job(spark, skewed_folder), skewed_folder, sql.load(name))
     assert ok, f"{name}: {detail}"
+
+
+def test_rows_without_a_key_are_dealt_over_tasks(spark):
+    from pulseboard.operators.tables import flag_present
+    rows = spark.range(8000).select("id", F.when(F.col("id") % 10 == 0, F.col("id")).alias("k"))
+    parents = spark.range(0, 8000, 20).select(F.col("id").alias("k"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = flag_present(rows, parents, ["k"], "ok").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r["id"] for r in found if r["ok"]} == set(range(0, 8000, 20)) and len(found) == 8000
+    tasks = [r["task"] for r in found]
+    assert max(tasks.count(t) for t in set(tasks)) < 2000      # 7,200 rows have no key
