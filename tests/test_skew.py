@@ -1,6 +1,8 @@
 """Results stay exact when one key holds a large share of the rows: one partner with over
 a third of all visits and bookings, and one payment id repeated thousands of times."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,20 +51,37 @@ def test_skewed_tables_match_sql(spark, skewed_folder, name):
     assert ok, f"{name}: {detail}"
 
 
-def test_rows_without_a_key_are_dealt_over_tasks(spark):
-    from pulseboard.operators.tables import flag_present
-    rows = spark.range(8000).select("id", F.when(F.col("id") % 10 == 0, F.col("id")).alias("k"))
-    parents = spark.range(0, 8000, 20).select(F.col("id").alias("k"))
+@pytest.fixture
+def shuffled_joins(spark):
+    """Joins of small tables run as those of large ones do."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
                 "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        found = flag_present(rows, parents, ["k"], "ok").withColumn("task", F.spark_partition_id()).collect()
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-    assert {r["id"] for r in found if r["ok"]} == set(range(0, 8000, 20)) and len(found) == 8000
-    tasks = [r["task"] for r in found]
-    assert max(tasks.count(t) for t in set(tasks)) < 2000      # 7,200 rows have no key
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def _largest_task(rows):
+    tasks = Counter(r["task"] for r in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(tasks.values())
+
+
+def test_rows_without_a_key_are_dealt_over_tasks(spark, shuffled_joins):
+    from pulseboard.operators.tables import flag_present
+    rows = spark.range(8000).select("id", F.when(F.col("id") % 10 == 0, F.col("id")).alias("k"))
+    parents = spark.range(0, 8000, 20).select(F.col("id").alias("k"))
+    found = flag_present(rows, parents, ["k"], "ok")
+    assert {r["id"] for r in found.where("ok").collect()} == set(range(0, 8000, 20)) and found.count() == 8000
+    assert _largest_task(found) < 2000      # 7,200 rows have no key
+
+
+def test_payments_without_references_are_checked_by_all_tasks(spark, shuffled_joins):
+    from pulseboard.plans.load import validate_batch
+    raw = spark.range(8000).selectExpr("id", "'PAID' AS status", "10 AS amount_due")
+    parents = {name: spark.range(8000) for name in ("members", "visits", "bookings")}
+    labelled = validate_batch(raw, "payments", None, parents).labelled
+    assert labelled.where("outcome = 'accepted'").count() == 8000
+    assert _largest_task(labelled) < 2000
