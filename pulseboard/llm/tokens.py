@@ -13,6 +13,9 @@ import re
 from array import array
 from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+
 MAX_WORDS = 1_000_000   # kept per process, about 200 MB
 GROUP_CHARS = 2_000_000 # of texts cut into words at a time
 
@@ -22,6 +25,8 @@ _gap = re.compile(r"(?<=[^ \n\t\r]) ")
 # Rarer kinds of white space, next to which a split rule may look further.
 _rare_space = "[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
+_LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha())    # Latin ones
+
 
 def _parts(rule: dict | None, kind: str) -> list[dict]:
     """The steps of a tokenizer's rule."""
@@ -42,12 +47,10 @@ def _splits_at_spaces(splits: list[dict]) -> bool:
 class _ByWord:
     """Ids of texts, each the bytes of unsigned 32-bit integers, put together from words.
 
-    Subclasses say how to encode strings as they stand, which texts to encode whole, and
-    whether a sign behind a letter is always a token of its own.
+    Subclasses say how to encode strings as they stand, and which texts to encode whole.
     """
 
     whole: re.Pattern | None = None
-    splits_signs = False
     before = ""         # what stands before a text
 
     def __init__(self, max_words: int):
@@ -58,27 +61,39 @@ class _ByWord:
     def _encode(self, texts: list[str]) -> list[bytes]:
         raise NotImplementedError
 
-    def _learn(self, words: set[str], known: dict[str, bytes], before: str) -> dict[str, bytes]:
-        """`known`, or a copy of what is needed where it has no more room, with all `words`."""
-        new = words.difference(known)
-        stems = {w: w[:-1] for w in new if w[-1:] in (".", ",") and w[-2:-1].isalpha()} if self.splits_signs else {}
-        alone = [w for w in {stems.get(w, w) for w in new} if w not in known]
-        fresh = dict(zip(alone, self._encode([before + w for w in alone])))
-        if stems:
-            signs = dict(zip(".,", self._encode([".", ","])))
-            fresh |= {w: (fresh if stem in fresh else known)[stem] + signs[w[-1]] for w, stem in stems.items()}
-        known.update(islice(fresh.items(), max(0, self.max_words - len(known))))
-        return known if len(known) < self.max_words else {w: (fresh if w in fresh else known)[w] for w in words}
+    def _encode_words(self, words: list[str], known: dict[str, bytes], before: str) -> list[bytes]:
+        return self._encode([before + w for w in words])
+
+    def _look_up(self, words: list[str], known: dict[str, bytes], before: str) -> list[bytes]:
+        """The ids of each of the distinct `words`. New ones are kept while there is room."""
+        found = [known.get(w) for w in words]
+        new = [i for i, ids in enumerate(found) if ids is None]
+        if new:
+            fresh = self._encode_words([words[i] for i in new], known, before)
+            for i, ids in zip(new, fresh):
+                found[i] = ids
+            known.update((words[i], found[i]) for i in new[:max(0, self.max_words - len(known))])
+        return found
 
     def _cut(self, text: str) -> list[str]:
         """What comes before the first space, and the words that follow a space."""
         return _gap.split(text) if text[:1] == " " or _run.search(text) else text.split(" ")
 
+    def _join(self, words: list[str], known: dict[str, bytes], before: str, ends: np.ndarray) -> list[memoryview]:
+        """The ids of `words`, joined up to each of `ends`."""
+        coded = pa.array(words, pa.large_string()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._look_up(distinct, known, before), pa.large_binary()).take(coded.indices)
+        _, offsets, data = ids.buffers()
+        at = np.frombuffer(offsets, np.int64, len(ids) + 1)[ends].tolist() if words else [0] * len(ends)
+        return [memoryview(data or b"")[i:j] for i, j in zip([0, *at], at)]
+
     def _group(self, texts: list[str]) -> list[bytes]:
         cut = [self._cut(t) for t in texts]
-        starts = self._learn({words[0] for words in cut}, self.starts, self.before)
-        known = self._learn(set().union(*(words[1:] for words in cut)), self.known, " ")
-        result = [starts[words[0]] + b"".join(map(known.__getitem__, islice(words, 1, None))) for words in cut]
+        starts = self._join([words[0] for words in cut], self.starts, self.before, np.arange(1, len(cut) + 1))
+        ends = np.cumsum([len(words) - 1 for words in cut], dtype=np.int64)
+        rest = self._join([w for words in cut for w in islice(words, 1, None)], self.known, " ", ends)
+        result = [b"".join(ids) for ids in zip(starts, rest)]
         whole = [i for i, t in enumerate(texts) if self.whole and self.whole.search(t)]
         for i, ids in zip(whole, self._encode([self.before + texts[i] for i in whole])):
             result[i] = ids
@@ -101,9 +116,10 @@ class _ByWord:
 class Encoder(_ByWord):
     """A tokenizer file of the `tokenizers` library. No special tokens are added; where a
     text holds the string of one, it gets that token, or with `special` off, is plain text.
-    `before` is put in front of each text."""
+    `before` is put in front of each text.
 
-    splits_signs = True
+    The library's steps before its model take longer than the model. For a run of letters
+    they only spell its bytes in other characters, so that is done here."""
 
     def __init__(self, path: str, max_words: int = MAX_WORDS, special: bool = True, before: str = ""):
         super().__init__(max_words)
@@ -118,6 +134,41 @@ class Encoder(_ByWord):
         self.whole = re.compile("|".join([_rare_space, *added] if _splits_at_spaces(splits) else [""]))
         self.ignores_space = _drops_spaces(splits)
         self.ignores_case = {"type": "Lowercase"} in _parts(config["normalizer"], "normalizers")
+        self.tails: dict[str, bytes] = {}       # ids of what follows the letters of a word
+        self._spell_letters()
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the library's model gets for a text."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)] if self.tokenizer.pre_tokenizer else [text]
+
+    def _spell_letters(self) -> None:
+        """Find how letters are spelled for the model, and which stay one piece with others."""
+        pieces = {c: self._pieces(c) for c in _LETTERS}
+        self.spelling = {ord(c): p[0] for c, p in pieces.items() if len(p) == 1}
+        letters = "".join(map(chr, self.spelling))
+        spelled = letters.translate(self.spelling)
+        found = {before: self._pieces(before + letters) for before in ("", " ")}
+        self.spaces = {before: p[0].removesuffix(spelled) for before, p in found.items()
+                       if len(p) == 1 and p[0].endswith(spelled)}
+        # An accent or another letter behind them may change them; these signs begin a new piece.
+        signs = [c for c in map(chr, range(128)) if not c.isalpha() and self._pieces(f"a{c}a")[:1] == pieces["a"]]
+        self.letters = re.compile(f"[{letters}]++(?=[{re.escape(''.join(signs))}]|\\Z)" if letters and signs else "(?!)")
+
+    def _encode_words(self, words: list[str], known: dict[str, bytes], before: str) -> list[bytes]:
+        if before not in self.spaces:
+            return super()._encode_words(words, known, before)
+        ends = [m.end() if (m := self.letters.match(w)) else 0 for w in words]
+        heads = [h for h in {w[:n]: None for w, n in zip(words, ends) if n} if h not in known]
+        tails = list({w[n:]: None for w, n in zip(words, ends) if 0 < n < len(w)})
+        model, space = self.tokenizer.model, self.spaces[before]
+        spelled = "\n".join(heads).translate(self.spelling).split("\n") if heads else []
+        head_ids = {h: array("I", [t.id for t in model.tokenize(space + s)]).tobytes() for h, s in zip(heads, spelled)}
+        tail_ids = dict(zip(tails, self._look_up(tails, self.tails, ""))) | {"": b""}
+        others = iter(self._encode([before + w for w, n in zip(words, ends) if not n]))
+        return [(head_ids.get(w[:n]) or known[w[:n]]) + tail_ids[w[n:]] if n else next(others)
+                for w, n in zip(words, ends)]
 
     def _cut(self, text: str) -> list[str]:
         if not self.ignores_space:

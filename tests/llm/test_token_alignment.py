@@ -99,3 +99,21 @@ def test_ids_equal_those_of_the_libraries(files, max_words):
     model = sentencepiece.SentencePieceProcessor(model_file=files[1])
     assert PieceEncoder(files[1], max_words)(texts) == [
         np.array(model.encode(t, num_threads=1), np.uint32).tobytes() for t in texts]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_of_letters_skip_the_library_steps_before_its_model(files, name, monkeypatch):
+    """Hundreds of made-up words, some with signs, accents or other scripts behind letters."""
+    path = os.path.join(os.path.dirname(files[0]), name)
+    words = [f"{a}{b}{c}" for a in ("qua", "Éto", "ße", "x", "Ñandú") for b in ("rel", "ÿx", "IT", "ŉo") for c in (
+        "", "no", "ish", "ą", ".", ",\nThe", "***", "'s", "'tis", "9", "_a", "\tb", "-bo")]
+    hard = ["İx", "éx", "xé.", "abвг", "вг", "\xaab", "x\xbd", "ǅo", "a‍b",
+            "中a", "a中", "", "'ll", "a\x00b", "ab\n"]
+    library = Tokenizer.from_file(path)
+    encode = Encoder(path)
+    handed = []
+    monkeypatch.setattr(encode, "_encode", lambda texts, own=encode._encode: handed.extend(texts) or own(texts))
+    for texts in ([" ".join(words), *words], [" ".join(hard), *hard, *(f"x {w}  {w}" for w in hard)]):
+        assert encode(texts) == [np.array(library.encode(t, add_special_tokens=False).ids, np.uint32).tobytes()
+                                 for t in texts]
+        assert texts[1] != words[0] or len(handed) < 30     # of 260 words
