@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 MAX_WORDS = 1_000_000   # kept per process, about 200 MB
+MAX_TAILS = 20_000      # signs and what follows them, kept besides
 GROUP_CHARS = 2_000_000 # of texts cut into words at a time
 
 # A space behind other white space, with which it may form a token, and one that it may not.
@@ -64,15 +65,16 @@ class _ByWord:
     def _encode_words(self, words: list[str], known: dict[str, bytes], before: str) -> list[bytes]:
         return self._encode([before + w for w in words])
 
-    def _look_up(self, words: list[str], known: dict[str, bytes], before: str) -> list[bytes]:
-        """The ids of each of the distinct `words`. New ones are kept while there is room."""
+    def _look_up(self, words: list[str], known: dict[str, bytes], before: str, most: int | None = None) -> list[bytes]:
+        """The ids of each of the distinct `words`. `known` keeps new ones, up to `most` in all
+        (else `max_words`)."""
         found = [known.get(w) for w in words]
         new = [i for i, ids in enumerate(found) if ids is None]
         if new:
             fresh = self._encode_words([words[i] for i in new], known, before)
             for i, ids in zip(new, fresh):
                 found[i] = ids
-            known.update((words[i], found[i]) for i in new[:max(0, self.max_words - len(known))])
+            known.update((words[i], found[i]) for i in new[:max(0, (most or self.max_words) - len(known))])
         return found
 
     def _cut(self, text: str) -> list[str]:
@@ -165,7 +167,7 @@ class Encoder(_ByWord):
         model, space = self.tokenizer.model, self.spaces[before]
         spelled = "\n".join(heads).translate(self.spelling).split("\n") if heads else []
         head_ids = {h: array("I", [t.id for t in model.tokenize(space + s)]).tobytes() for h, s in zip(heads, spelled)}
-        tail_ids = dict(zip(tails, self._look_up(tails, self.tails, ""))) | {"": b""}
+        tail_ids = dict(zip(tails, self._look_up(tails, self.tails, "", MAX_TAILS))) | {"": b""}
         others = iter(self._encode([before + w for w, n in zip(words, ends) if not n]))
         return [(head_ids.get(w[:n]) or known[w[:n]]) + tail_ids[w[n:]] if n else next(others)
                 for w, n in zip(words, ends)]
