@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.llm.components import connected_components
-from pulseboard.llm.tally import BATCH_ROWS, tally
+from pulseboard.llm.parts import map_parts
+from pulseboard.llm.tally import tally
 from pulseboard.llm.words import mix, windows, word_hashes
 from pulseboard.sources.io import materialize
 
@@ -64,7 +65,7 @@ def _sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
     levels = spark.sparkContext.broadcast(_frequency_levels(texts.select("text"), grams))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in (b.iloc[i:i + BATCH_ROWS] for b in batches for i in range(0, len(b), BATCH_ROWS)):
+        for batch in batches:
             rows = []
             for doc, words in zip(batch["doc"], _lowered(batch["text"])):
                 s = _shingles(words, n)
@@ -79,8 +80,8 @@ def _sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
                              *np.packbits(odd).view(np.int64).tolist(), first.view(np.int64)))
             yield pd.DataFrame(rows, columns=["doc", "size", "sum", "xor", *PARITY, "prefix"])
 
-    return texts.mapInPandas(
-        describe, "doc long, size long, sum long, xor long, "
+    return map_parts(
+        texts, describe, "doc long, size long, sum long, xor long, "
         + ", ".join(f"{p} long" for p in PARITY) + ", prefix array<long>")
 
 
@@ -175,10 +176,10 @@ def _links(texts: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFram
             yield batch.loc[keep, ["a", "b"]]
 
     held = texts.where(is_used("doc"))
-    return (pairs.join(held.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b")
+    both = (pairs.join(held.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b")
             .join(held.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a")
-            .select("a", "b", "text_a", "text_b")
-            .mapInPandas(compare, "a long, b long"))
+            .select("a", "b", "text_a", "text_b"))
+    return map_parts(both, compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

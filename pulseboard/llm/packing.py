@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulseboard.llm.parts import map_parts
 from pulseboard.llm.tokens import MAX_WORDS, encoder
 
 
@@ -39,19 +40,17 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, end = encoder(tokenizer, known_words), end_id.to_bytes(4, "little")
         for batch in batches:
-            for first in range(0, len(batch), 1000):
-                part = batch.iloc[first:first + 1000]
-                rows = []
-                for doc, ids in zip(part["doc_id"], encode(part["text"])):
-                    ids += end
-                    start, total = 0, len(ids) // 4
-                    for length in piece_lengths(total, longest):
-                        rows.append((doc, start, length, ids[4 * start:4 * (start + length)], total))
-                        start += length
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "input_ids", "doc_tokens"])
+            rows = []
+            for doc, ids in zip(batch["doc_id"], encode(batch["text"])):
+                ids += end
+                start, total = 0, len(ids) // 4
+                for length in piece_lengths(total, longest):
+                    rows.append((doc, start, length, ids[4 * start:4 * (start + length)], total))
+                    start += length
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "input_ids", "doc_tokens"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    pieces = texts.mapInPandas(
-        cut, "doc_id long, start long, length long, input_ids binary, doc_tokens long")
+    pieces = map_parts(
+        texts, cut, "doc_id long, start long, length long, input_ids binary, doc_tokens long")
     return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(),
                                "offset": F.lit(0).cast("long")}).sortWithinPartitions(F.desc("length"))

@@ -176,5 +176,6 @@ def redact_text(text: str) -> str:
 
 def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """`docs` with personal data in `text_col` replaced; other columns and null texts stay."""
-    udf = F.pandas_udf(lambda texts: texts.map(redact_text, na_action="ignore"), "string")
+    # Without Arrow, texts come a hundred at a time, not by the ten thousand.
+    udf = F.udf(lambda text: None if text is None else redact_text(text), "string", useArrow=False)
     return docs.withColumn(text_col, udf(F.col(text_col)))

@@ -16,20 +16,20 @@ the documents by language.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulseboard.llm.parts import map_parts, udf_by_parts
 from pulseboard.llm.words import SPACES, windows, word_hashes
 from pulseboard.sources.io import materialize
 
 COMMON_SHARE = 0.004
 WORD_CELLS = 4096
 CLASSES = 8
-BATCH_ROWS = 1000               # texts counted at a time
 HELD_LANGUAGES = 256            # histograms a task holds before it sends them on
 BROADCAST_LANGUAGES = 2_000     # up to this many references, 5 KB each at most, are broadcast
 PIECE = 1 << 20                 # bytes of a text classified at a time
@@ -50,7 +50,7 @@ COLUMNS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_r
            "char_distance double, word_distance double, base_failed boolean, kept boolean")
 
 
-def _classes(texts: pd.Series) -> np.ndarray:
+def _classes(texts: Collection[bytes | None]) -> np.ndarray:
     """Characters per class, a row for each text."""
     counts = np.zeros((len(texts), CLASSES), np.int64)
     for row, text in zip(counts, texts):
@@ -83,15 +83,13 @@ def _count_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held.clear()
 
     for batch in batches:
-        for first in range(0, len(batch), BATCH_ROWS):
-            part = batch.iloc[first:first + BATCH_ROWS]
-            words, classes = word_hashes(part["text"]), _classes(part["text"])
-            for lang, rows in _places(part["lang"]).items():
-                counts = held.setdefault(lang, np.zeros(WORD_CELLS + CLASSES, np.int64))
-                counts[:WORD_CELLS] += np.bincount(_word_cells([words[r] for r in rows]), minlength=WORD_CELLS)
-                counts[WORD_CELLS:] += classes[rows].sum(axis=0)
-            if len(held) > HELD_LANGUAGES:
-                yield from send()
+        words, classes = word_hashes(batch["text"]), _classes(batch["text"])
+        for lang, rows in _places(batch["lang"]).items():
+            counts = held.setdefault(lang, np.zeros(WORD_CELLS + CLASSES, np.int64))
+            counts[:WORD_CELLS] += np.bincount(_word_cells([words[r] for r in rows]), minlength=WORD_CELLS)
+            counts[WORD_CELLS:] += classes[rows].sum(axis=0)
+        if len(held) > HELD_LANGUAGES:
+            yield from send()
     yield from send()
 
 
@@ -99,7 +97,7 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
     """(lang, reference): for every language with a text, as JSON, its number of words and
     the counts of its common cells and its character classes, over all documents."""
     rows = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("binary").alias("text"))
-    counts = (rows.mapInPandas(_count_cells, "lang string, cell int, n long")
+    counts = (map_parts(rows, _count_cells, "lang string, cell int, n long")
               .groupBy("lang", "cell").agg(F.sum("n").alias("n")))
     by_lang = counts.groupBy("lang").agg(
         F.coalesce(F.sum(F.when(F.col("cell") < WORD_CELLS, F.col("n"))), F.lit(0)).alias("words"),
@@ -181,7 +179,7 @@ def with_quality(docs: DataFrame, into: str = "quality", text_col: str = "text",
                          lang.eqNullSafe(F.col("__lang")), "left")
         key = F.col("__reference")
 
-    def judge(texts: pd.Series, keys: pd.Series) -> pd.DataFrame:
+    def judge(texts: list[bytes | None], keys: list[str | None]) -> pd.DataFrame:
         words, classes = word_hashes(texts), _classes(texts)
         n = np.array([len(w) for w in words], np.int64)
         repeated = np.array([_repeated_words(w) for w in words], np.int64)
@@ -199,7 +197,7 @@ def with_quality(docs: DataFrame, into: str = "quality", text_col: str = "text",
             "kept": ~(failed | (chars > max_char_distance) | (common > max_word_distance))})
 
     # Declared nondeterministic so that a filter on `kept` does not compute it twice.
-    udf = F.pandas_udf(judge, COLUMNS).asNondeterministic()
+    udf = udf_by_parts(judge, COLUMNS).asNondeterministic()
     return rows.withColumn(into, udf(F.col(text_col).cast("binary"), key)).drop("__lang", "__reference")
 
 

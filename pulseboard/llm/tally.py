@@ -14,8 +14,9 @@ import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 
+from pulseboard.llm.parts import map_parts
+
 PARTS = 64
-BATCH_ROWS = 1000       # turned into cells at a time
 
 
 def tally(rows: DataFrame, cells_of: Callable[[pd.DataFrame], np.ndarray], size: int,
@@ -34,8 +35,7 @@ def tally(rows: DataFrame, cells_of: Callable[[pd.DataFrame], np.ndarray], size:
         counts, seen = np.zeros(size, np.uint32), False
         for batch in batches:
             seen = True
-            for first in range(0, len(batch), BATCH_ROWS):
-                np.add.at(counts, cells_of(batch.iloc[first:first + BATCH_ROWS]), np.uint32(1))
+            np.add.at(counts, cells_of(batch), np.uint32(1))
         if seen:
             pack = zstandard.ZstdCompressor(level=1).compress
             yield pd.DataFrame({"part": range(PARTS),
@@ -51,7 +51,7 @@ def tally(rows: DataFrame, cells_of: Callable[[pd.DataFrame], np.ndarray], size:
         for part, total in totals.items():
             yield pd.DataFrame({"part": [part], "counts": [level(total).tobytes()]})
 
-    parts = (rows.mapInPandas(count, schema).repartition(PARTS // 4, "part")
+    parts = (map_parts(rows, count, schema).repartition(PARTS // 4, "part")
              .mapInPandas(add, schema).collect())
     kind = level(np.zeros(1, np.uint64)).dtype
     result = np.zeros(size, kind)

@@ -116,6 +116,21 @@ def distance(p: collections.Counter, q: collections.Counter) -> float:
     return math.sqrt(max(0, entropy(middle) - (entropy(p) + entropy(q)) / 2))
 
 
+def test_quality_rules_hold_few_texts_at_once(spark, monkeypatch):
+    """Memory must not grow with the number of rows that Spark hands over at once."""
+    plain = words.word_hashes
+
+    def few(texts):
+        assert len(texts) <= 1000
+        return plain(texts)
+
+    monkeypatch.setattr(quality, "word_hashes", few)
+    docs = spark.range(2500).select(F.concat_ws(" ", F.lit("text"), "id").alias("text"), F.lit("en").alias("lang"))
+    found = quality.with_quality(docs.coalesce(1), "q").select("text", "q.n_words", "q.word_chars").collect()
+    assert len(found) == 2500
+    assert all(r["n_words"] == 2 and r["word_chars"] == len(r["text"]) - 1 for r in found)
+
+
 def test_distances_match_plain_counts(spark, monkeypatch):
     """Every language has a reference, however many there are, broadcast or not."""
     rows = [(i, prose(i % 700, 40 + i % 30) + " the a" * (i % 9), None if i % 1500 == 7 else f"l{i % 1500}")
